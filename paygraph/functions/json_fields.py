@@ -19,8 +19,9 @@ ACTOR_PATH = "$.actor"
 TARGET_PATH = "$.transactions[0].target"
 
 _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
-_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
-_ID_TEXT = r"^-?[0-9]+$"
+# ``\A`` and ``\z`` anchor at the very ends: ``$`` would also accept a final newline.
+_TIME_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
+_ID_TEXT = r"\A-?[0-9]+\z"
 
 
 def parse(value: Column) -> Column:
@@ -55,8 +56,9 @@ def integer(v: Column) -> Column:
 
 
 def flag(v: Column) -> Column:
-    """A JSON boolean, with NULL, absence and non-booleans as false."""
-    return F.coalesce(F.try_variant_get(v, "$", "boolean"), F.lit(False))
+    """True only for the JSON boolean true; NULL, absence and other types are false."""
+    is_bool = F.schema_of_variant(v) == F.lit("BOOLEAN")
+    return F.coalesce(is_bool & F.try_variant_get(v, "$", "boolean"), F.lit(False))
 
 
 def id_text_ok(id_text: Column) -> Column:
