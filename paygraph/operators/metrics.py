@@ -117,6 +117,17 @@ def latest_metrics(history: DataFrame) -> DataFrame:
     return latest.select("metric", "category", "_m.value", "_m.batch_id")
 
 
+def keep_latest(rows: DataFrame) -> DataFrame:
+    """One row per (metric, category): the one with the largest batch_id.
+
+    Used to merge new metric rows into a metric snapshot; NULL values are
+    dropped as failed writes, and a NULL category is a key of its own.
+    """
+    ok = rows.where(F.col("value").isNotNull())
+    latest = ok.groupBy("metric", "category").agg(F.max_by(F.struct("value", "batch_id"), F.col("batch_id")).alias("_m"))
+    return latest.select("metric", "category", "_m.value", "_m.batch_id")
+
+
 def metric_rows(df: DataFrame, metric: str, value_col: str, batch_id: int, category_col: str | None = "category"):
     """Shape a result as metric-table rows (metric, category, value, batch_id)."""
     category = F.col(category_col) if category_col else F.lit(None).cast("string")

@@ -244,3 +244,15 @@ def string_messages(lines: DataFrame, keep=()) -> DataFrame:
         [(F.col("_ok") & jf.is_string(F.col("_m"))).alias("_keep"), jf.text(F.col("_m")).alias("message")],
     )
     return out.where(F.col("_keep")).select(*keep, "message")
+
+
+def object_messages(lines: DataFrame, keep=()) -> DataFrame:
+    """The message of every line that is a JSON object; NULL when absent or not text-like."""
+    parsed = computed_once(lines, [*keep, "value"], [jf.parse(F.col("value")).alias("_v")])
+    v = F.col("_v")
+    out = computed_once(
+        parsed,
+        keep,
+        [jf.is_json_object(F.col("value"), v).alias("_ok"), jf.text(jf.node(v, "$.message")).alias("message")],
+    )
+    return out.where(F.col("_ok")).select(*keep, "message")

@@ -23,7 +23,7 @@ categorized AS (
     FROM strict s LEFT JOIN keyword_hits h USING (line_id)
 ),
 category_edges AS (
-    SELECT line_id, created_time, unnest(categories) AS category, from_id, to_id, payment_id AS seq
+    SELECT line_id, archive_month, created_time, unnest(categories) AS category, from_id, to_id, payment_id AS seq
     FROM categorized
 ),
 labelled_edges AS (

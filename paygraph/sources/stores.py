@@ -10,10 +10,12 @@ never over the version being read.
 from __future__ import annotations
 
 import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 _VERSION = re.compile(r"^version=(\d+)$")
 
@@ -21,11 +23,21 @@ _VERSION = re.compile(r"^version=(\d+)$")
 # Working folders ------------------------------------------------------------
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``."""
+    """The shared folder the cluster names in ``spark.checkpoint.dir``.
+
+    When the setting is absent and Spark runs in local mode (a test or a
+    laptop), a fresh local folder is created and set as the checkpoint
+    folder for the session.  On a cluster the setting is required, since a
+    machine-local folder is not visible to other executors.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         checkpoint = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = checkpoint.get() if checkpoint.isDefined() else None
+    if not root and spark.sparkContext.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="paygraph-")
+        spark.conf.set("spark.checkpoint.dir", root)
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         raise RuntimeError("spark.checkpoint.dir must name a shared folder for job outputs")
     return root.rstrip("/")
@@ -144,3 +156,66 @@ def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     path = new_run_dir(spark, f"stage/{name}")
     df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+# Per-batch logs ---------------------------------------------------------------
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs(spark, path)
+    return bool(fs.exists(jpath))
+
+
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write one micro-batch's rows as partition ``batch_id`` of a log, replacing it.
+
+    A replayed batch rewrites the same partition, so a replay changes nothing.
+    """
+    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+
+
+def read_batches(spark: SparkSession, path: str, schema, before: int | None = None) -> DataFrame:
+    """Rows of a per-batch log with their ``batch_id``; only batches ``< before`` if given.
+
+    ``schema`` lists the data columns; ``batch_id`` comes from the folder names,
+    and a filter on it prunes whole folders.
+    """
+    full = StructType([*schema.fields, StructField("batch_id", LongType(), True)])
+    if not path_exists(spark, path) or not list_dirs(spark, path):
+        return spark.createDataFrame([], full)
+    log = spark.read.schema(full).parquet(path)
+    if before is not None:
+        log = log.where(F.col("batch_id") < F.lit(before))
+    return log
+
+
+# Metric table -------------------------------------------------------------------
+
+METRIC_SCHEMA = StructType(
+    [
+        StructField("metric", StringType(), True),
+        StructField("category", StringType(), True),
+        StructField("value", DoubleType(), True),
+        StructField("batch_id", LongType(), True),
+    ]
+)
+
+
+def upsert_metric_rows(spark: SparkSession, rows: DataFrame, path: str, version: int) -> str:
+    """Merge metric rows into the metric table and write the result as ``version``.
+
+    The latest version below ``version`` is read, the new rows win per
+    ``(metric, category)`` key, and the merge is written as a new version, so
+    a rerun of the same version rewrites it identically and the version being
+    read is never overwritten.
+    """
+    from ..operators.metrics import keep_latest
+
+    older = [v for v in versions(spark, path) if v < version]
+    previous = (
+        spark.read.schema(METRIC_SCHEMA).parquet(f"{path}/version={older[-1]:08d}")
+        if older
+        else spark.createDataFrame([], METRIC_SCHEMA)
+    )
+    target = f"{path}/version={version:08d}"
+    keep_latest(previous.unionByName(rows.select(*METRIC_SCHEMA.fieldNames()))).write.mode("overwrite").parquet(target)
+    return target

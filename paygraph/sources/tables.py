@@ -37,3 +37,40 @@ def scan_archive(spark: SparkSession, data_dir: str, months=None) -> DataFrame:
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "payment_feed")
+
+
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory()
+
+
+def stream_path(spark: SparkSession, path: str) -> str:
+    """A path a file stream can watch.
+
+    A folder (or glob) is watched as it is.  A single file is turned into a
+    one-file glob, since a file stream needs a folder or a pattern.
+    """
+    if any(ch in path for ch in "*?[{") or _is_dir(spark, path):
+        return path
+    return f"{path[:-1]}[{path[-1]}]"
+
+
+def read_table_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int = 1) -> DataFrame:
+    """A Parquet table read as a stream with a declared schema, a few files per trigger."""
+    return (
+        spark.readStream.schema(schema)
+        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .parquet(stream_path(spark, path))
+    )
+
+
+def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
+    """Feed messages (feed_offset, feed_partition, arrival_time, value) as a stream.
+
+    Any streaming DataFrame with these columns works with the streaming jobs;
+    a message bus source gives them with ``value.cast("string")`` and its
+    offset as ``feed_offset``.
+    """
+    return read_table_stream(spark, path, schemas.FEED, max_files_per_trigger)
