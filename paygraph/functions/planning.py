@@ -1,4 +1,4 @@
-"""Plan helpers that keep expensive expressions evaluated once per row."""
+"""Plan helpers: keep expensive expressions evaluated once, and stage reused results."""
 
 from __future__ import annotations
 
@@ -19,3 +19,32 @@ def computed_once(df: DataFrame, keep: Sequence[str], exprs: Sequence[Column]) -
     filters and projections read the computed values.
     """
     return df.select(*keep, F.inline(F.array(F.struct(*exprs))))
+
+
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet under the shared work folder and read back.
+
+    Used for intermediate results that a plan reads several times (a sample
+    feeds its histogram, its cut and its join; a graph feeds degrees,
+    orientation and closing checks).  The upstream plan runs once, lineage is
+    cut so a lost executor does not recompute the whole chain, and the
+    written table carries real sizes for the join planner.
+    """
+    from ..sources.stores import new_run_dir
+
+    spark = df.sparkSession
+    path = new_run_dir(spark, f"stage/{name}")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan over all cores when it has fewer partitions than cores.
+
+    A large input already has far more splits than cores and is left alone;
+    a small file with a few row groups would otherwise parse on a few cores.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

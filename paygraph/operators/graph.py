@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.planning import staged
 from . import skew
 
 
@@ -60,7 +61,7 @@ def wedges(graph: DataFrame, **skew_opts) -> DataFrame:
     ``seq`` is the larger seq of the two edges.  Hub centres are salted so
     that their quadratic number of wedges is spread over many tasks.
     """
-    adj = adjacency(loop_free(graph))
+    adj = staged(adjacency(loop_free(graph)), "adjacency")
     pairs = skew.pairs_within(adj, ["category", "node"], "nbr", ["nbr", "seq"], ["nbr", "seq"], **skew_opts)
     return pairs.select(
         "category",
@@ -100,7 +101,7 @@ def oriented_edges(graph: DataFrame) -> DataFrame:
 
 def triangles(graph: DataFrame, **skew_opts) -> DataFrame:
     """Every triangle once: (category, x, y, z), x its lowest-ranked node, y < z."""
-    out = oriented_edges(graph)
+    out = staged(oriented_edges(graph), "oriented_edges")
     pairs = skew.pairs_within(out, ["category", "src"], "dst", ["dst"], ["dst"], **skew_opts)
     candidates = pairs.select("category", F.col("src").alias("x"), F.col("l_dst").alias("y"), F.col("r_dst").alias("z"))
     closing = loop_free(graph).select("category", F.col("u").alias("y"), F.col("v").alias("z"))

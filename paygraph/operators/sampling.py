@@ -22,6 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.planning import staged
 from . import graph as g
 
 DEFAULT_K_EDGES = 40_000
@@ -52,7 +53,7 @@ def bottom_k(df: DataFrame, group_col: str, hash_col: str, k: int, tie_cols: Seq
 def sample_edges(graph: DataFrame, k: int = DEFAULT_K_EDGES, seed: int = DEFAULT_SEED) -> DataFrame:
     """min(k, m) loop-free edges per category, uniformly without replacement."""
     lf = g.loop_free(graph).select("category", "u", "v", "seq")
-    hashed = lf.withColumn("_h", seeded_hash(seed, ["category", "u", "v"]))
+    hashed = staged(lf.withColumn("_h", seeded_hash(seed, ["category", "u", "v"])), "edge_candidates")
     return bottom_k(hashed, "category", "_h", k, ["u", "v"]).select("category", "u", "v", "seq")
 
 
@@ -60,8 +61,8 @@ def sample_wedges(
     edge_sample: DataFrame, k: int = DEFAULT_K_WEDGES, seed: int = DEFAULT_SEED, **skew_opts
 ) -> DataFrame:
     """min(k, w) of the wedges formed among sampled edges, per category."""
-    candidates = g.wedges(edge_sample, **skew_opts)
-    hashed = candidates.withColumn("_h", seeded_hash(seed, ["category", "a", "centre", "b"]))
+    candidates = g.wedges(staged(edge_sample, "edge_sample"), **skew_opts)
+    hashed = staged(candidates.withColumn("_h", seeded_hash(seed, ["category", "a", "centre", "b"])), "wedge_candidates")
     return bottom_k(hashed, "category", "_h", k, ["a", "centre", "b"]).select("category", "a", "centre", "b", "seq")
 
 
@@ -93,7 +94,7 @@ def approx_transitivity(
 ) -> DataFrame:
     """(category, sampled, closed, estimate) for every category with edges."""
     cats = graph.select("category").distinct()
-    ws = sample_wedges(sample_edges(graph, k_edges, seed), k_wedges, seed, **skew_opts)
+    ws = staged(sample_wedges(sample_edges(graph, k_edges, seed), k_wedges, seed, **skew_opts), "wedge_sample")
     counts = closed_later_counts(ws, graph)
     out = cats.join(counts, "category", "left").select(
         "category",

@@ -113,7 +113,7 @@ def node_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def wedges(spark: SparkSession, data_dir: str) -> DataFrame:
-    return g.wedges(_graph(spark, data_dir))
+    return g.wedges(_stored_graph(spark, data_dir))
 
 
 def closed_wedges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,7 +142,7 @@ def cross_category_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeat_edge_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    edges = Archive(spark, data_dir).labelled_edges()
+    edges = materialize(spark, Archive(spark, data_dir).labelled_edges(), "labelled_edges")
     return mt.repeat_edge_share(edges, g.simple_graph(edges))
 
 
@@ -155,7 +155,7 @@ def graph_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sp.sample_edges(_graph(spark, data_dir), sp.DEFAULT_K_EDGES, sp.DEFAULT_SEED)
+    return sp.sample_edges(_stored_graph(spark, data_dir), sp.DEFAULT_K_EDGES, sp.DEFAULT_SEED)
 
 
 def sample_wedges(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
+from ..functions.planning import spread
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -32,7 +33,7 @@ def scan_archive(spark: SparkSession, data_dir: str, months=None) -> DataFrame:
     lines = read_table(spark, data_dir, "payment_archive")
     if months is not None:
         lines = lines.where(F.col("archive_month").isin(list(months)))
-    return lines
+    return spread(lines)
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
