@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from .. import UNCATEGORIZED
 from ..functions import text as tx
+from ..functions.planning import computed_once
 from ..sources.tables import read_table
 
 # Rule tables are inlined into the plan; refuse anything that is not small.
@@ -39,17 +40,24 @@ class LabelRules:
 
 def normalize_messages(payments: DataFrame, rules: LabelRules) -> DataFrame:
     """Add ``message_norm``: emoji as '[:alias]' tokens, then lower case."""
-    return payments.withColumn("message_norm", tx.normalized(F.col("message"), rules.emoji))
+    return computed_once(
+        payments, payments.columns, [tx.normalized(F.col("message"), rules.emoji).alias("message_norm")]
+    )
 
 
 def categorize_payments(payments: DataFrame, rules: LabelRules) -> DataFrame:
-    """Add ``categories``: every category with a keyword in the normalized message."""
-    # The normalized text is its own projection: Catalyst keeps an expensive
-    # expression that is read many times in one place instead of inlining it
-    # into every keyword test.
-    normed = payments.withColumn("_norm", tx.normalized(F.col("message"), rules.emoji))
-    hits = normed.withColumn("_hits", tx.category_hits(F.col("_norm"), rules.keywords)).drop("_norm")
-    return hits.withColumn("categories", tx.or_uncategorized(F.col("_hits"))).drop("_hits")
+    """Add ``categories``: every category with a keyword in the normalized message.
+
+    Both the normalized text and the label list are pinned with
+    ``computed_once``: a later filter on the labels (``explode`` implies a
+    non-empty list, and callers drop the fallback label) would otherwise be
+    pushed below this projection with the whole rewrite-and-match expression
+    copied into it, labelling every message twice.
+    """
+    cols = payments.columns
+    normed = computed_once(payments, cols, [tx.normalized(F.col("message"), rules.emoji).alias("_norm")])
+    labels = tx.or_uncategorized(tx.category_hits(F.col("_norm"), rules.keywords))
+    return computed_once(normed, cols, [labels.alias("categories")])
 
 
 def category_edges(labelled: DataFrame, seq_col: str = "payment_id") -> DataFrame:

@@ -15,6 +15,7 @@ from ..operators import payments as pm
 from ..operators import sampling as sp
 from ..operators import words as wd
 from ..sources.stores import materialize
+from ..sources.tables import scan_archive
 from .inputs import Archive
 
 SCAN_MONTHS = ("2016_06", "2016_07")
@@ -45,7 +46,7 @@ def sender_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_archive_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Archive(spark, data_dir, months=SCAN_MONTHS).lines()
+    return scan_archive(spark, data_dir, SCAN_MONTHS, spread_small=False)
 
 
 def validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
