@@ -7,10 +7,11 @@ and keeps its results in tables under an output folder:
 * running totals (payment count, label coverage, category counts, word
   counts, latest message) use Spark's own streaming aggregation, whose state
   lives in the checkpoint;
-* jobs that must look at everything seen so far (edge de-duplication, the
-  transitivity estimate, profile upserts, per-batch logs) run in
-  ``foreachBatch`` and write each micro-batch's output as its own partition
-  or version, named by the batch id.
+* edge de-duplication keeps one state row per edge in the state store;
+* jobs that combine a batch with earlier results (the transitivity
+  estimate, profile upserts, per-batch logs) run in ``foreachBatch`` and
+  write each micro-batch's output as its own partition or version, named by
+  the batch id.
 
 A replayed batch (after a failure between the write and the checkpoint
 commit) recomputes the same rows from the same input and state and rewrites
@@ -20,12 +21,17 @@ checkpoint without losing or repeating messages.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
+import pandas as pd
+from pyspark import cloudpickle
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from .. import UNCATEGORIZED, schemas
@@ -38,10 +44,6 @@ from ..operators import words as wd
 from ..functions import text as tx
 from ..sources import stores
 
-# Largest number of distinct edges of one micro-batch that is broadcast for the
-# repeat check; a larger batch is checked with a shuffled anti-join instead.
-MAX_BROADCAST_BATCH_EDGES = 2_000_000
-
 EDGE_LOG_SCHEMA = StructType(
     [
         StructField("category", StringType(), True),
@@ -192,30 +194,39 @@ def recoverable_word_count_job(feed: DataFrame, blocklist: DataFrame, run: Strea
 
 # Edge de-duplication and the transitivity estimate ---------------------------------
 
-def new_edges(batch: DataFrame, edge_log: str, batch_id: int) -> DataFrame:
-    """Edges of this batch never seen in an earlier batch: (category, u, v, first_offset).
+def _first_sight(key, batches, state):
+    """Emit an edge the first time its key is seen, with the smallest offset of that batch."""
+    if state.exists:
+        for _ in batches:
+            pass
+        return
+    first = min(int(b["seq"].min()) for b in batches)
+    state.update((first,))
+    yield pd.DataFrame({"category": [key[0]], "u": [key[1]], "v": [key[2]], "first_offset": [first]})
+
+
+def first_sight_edges(pairs: DataFrame) -> DataFrame:
+    """Streaming: each (category, u, v) once for all time, when first seen.
 
-    The batch is reduced to its smallest offset per edge, then checked
-    against the edge log of earlier batches.  The reduced batch is broadcast
-    when its size is within ``MAX_BROADCAST_BATCH_EDGES`` (the log is then
-    scanned once without a shuffle); otherwise both sides are shuffled.
+    The state store keeps one small row per edge in the checkpoint, so each
+    micro-batch costs work in proportion to its own size, not to the edges
+    seen so far, and a restart or replay resumes from the committed state.
+    Within a batch the edge's smallest offset is kept.
     """
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    return pairs.groupBy("category", "u", "v").applyInPandasWithState(
+        _first_sight,
+        outputStructType=EDGE_LOG_SCHEMA,
+        stateStructType="first_offset long",
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.NoTimeout,
+    )
+
+
+def _log_new_edges(batch: DataFrame, run: StreamRun, batch_id: int) -> DataFrame:
+    """Write this batch's new edges as partition ``batch_id`` of the edge log and return them."""
     spark = batch.sparkSession
-    firsts = batch.groupBy("category", "u", "v").agg(F.min("seq").alias("first_offset")).persist()
-    keys = ["category", "u", "v"]
-    seen = stores.read_batches(spark, edge_log, EDGE_LOG_SCHEMA, before=batch_id).select(*keys)
-    if firsts.count() <= MAX_BROADCAST_BATCH_EDGES:
-        repeats = seen.join(F.broadcast(firsts.select(*keys)), keys, "left_semi")
-        fresh = firsts.join(repeats, keys, "left_anti")
-    else:
-        fresh = firsts.join(seen, keys, "left_anti")
-    return fresh.select("category", "u", "v", "first_offset")
-
-
-def _dedup_step(batch: DataFrame, run: StreamRun, batch_id: int) -> DataFrame:
-    """Append this batch's new edges to the edge log (partition ``batch_id``) and return them."""
-    spark = batch.sparkSession
-    stores.write_batch(new_edges(batch, run.path("edges"), batch_id), run.path("edges"), batch_id)
+    stores.write_batch(batch.select(*EDGE_LOG_SCHEMA.fieldNames()), run.path("edges"), batch_id)
     return spark.read.schema(EDGE_LOG_SCHEMA).parquet(f"{run.path('edges')}/batch_id={batch_id}")
 
 
@@ -223,9 +234,9 @@ def dedup_edges_job(feed: DataFrame, rules: lb.LabelRules, run: StreamRun) -> St
     """Pass each labelled undirected pair once per category, for all time."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _dedup_step(batch, run, batch_id)
+        _log_new_edges(batch, run, batch_id)
 
-    return _start(feed_labelled_pairs(feed, rules), run, handle)
+    return _start(first_sight_edges(feed_labelled_pairs(feed, rules)), run, handle)
 
 
 SAMPLE_SCHEMA = StructType(
@@ -269,7 +280,7 @@ def transitivity_job(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        fresh = _dedup_step(batch, run, batch_id)
+        fresh = _log_new_edges(batch, run, batch_id)
         new_lf = fresh.where(F.col("u") != F.col("v")).select("category", "u", "v", F.col("first_offset").alias("seq"))
         added = new_lf.groupBy("category").agg(F.count(F.lit(1)).alias("_added")).collect()
         if not added:
@@ -307,7 +318,7 @@ def transitivity_job(
         )
         stores.upsert_metric_rows(spark, rows, run.path("metrics"), batch_id)
 
-    return _start(feed_labelled_pairs(feed, rules), run, handle)
+    return _start(first_sight_edges(feed_labelled_pairs(feed, rules)), run, handle)
 
 
 def _latest_below(spark, path: str, schema, version: int) -> DataFrame:
