@@ -33,6 +33,17 @@ def run_to_end(query) -> None:
         raise RuntimeError(f"streaming query failed: {error}")
 
 
+def drain_and_stop(query) -> None:
+    """Let a processing-time query take everything available, then stop it."""
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    error = query.exception()
+    if error is not None:
+        raise RuntimeError(f"streaming query failed: {error}")
+
+
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_feed_stream(spark, table_path(data_dir, "payment_feed"))
 
@@ -103,8 +114,8 @@ def stream_latest_message(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_batch_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = new_stream_run(spark, "stream_batch_word_counts")
-    run_to_end(fj.batch_word_count_job(_feed(spark, data_dir), run))
+    run = new_stream_run(spark, "stream_batch_word_counts", trigger={"processingTime": "1 second"})
+    drain_and_stop(fj.batch_word_count_job(_feed(spark, data_dir), run))
     return stores.read_batches(spark, run.path("log"), WORD_COUNT_SCHEMA).select("batch_id", "word", "n")
 
 
