@@ -32,9 +32,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
 
 from .. import UNCATEGORIZED, schemas
+from ..operators import graph as g
 from ..operators import labels as lb
 from ..operators import metrics as mt
 from ..operators import payments as pm
@@ -259,6 +260,18 @@ RESULT_SCHEMA = StructType(
 )
 
 
+CANDIDATE_SCHEMA = StructType(
+    [
+        StructField("category", StringType(), True),
+        StructField("a", LongType(), True),
+        StructField("centre", LongType(), True),
+        StructField("b", LongType(), True),
+        StructField("seq", LongType(), True),
+        StructField("closed_later", BooleanType(), True),
+    ]
+)
+
+
 def transitivity_job(
     feed: DataFrame,
     rules: lb.LabelRules,
@@ -269,13 +282,23 @@ def transitivity_job(
 ) -> StreamingQuery:
     """Keep each category's distinct edge count and transitivity estimate current.
 
-    Per batch with new loop-free edges: the edge sample (bottom-k by a seeded
-    hash, which merges exactly) becomes the bottom-k of the previous sample
-    and the new edges; wedges are sampled among it as in the batch
-    estimator; and the sampled wedges are checked against all edges for a
-    closing edge with a larger offset.  Batches without a new edge are
-    skipped.  The final estimate equals the batch estimator over the same
-    edges and seed.
+    Per batch with new loop-free edges:
+
+    * the edge sample (bottom-k by a seeded hash, which merges exactly)
+      becomes the bottom-k of the previous sample and the new edges;
+    * the candidate wedges are the wedges among the sample, each with a
+      ``closed_later`` flag.  A candidate kept from the previous batch keeps
+      its flag; a new candidate contains an edge of this batch (an edge that
+      leaves a bottom-k sample never returns).  Either way only this batch's
+      new edges can newly close it, so flags are updated from the batch
+      alone and no batch reads the history of edges;
+    * the wedge sample is the bottom-k of the candidates, and the estimate is
+      3 x closed / sampled.
+
+    Work per batch depends on the sample sizes and the batch, not on the edges
+    seen so far.  With batches arriving in offset order the result equals the
+    batch estimator over the same edges and seed.  Batches without a new
+    edge are skipped.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -286,15 +309,32 @@ def transitivity_job(
         if not added:
             return
         prev_sample = _latest_below(spark, run.path("edge_sample"), SAMPLE_SCHEMA, batch_id)
-        sample = sp.sample_edges(prev_sample.unionByName(new_lf), k_edges, seed)
-        sample_path = f"{run.path('edge_sample')}/version={batch_id:08d}"
-        sample.write.mode("overwrite").parquet(sample_path)
-        sample = spark.read.schema(SAMPLE_SCHEMA).parquet(sample_path)
+        sample = _write_version(sp.sample_edges(prev_sample.unionByName(new_lf), k_edges, seed),
+                                run.path("edge_sample"), batch_id, SAMPLE_SCHEMA)
 
-        wedge_sample = sp.sample_wedges(sample, k_wedges, seed)
-        all_edges = stores.read_batches(spark, run.path("edges"), EDGE_LOG_SCHEMA).where(F.col("u") != F.col("v"))
-        graph = all_edges.select("category", "u", "v", F.col("first_offset").alias("seq"))
-        counts = sp.closed_later_counts(wedge_sample, graph)
+        prev_cands = _latest_below(spark, run.path("candidates"), CANDIDATE_SCHEMA, batch_id)
+        closing = new_lf.select(
+            "category", F.col("u").alias("a"), F.col("v").alias("b"), F.col("seq").alias("_closing_seq")
+        )
+        cands = g.wedges(sample).join(
+            prev_cands.select("category", "a", "centre", "b", F.col("closed_later").alias("_was")),
+            ["category", "a", "centre", "b"],
+            "left",
+        )
+        closed_now = cands.join(closing, ["category", "a", "b"], "left").groupBy(
+            "category", "a", "centre", "b", "seq", "_was"
+        ).agg(F.max(F.coalesce(F.col("_closing_seq") > F.col("seq"), F.lit(False))).alias("_now"))
+        flagged = closed_now.select(
+            "category", "a", "centre", "b", "seq",
+            (F.coalesce("_was", F.lit(False)) | F.col("_now")).alias("closed_later"),
+        )
+        cands = _write_version(flagged, run.path("candidates"), batch_id, CANDIDATE_SCHEMA)
+
+        hashed = cands.withColumn("_h", sp.seeded_hash(seed, ["category", "a", "centre", "b"]))
+        wedge_sample = sp.bottom_k(hashed, "category", "_h", k_wedges, ["a", "centre", "b"])
+        counts = wedge_sample.groupBy("category").agg(
+            F.count(F.lit(1)).alias("sampled"), F.count_if("closed_later").alias("closed")
+        )
 
         prev = _latest_below(spark, run.path("results"), RESULT_SCHEMA, batch_id).select(
             "category", F.col("edges").alias("_prev")
@@ -310,9 +350,7 @@ def transitivity_job(
             F.coalesce("closed", F.lit(0)).cast("bigint").alias("closed"),
         )
         result = result.withColumn("estimate", sp.estimate(F.col("closed"), F.col("sampled")))
-        result_path = f"{run.path('results')}/version={batch_id:08d}"
-        result.write.mode("overwrite").parquet(result_path)
-        written = spark.read.schema(RESULT_SCHEMA).parquet(result_path)
+        written = _write_version(result, run.path("results"), batch_id, RESULT_SCHEMA)
         rows = mt.metric_rows(written, "num_edges", "edges", batch_id).unionByName(
             mt.metric_rows(written, "transitivity", "estimate", batch_id)
         )
@@ -321,6 +359,13 @@ def transitivity_job(
     return _start(first_sight_edges(feed_labelled_pairs(feed, rules)), run, handle)
 
 
+def _write_version(df: DataFrame, path: str, version: int, schema) -> DataFrame:
+    """Write ``df`` as ``version`` of a versioned table (replacing a replayed one) and read it back."""
+    target = f"{path}/version={version:08d}"
+    df.select(*schema.fieldNames()).write.mode("overwrite").parquet(target)
+    return df.sparkSession.read.schema(schema).parquet(target)
+
+
 def _latest_below(spark, path: str, schema, version: int) -> DataFrame:
     older = [v for v in stores.versions(spark, path) if v < version]
     if not older:

@@ -92,14 +92,15 @@ def test_dedup_edges_across_batches_restart_and_replay(spark, sf_small, feed_fil
     assert sorted(got.collect()) == expected
 
 
-def test_transitivity_stream_equals_batch_estimator(spark, sf_small, feed_files, rules, tmp_path):
+@pytest.mark.parametrize("k_edges,k_wedges", [(25, 30), (5, 4)])
+def test_transitivity_stream_equals_batch_estimator(spark, sf_small, feed_files, rules, tmp_path, k_edges, k_wedges):
     r = run(spark, tmp_path, "tr")
-    sq.run_to_end(fj.transitivity_job(stream(spark, feed_files / "all"), rules, r, k_edges=25, k_wedges=30, seed=11))
+    sq.run_to_end(fj.transitivity_job(stream(spark, feed_files / "all"), rules, r, k_edges, k_wedges, seed=11))
     got = {x.category: x for x in fj.latest_version(spark, r.path("results"), fj.RESULT_SCHEMA).collect()}
 
     feed = read_table(spark, sf_small, "payment_feed")
     firsts = fj.feed_labelled_pairs(feed, rules).groupBy("category", "u", "v").agg(F.min("seq").alias("seq"))
-    expected = sp.approx_transitivity(firsts, 25, 30, seed=11).collect()
+    expected = sp.approx_transitivity(firsts, k_edges, k_wedges, seed=11).collect()
     edges = {x.category: x.edges for x in g.exact_transitivity(firsts).collect()}
     assert {x.category for x in expected} == set(got)
     for x in expected:
