@@ -118,10 +118,11 @@ def merge_profiles(stored: DataFrame, new: DataFrame, written_at) -> DataFrame:
 def lookup_profiles(stored: DataFrame, lookups: DataFrame) -> DataFrame:
     """Stored profiles of requested ids, each once; unknown ids give nothing.
 
-    A left-semi join: the request side is de-duplicated by the join itself,
-    and Spark broadcasts it when it is small (AQE re-plans at run time).
+    Hot users are requested very often, so the requested ids are reduced to
+    distinct ids first (a map-side partial aggregate) and only then
+    shuffled for the left-semi join.
     """
-    ids = lookups.select(F.col("user_id").alias("id"))
+    ids = lookups.select(F.col("user_id").alias("id")).distinct()
     return stored.join(ids, "id", "left_semi")
 
 
