@@ -85,6 +85,21 @@ def edge_weights(edges: DataFrame) -> DataFrame:
     )
 
 
+def pair_reciprocity(edges: DataFrame) -> DataFrame:
+    """(category, pairs, reciprocal_pairs, reciprocity) over pairs of distinct users.
+
+    A pair is reciprocal when payments went both ways in that category.
+    Built on the pair weights, so the edges are aggregated once per pair
+    (with a map-side partial step) before the per-category totals.
+    """
+    weights = edge_weights(edges).where(F.col("u") != F.col("v"))
+    both_ways = (F.col("forward") > 0) & (F.col("payments") > F.col("forward"))
+    out = weights.groupBy("category").agg(
+        F.count(F.lit(1)).alias("pairs"), F.count_if(both_ways).cast("bigint").alias("reciprocal_pairs")
+    )
+    return out.withColumn("reciprocity", F.col("reciprocal_pairs").cast("double") / F.col("pairs").cast("double"))
+
+
 def repeat_edge_share(edges: DataFrame, graph: DataFrame) -> DataFrame:
     """(category, payments, pairs, repeat_share = 1 - pairs / payments)."""
     payments = category_counts(edges).withColumnRenamed("n", "payments")

@@ -14,7 +14,7 @@ from ..operators import metrics as mt
 from ..operators import payments as pm
 from ..operators import sampling as sp
 from ..operators import words as wd
-from ..sources.stores import materialize
+from ..functions.planning import staged
 from ..sources.tables import scan_archive
 from .inputs import Archive
 
@@ -102,7 +102,7 @@ def _graph(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stored_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """The simple graph written once, for plans that read it several times."""
-    return materialize(spark, _graph(spark, data_dir), "simple_graph")
+    return staged(_graph(spark, data_dir), "simple_graph")
 
 
 def simple_graph(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,8 +142,12 @@ def cross_category_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return g.cross_category_pairs(_graph(spark, data_dir))
 
 
+def pair_reciprocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mt.pair_reciprocity(Archive(spark, data_dir).labelled_edges())
+
+
 def repeat_edge_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    edges = materialize(spark, Archive(spark, data_dir).labelled_edges(), "labelled_edges")
+    edges = staged(Archive(spark, data_dir).labelled_edges(), "labelled_edges")
     return mt.repeat_edge_share(edges, g.simple_graph(edges))
 
 
@@ -189,7 +193,7 @@ def monthly_exact_transitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     edges = Archive(spark, data_dir).labelled_edges().where(F.col("created_month").isNotNull())
     keyed = edges.withColumn("category", F.concat_ws("|", "created_month", "category"))
-    out = g.exact_transitivity(materialize(spark, g.simple_graph(keyed), "monthly_simple_graph"))
+    out = g.exact_transitivity(staged(g.simple_graph(keyed), "monthly_simple_graph"))
     parts = F.split("category", r"\|")
     return out.select(
         parts.getItem(0).alias("month"),

@@ -143,21 +143,6 @@ def write_graph_json(links: DataFrame, path: str) -> None:
     links.select("category", "source", "target").write.mode("overwrite").partitionBy("category").json(path)
 
 
-# Stage tables -------------------------------------------------------------------
-
-def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once as Parquet under the shared folder and read it back.
-
-    Used where a plan reads the same intermediate result several times (the
-    simple graph feeds degrees, orientation, triangles and closing checks):
-    the upstream parse runs once, lineage is cut, and the written table has
-    file statistics that the join planner can use.
-    """
-    path = new_run_dir(spark, f"stage/{name}")
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 # Per-batch logs ---------------------------------------------------------------
 
 def path_exists(spark: SparkSession, path: str) -> bool:
