@@ -67,12 +67,31 @@ class StreamRun:
         return f"{self.out}/{name}"
 
 
+STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+MEMORY_STATE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+ROCKSDB_STATE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def disk_backed_state(spark) -> None:
+    """Keep streaming state in RocksDB instead of executor memory.
+
+    Edge de-duplication holds one state row per distinct edge, which grows
+    with the data; RocksDB keeps it on disk with changelog checkpoints.  A
+    session that already names another provider keeps it.  The choice is
+    stored in each query's checkpoint, so it applies from a query's first run.
+    """
+    if spark.conf.get(STATE_PROVIDER_KEY, MEMORY_STATE_PROVIDER) == MEMORY_STATE_PROVIDER:
+        spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_STATE_PROVIDER)
+        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+
+
 def _start(
     df: DataFrame,
     run: StreamRun,
     handler: Callable[[DataFrame, int], None],
     output_mode: str = "append",
 ) -> StreamingQuery:
+    disk_backed_state(df.sparkSession)
     writer = df.writeStream.outputMode(output_mode).option("checkpointLocation", run.checkpoint)
     return writer.trigger(**run.trigger).foreachBatch(handler).start()
 
