@@ -62,6 +62,17 @@ class ArchiveJob:
             self._staged = self.spark.read.parquet(path)
         return self._staged
 
+    def finish(self, result: DataFrame) -> DataFrame:
+        """Drop the staged lines this job wrote, once its outputs are written; return ``result``.
+
+        Every job returns its result read back from its own output folders,
+        so the staged copy of the archive is no longer needed.
+        """
+        if self._staged is not None:
+            stores.delete_made_path(self.spark, self.path("_staged_lines"))
+            self._staged = None
+        return result
+
     def quarantine(self) -> DataFrame:
         """Write rejected lines with their reason and raw text; return them."""
         rejected = self.staged().where(F.col("reject_reason").isNotNull())
@@ -96,7 +107,8 @@ class ArchiveJob:
 
 def batch_rejected_payments(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write the quarantine of archive lines that are not valid payments."""
-    return ArchiveJob(spark, data_dir, "batch_rejected_payments", out).quarantine()
+    job = ArchiveJob(spark, data_dir, "batch_rejected_payments", out)
+    return job.finish(job.quarantine())
 
 
 def batch_category_counts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -108,7 +120,7 @@ def batch_category_counts(spark: SparkSession, data_dir: str, out: str | None =
     counts.write.mode("overwrite").parquet(counts_path)
     written = spark.read.parquet(counts_path)
     stores.upsert_metric_rows(spark, mt.metric_rows(written, "num_labelled", "n", 0), job.path("metrics"), 0)
-    return written.select("category", "n")
+    return job.finish(written.select("category", "n"))
 
 
 def batch_edge_store(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -116,14 +128,14 @@ def batch_edge_store(spark: SparkSession, data_dir: str, out: str | None = None)
     job = ArchiveJob(spark, data_dir, "batch_edge_store", out)
     job.quarantine()
     stores.write_edge_store(job.labelled_edges(), job.path("edge_store"))
-    return stores.read_edge_store(spark, job.path("edge_store")).select("category", "from_id", "to_id", "seq")
+    return job.finish(stores.read_edge_store(spark, job.path("edge_store")).select("category", "from_id", "to_id", "seq"))
 
 
 def read_edge_store(spark: SparkSession, data_dir: str, category: str = "food") -> DataFrame:
     """Build the edge store from the whole archive and read one category back."""
     job = ArchiveJob(spark, data_dir, "read_edge_store")
     stores.write_edge_store(job.labelled_edges(), job.path("edge_store"))
-    return stores.read_edge_store(spark, job.path("edge_store"), category).select("from_id", "to_id", "seq")
+    return job.finish(stores.read_edge_store(spark, job.path("edge_store"), category).select("from_id", "to_id", "seq"))
 
 
 def load_month(spark: SparkSession, data_dir: str, month: str, store: str, out: str) -> None:
@@ -131,6 +143,7 @@ def load_month(spark: SparkSession, data_dir: str, month: str, store: str, out:
     job = ArchiveJob(spark, data_dir, "load_month", f"{out}/month={month}", months=[month])
     job.quarantine()
     stores.write_edge_store_month(job.labelled_edges(), store)
+    job.finish(None)
 
 
 def batch_edge_store_by_month(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -155,7 +168,7 @@ def batch_exact_transitivity(spark: SparkSession, data_dir: str, out: str | None
     result = g.exact_transitivity(job.write_simple_graph())
     path = job.path("exact_transitivity")
     result.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return job.finish(spark.read.parquet(path))
 
 
 def batch_graph_export(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -165,7 +178,7 @@ def batch_graph_export(spark: SparkSession, data_dir: str, out: str | None = Non
     links = g.graph_export(job.write_simple_graph())
     stores.write_graph_json(links, job.path("graph_json"))
     read = spark.read.schema("source bigint, target bigint, category string").json(job.path("graph_json"))
-    return read.select("category", "source", "target")
+    return job.finish(read.select("category", "source", "target"))
 
 
 def overview_report(graph: DataFrame, counts: DataFrame, coverage: DataFrame, spark: SparkSession) -> DataFrame:
@@ -195,7 +208,7 @@ def batch_overview_report(spark: SparkSession, data_dir: str, out: str | None =
     report = spark.read.parquet(path).orderBy("pos")
     stores.write_csv_report(report.select("transaction_type", "transitivity"), job.path("transitivity_csv"))
     stores.write_csv_report(report.select("transaction_type", "ratio"), job.path("ratio_csv"))
-    return report.select("transaction_type", "transitivity", "ratio")
+    return job.finish(report.select("transaction_type", "transitivity", "ratio"))
 
 
 def batch_user_profiles(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -205,7 +218,7 @@ def batch_user_profiles(spark: SparkSession, data_dir: str, out: str | None = No
     profiles = pf.full_profiles(pf.user_profiles(job.strict()), pf.user_neighbor_lists(job.category_edges()))
     path = job.path("profiles")
     profiles.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return job.finish(spark.read.parquet(path))
 
 
 def batch_profile_upsert(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -239,7 +252,7 @@ def export_key_value(spark: SparkSession, data_dir: str, out: str | None = None,
     pairs = serving_pairs(counts, lists, metrics)
     folder = job.path("kv")
     kv_write(pairs, "key", "value", file_client_factory(folder), partitions)
-    return spark.read.schema("key string, value string").json(folder)
+    return job.finish(spark.read.schema("key string, value string").json(folder))
 
 
 __all__ = [

@@ -23,6 +23,14 @@ def test_edge_store_rerun_replaces(spark, sf_small, tmp_path):
     assert stores.read_edge_store(spark, f"{out}/edge_store", "food").count() == sum(1 for r in expected if r.category == "food")
 
 
+def test_jobs_drop_their_staged_lines(spark, sf_small, tmp_path):
+    out = str(tmp_path / "counts")
+    counts = bj.batch_category_counts(spark, sf_small, out)
+    assert not stores.path_exists(spark, f"{out}/_staged_lines")
+    assert stores.path_exists(spark, f"{out}/quarantine")
+    assert counts.count() == 4
+
+
 def test_month_loads_replace_only_their_month(spark, sf_small, tmp_path):
     out = str(tmp_path / "months")
     store = f"{out}/edge_store"
