@@ -43,10 +43,16 @@ def has_any(text: Column, keywords: Sequence[str]) -> Column:
 
 
 def category_hits(message_norm: Column, rules: Iterable[tuple[str, str]]) -> Column:
-    """Sorted list of the categories with a keyword in ``message_norm``."""
+    """Sorted list of the categories with a keyword in ``message_norm``.
+
+    Built as a ``concat`` of one-element or empty arrays, in category order,
+    rather than by filtering out nulls: a higher-order ``filter`` would be
+    evaluated outside whole-stage code generation.
+    """
     grouped = keyword_rules(rules)
-    return F.array_compact(
-        F.array(*[F.when(has_any(message_norm, kws), F.lit(cat)) for cat, kws in grouped.items()])
+    empty = F.array().cast("array<string>")
+    return F.concat(
+        *[F.when(has_any(message_norm, kws), F.array(F.lit(cat))).otherwise(empty) for cat, kws in grouped.items()]
     )
 
 
