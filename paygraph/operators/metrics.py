@@ -45,17 +45,12 @@ def category_ratios(counts: DataFrame, coverage: DataFrame) -> DataFrame:
     coverage rather than to 1.  Zero coverage or a zero sum gives NULLs.
     """
     counts = counts.where(F.col("category").isin(*CATEGORIES) & (F.col("n") > 0))
-    total = counts.agg(F.sum("n").alias("_sum")).crossJoin(coverage.select("coverage"))
-    est = F.when((F.col("_sum") > 0) & (F.col("coverage") > 0), F.col("_sum").cast("double") / F.col("coverage"))
-    total = total.select(est.alias("est_total"))
-    # Both sides have at most one row per category.
-    out = counts.crossJoin(F.broadcast(total))
-    return out.select(
-        "category",
-        F.col("n").cast("bigint").alias("n"),
-        "est_total",
-        F.try_divide(F.col("n").cast("double"), F.col("est_total")).alias("ratio"),
-    )
+    # Both totals are one-row scalar subqueries.
+    total = counts.agg(F.sum("n")).scalar()
+    cover = coverage.select("coverage").scalar()
+    est_total = F.when((total > 0) & (cover > 0), total.cast("double") / cover)
+    out = counts.select("category", F.col("n").cast("bigint").alias("n"), est_total.alias("est_total"))
+    return out.withColumn("ratio", F.try_divide(F.col("n").cast("double"), F.col("est_total")))
 
 
 def monthly_category_counts(edges: DataFrame) -> DataFrame:
