@@ -97,3 +97,15 @@ def test_sampling_sizes_and_determinism(spark):
     assert sp.sample_edges(graph, k=10_000, seed=5).count() == m
     ws = sp.sample_wedges(sp.sample_edges(graph, k=10_000, seed=5), k=7, seed=5)
     assert ws.count() == 7 and ws.select("category", "a", "centre", "b").distinct().count() == 7
+
+
+def test_hot_group_table_is_bounded(spark):
+    from paygraph.operators import skew
+
+    # 50 groups of 30 rows and one group of 600: a threshold of total / 4 leaves at most 4 hot groups.
+    rows = [(g, i) for g in range(50) for i in range(30)] + [(99, i) for i in range(600)]
+    df = spark.createDataFrame(rows, "grp bigint, item bigint")
+    hot = skew.hot_groups(df, ["grp"], min_hot_rows=1, max_hot_groups=4).collect()
+    assert len(hot) <= 4
+    assert [r.grp for r in hot] == [99]
+    assert 1 <= hot[0]._salts <= skew.MAX_SALTS
