@@ -22,7 +22,9 @@ from ..sources.stores import new_run_dir
 
 #: Longest code in bits; the decoding table has one entry for each value of so many bits.
 MAX_BITS = 20
-CHECKPOINT = 512
+CHECKPOINT = 256
+#: Bytes of text in a block; a longer document has a block of its own.
+BLOCK_BYTES = 400_000
 #: Words kept by a worker's table of encoded words; it starts afresh beyond them.
 TABLE_WORDS = 400_000
 
@@ -125,9 +127,14 @@ class _Words(dict):
 
         super().__init__()
         self.encoder = Tokenizer.from_file(tokenizer_path)
+        # Where the steps before the model only lower the case of plain letters, the model can have these words directly.
+        self.direct = [t.id for t in self.encoder.model.tokenize("abc")] == self.encoder.encode("aBc", add_special_tokens=False).ids
 
     def __missing__(self, word: str) -> bytes:
-        ids = self.encoder.encode(word, add_special_tokens=False).ids
+        if self.direct and word.isascii() and word.isalpha():
+            ids = [t.id for t in self.encoder.model.tokenize(word.lower())]
+        else:
+            ids = self.encoder.encode(word, add_special_tokens=False).ids
         self[word] = packed = np.array(ids, "<u4").tobytes()
         return packed
 
@@ -158,7 +165,7 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
         words = _words[tokenizer_path]
         end, before = np.array([end_id], "<u4").tobytes(), 0
         for batch in batches:
-            for part in by_bytes(batch.select(["doc_id", "text", "part"]), "text"):
+            for part in by_bytes(batch.select(["doc_id", "text", "part"]), "text", BLOCK_BYTES):
                 ids = [words.encode(t) + end for t in part.column(1).to_pylist()]
                 sizes = pa.array([[len(x) // 4 for x in ids]], pa.list_(pa.int64()))
                 doc_ids = pa.array([part.column(0).to_pylist()], pa.list_(pa.int64()))
