@@ -11,6 +11,7 @@ codes follow.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ CHECKPOINT = 256
 #: Bytes of text in a block; a longer document has a block of its own.
 BLOCK_BYTES = 400_000
 #: Words kept by a worker's table of encoded words; it starts afresh beyond them.
-TABLE_WORDS = 400_000
+TABLE_WORDS = 900_000
 
 
 # Code ------------------------------------------------------------------------
@@ -119,6 +120,11 @@ class Decoder:
 
 # Tokens ------------------------------------------------------------------------
 
+#: Byte-level vocabularies write printable Latin-1 bytes as themselves and the others, in order, from U+0100 on.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTE_LETTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+
+
 class _Words(dict):
     """Ids of single words as packed bytes, encoded when first seen."""
 
@@ -127,15 +133,26 @@ class _Words(dict):
 
         super().__init__()
         self.encoder = Tokenizer.from_file(tokenizer_path)
-        # Where the steps before the model only lower the case of plain letters, the model can have these words directly.
-        self.direct = [t.id for t in self.encoder.model.tokenize("abc")] == self.encoder.encode("aBc", add_special_tokens=False).ids
+        # Most new words are plain letters, perhaps with marks behind them.  Where the steps before the
+        # model only lower their case, write them as bytes and split off the marks, the model gets them directly.
+        self.direct = self._letters("Abcé") + self._letters("ñ") == self._whole("aBcé") + self._whole("ñ")
+        self.splits = self._whole("abé,") == self._whole("abé") + self._whole(",")
+
+    def _whole(self, word: str) -> bytes:
+        return np.array(self.encoder.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _letters(self, word: str) -> bytes:
+        tokens = self.encoder.model.tokenize(word.lower().encode().decode("latin-1").translate(_BYTE_LETTERS))
+        return b"".join([t.id.to_bytes(4, "little") for t in tokens])
 
     def __missing__(self, word: str) -> bytes:
-        if self.direct and word.isascii() and word.isalpha():
-            ids = [t.id for t in self.encoder.model.tokenize(word.lower())]
+        if self.splits and word[-1:] in {",", ".", "!"} and (letters := word.rstrip(",.!")).lower().isalpha():
+            packed = self[letters] + self[word[len(letters) :]]
+        elif self.direct and word.isalpha() and (word.isascii() or is_normalized("NFC", word) and word.lower().isalpha() and "Σ" not in word):
+            packed = self._letters(word)
         else:
-            ids = self.encoder.encode(word, add_special_tokens=False).ids
-        self[word] = packed = np.array(ids, "<u4").tobytes()
+            packed = self._whole(word)
+        self[word] = packed
         return packed
 
     def encode(self, text: str | None) -> bytes:
