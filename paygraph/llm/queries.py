@@ -4,15 +4,25 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.stores import new_run_dir
 from ..sources.tables import table_path
-from . import piece_encoding, sharding, simhash, token_files
+from . import piece_encoding, quality, sharding, simhash, token_files, toxicity, url_filter
 
 #: Id that ends each document of the token files.
 END_ID = 1
+#: Rules of the URL filter, from the widest to the narrowest.
+URL_RULES = (
+    url_filter.Rule("org/", "allow"),
+    url_filter.Rule("com/fr/", "allow"),
+    url_filter.Rule("com/de/", "block"),
+    url_filter.Rule("example.org/es/", "block"),
+    url_filter.Rule("example.org/en/1", "block"),
+)
+#: A document is predicted to have label 1 from this probability on.
+THRESHOLD = 0.3
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -47,3 +57,35 @@ def size_balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of all documents' SentencePiece ids and of the texts they decode to."""
     return piece_encoding.piece_digests(_table(spark, data_dir, "documents"), _tokenizer("piece_bpe_32k.model"))
+
+
+def _fold(folds: int) -> Column:
+    """An even split of documents by id, for holding some of the labels out."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % folds
+
+
+def _labels(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
+    return _table(spark, data_dir, "labels").select("doc_id", F.col(label).alias("label"))
+
+
+def _predictions(scores: DataFrame, held_out: Column) -> DataFrame:
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of all documents, learned from four fifths of the labels."""
+    held_out = _fold(5) == 0
+    labels = _labels(spark, data_dir, "quality").where(~held_out)
+    return _predictions(quality.score_quality(_table(spark, data_dir, "documents"), labels), held_out)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of all documents, learned from three quarters of the labels."""
+    held_out = _fold(4) == 2
+    labels = _labels(spark, data_dir, "toxic").where(~held_out)
+    return _predictions(toxicity.score_toxicity(_table(spark, data_dir, "documents"), labels), held_out)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, and by which rule."""
+    return url_filter.judge_urls(_table(spark, data_dir, "pages"), URL_RULES)
