@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..sources.stores import new_run_dir
 from ..sources.tables import table_path
-from . import piece_encoding, quality, sharding, simhash, token_files, toxicity, url_filter
+from . import neighbours, piece_encoding, quality, sharding, simhash, token_files, toxicity, url_filter
 
 #: Id that ends each document of the token files.
 END_ID = 1
@@ -89,3 +89,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, and by which rule."""
     return url_filter.judge_urls(_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector, by inner product."""
+    vectors = neighbours.usable(_table(spark, data_dir, "embeddings").select("vec_id", "embedding"))
+    return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"), 20)
