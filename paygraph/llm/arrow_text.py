@@ -101,3 +101,24 @@ def mixed(x: np.ndarray) -> np.ndarray:
     x = x ^ (x >> np.uint64(32))
     x = x * np.uint64(0xD6E8FEB86659FD93)
     return x ^ (x >> np.uint64(32))
+
+
+_WORD_BYTES = np.zeros(256, bool)
+_WORD_BYTES[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
+
+
+def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words, and the n + 1 offsets of each text's words.
+
+    Words are runs of letters, digits and non-ASCII characters, with ASCII
+    letters lower-cased.
+    """
+    data, offsets = flat_bytes(column)
+    word = _WORD_BYTES[data]
+    before = np.concatenate([[False], word[:-1]])[: len(word)]
+    before[offsets[:-1][offsets[:-1] < len(data)]] = False
+    starts = np.flatnonzero(word & ~before)
+    after = np.concatenate([word[1:], [False]])[: len(word)]
+    after[offsets[1:][offsets[1:] > 0] - 1] = False
+    ends = np.flatnonzero(word & ~after) + 1
+    return SpanHasher(lower_ascii(data))(starts, ends), np.searchsorted(starts, offsets)

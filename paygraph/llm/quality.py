@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.planning import staged
 from .arrow_text import SpanHasher, add_columns, by_bytes, flat_bytes
+from .labelled import sample_labelled
 
 #: Tokens share this many rows of the vector table by their hash, which bounds the table.
 ROWS = 1 << 14
@@ -90,23 +90,29 @@ def word_vectors(docs: DataFrame) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1)
 
 
-def pooled(docs: DataFrame, vectors: np.ndarray) -> DataFrame:
-    """Add ``pooled``: mean and standard deviation of the word vectors, and the logarithm of the number of tokens."""
+def _pooler(vectors: np.ndarray):
+    """From a batch to the mean and standard deviation of each text's word vectors, and the logarithm of its tokens."""
+    squares = vectors**2
 
-    def make():
-        squares = vectors**2
+    def pool(batch: pa.RecordBatch) -> np.ndarray:
+        rows, offsets = _tokens(batch.column(batch.schema.get_field_index("text")))
+        n = np.diff(offsets)
+        out = np.zeros((len(n), 2 * DIMENSIONS + 1), np.float32)
+        some = np.flatnonzero(n)
+        if len(some):
+            mean, square = (np.add.reduceat(v[rows], offsets[some], axis=0) / n[some, None] for v in (vectors, squares))
+            out[some] = np.hstack([mean, np.sqrt(np.maximum(square - mean**2, 0)), np.log1p(n[some, None])])
+        return out
 
-        def columns(batch: pa.RecordBatch) -> list:
-            rows, offsets = _tokens(batch.column(batch.schema.get_field_index("text")))
-            n = np.diff(offsets)
-            out = np.zeros((len(n), 2 * DIMENSIONS + 1), np.float32)
-            some = np.flatnonzero(n)
-            if len(some):
-                mean, square = (np.add.reduceat(v[rows], offsets[some], axis=0) / n[some, None] for v in (vectors, squares))
-                out[some] = np.hstack([mean, np.sqrt(np.maximum(square - mean**2, 0)), np.log1p(n[some, None])])
-            return [pa.FixedSizeListArray.from_arrays(pa.array(out.ravel()), out.shape[1]).cast(pa.list_(pa.float32()))]
+    return pool
 
-        return columns
+
+def pooled(docs: DataFrame, vectors: np.ndarray) -> DataFrame:
+    """Add ``pooled``: the inputs of the network for each document."""
+
+    def make():
+        pool = _pooler(vectors)
+        return lambda batch: [pa.array(list(pool(batch)), pa.list_(pa.float32()))]
 
     return add_columns(docs, "pooled array<float>", make)
 
@@ -155,26 +161,22 @@ class Network:
         return 1 / (1 + np.exp(-np.clip(self.logits(x) / self.temperature, -30, 30)))
 
 
-def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``doc_id`` and ``score``: how likely each document is to be labelled 1.
+def add_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add ``score``: how likely each document is to be labelled 1.
 
     ``labels`` has ``doc_id`` and ``label`` (0 or 1; others are ignored).  The
     word vectors cover all documents, the network at most ``FIT_ROWS`` labelled
     ones.  Empty and null texts are scored like any other.  If all labels are
     equal, that label is every score; without labels it is 0.5.
     """
-    features = staged(pooled(docs.select("doc_id", "text"), word_vectors(docs)).select("doc_id", "pooled"), "pooled")
-    known = labels.where("doc_id IS NOT NULL AND label IN (0, 1)").select("doc_id", F.col("label").cast("double"))
-    # Sorting by a hash draws evenly, and draws the same rows again if the job is repeated.
-    drawn = features.join(known, "doc_id").orderBy(F.xxhash64("doc_id", "label")).limit(FIT_ROWS).select("pooled", "label").toPandas()
+    vectors = word_vectors(docs)
+    drawn = pooled(sample_labelled(docs, labels, FIT_ROWS), vectors).select("pooled", "label").toPandas()
     if drawn.label.nunique() < 2:
-        return features.select("doc_id", F.lit(float(drawn.label.iloc[0]) if len(drawn) else 0.5).alias("score"))
-    network = Network(np.stack(drawn.pooled), drawn.label.to_numpy())
+        return docs.withColumn("score", F.lit(float(drawn.label.iloc[0]) if len(drawn) else 0.5))
+    network = Network(np.stack(drawn.pooled), drawn.label.to_numpy(float))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                x = batch.column(1).flatten().to_numpy().reshape(batch.num_rows, -1)
-                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(network.probability(x))], names=["doc_id", "score"])
+    def make():
+        pool = _pooler(vectors)
+        return lambda batch: [pa.array(network.probability(pool(batch)))]
 
-    return features.mapInArrow(run, "doc_id long, score double")
+    return add_columns(docs, "score double", make)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..sources.stores import new_run_dir
 from ..sources.tables import table_path
-from . import neighbours, piece_encoding, quality, sharding, simhash, token_files, toxicity, url_filter
+from . import decontamination, neighbours, piece_encoding, quality, repeated_text, sharding, simhash, token_files, toxicity, url_filter
 
 #: Id that ends each document of the token files.
 END_ID = 1
@@ -76,14 +76,14 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of all documents, learned from four fifths of the labels."""
     held_out = _fold(5) == 0
     labels = _labels(spark, data_dir, "quality").where(~held_out)
-    return _predictions(quality.score_quality(_table(spark, data_dir, "documents"), labels), held_out)
+    return _predictions(quality.add_quality(_table(spark, data_dir, "documents").select("doc_id", "text"), labels), held_out)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of all documents, learned from three quarters of the labels."""
     held_out = _fold(4) == 2
     labels = _labels(spark, data_dir, "toxic").where(~held_out)
-    return _predictions(toxicity.score_toxicity(_table(spark, data_dir, "documents"), labels), held_out)
+    return _predictions(toxicity.add_toxicity(_table(spark, data_dir, "documents").select("doc_id", "text"), labels), held_out)
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,3 +95,20 @@ def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector, by inner product."""
     vectors = neighbours.usable(_table(spark, data_dir, "embeddings").select("vec_id", "embedding"))
     return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"), 20)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items found in documents: one row per document and item, with the word edits between them."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    leaks = decontamination.find_leaks(docs, _table(spark, data_dir, "benchmark"))
+    return leaks.select("doc_id", F.inline("leaks"))
+
+
+def text_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document what is cut as repeated from earlier documents, and a digest of the rest."""
+    cut = repeated_text.cut_repeated(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return cut.select(
+        "doc_id", size.alias("n_bytes"), (size - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )

@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.planning import staged
 from .arrow_text import SpanHasher, add_columns, by_bytes, flat_bytes, lower_ascii
+from .labelled import sample_labelled
 
 #: Bytes in an n-gram; ASCII letters are lower-cased first.
 SIZES = (4, 5)
@@ -54,7 +54,7 @@ def _count(drawn: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         used = np.flatnonzero(counts.any(axis=0))
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[0, used]), pa.array(counts[1, used])], names=["h", "toxic", "clean"])
 
-    found = drawn.select("text", "label").mapInArrow(run, "h long, toxic long, clean long").groupBy("h").agg(F.sum("toxic"), F.sum("clean")).toPandas()
+    found = drawn.mapInArrow(run, "h long, toxic long, clean long").groupBy("h").agg(F.sum("toxic"), F.sum("clean")).toPandas()
     counts = np.zeros((2, 1 << BITS))
     counts[:, found["h"].to_numpy(np.int64)] = found.iloc[:, 1:].to_numpy().T
     return counts[0], counts[1]
@@ -74,23 +74,19 @@ def _fit(x: np.ndarray, y: np.ndarray, steps: int = 300, penalty: float = 1e-4)
     return weights, bias
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``doc_id`` and ``score``: how likely each document is to be labelled 1.
+def add_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add ``score``: how likely each document is to be labelled 1.
 
     ``labels`` has ``doc_id`` and ``label`` (0 or 1; others are ignored).  Whole
     texts are scored; empty and null ones get the score of a text without any
     known n-gram.  If all labels are equal, that label is every score; without
     labels it is 0.5.
     """
-    docs = docs.select("doc_id", "text")
-    known = labels.where("doc_id IS NOT NULL AND label IN (0, 1)").select("doc_id", F.col("label").cast("int"))
-    # Sorting by a hash draws evenly, and draws the same rows again if the job is repeated.
-    chosen = staged(known.orderBy(F.xxhash64("doc_id", "label")).limit(FIT_ROWS), "labels")
-    drawn = staged(docs.join(F.broadcast(chosen), "doc_id"), "labelled")
+    drawn = sample_labelled(docs, labels, FIT_ROWS)
     toxic, clean = _count(drawn)
     n = {r.label: r["count"] for r in drawn.groupBy("label").count().collect()}
     if len(n) < 2:
-        return docs.select("doc_id", F.lit(float(next(iter(n), 0.5))).alias("score"))
+        return docs.withColumn("score", F.lit(float(next(iter(n), 0.5))))
     rates = (toxic + 1) / (n[1] + 2), (clean + 1) / (n[0] + 2)
     ratios = np.log(rates[0] / rates[1])
     # How far the two rates lie apart, in units of their sampling error.
@@ -108,7 +104,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
                 packed = pa.array([b.tobytes() for b in np.packbits(bits, axis=1)], pa.binary())
                 yield pa.RecordBatch.from_arrays([packed, part.column(1)], names=["bits", "label"])
 
-    rows = drawn.select("text", "label").mapInArrow(present, "bits binary, label int").toPandas()
+    rows = drawn.mapInArrow(present, "bits binary, label int").toPandas()
     x = np.unpackbits(np.frombuffer(b"".join(rows.bits), np.uint8).reshape(len(rows), -1), axis=1) * ratios[best].astype(np.float32)
     weights, bias = _fit(x, rows.label.to_numpy(np.float32))
     table = np.zeros(1 << BITS, np.float32)
@@ -122,4 +118,4 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
         return columns
 
-    return add_columns(docs, "score double", make).select("doc_id", "score")
+    return add_columns(docs, "score double", make)
