@@ -109,7 +109,8 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     spark = docs.sparkSession
     # Buckets follow the partitions that the cluster was sized for, and so does the memory that one takes.
-    buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions")) + 1
+    # Phrases go from each bucket to each group of documents, so more buckets would mean many more, smaller rows.
+    buckets = 2 * int(spark.conf.get("spark.sql.shuffle.partitions")) + 1
     docs = docs.where("doc_id IS NOT NULL").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
