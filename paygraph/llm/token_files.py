@@ -10,6 +10,7 @@ codes follow.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from unicodedata import is_normalized
 
@@ -27,7 +28,7 @@ CHECKPOINT = 256
 #: Bytes of text in a block; a longer document has a block of its own.
 BLOCK_BYTES = 400_000
 #: Words kept by a worker's table of encoded words; it starts afresh beyond them.
-TABLE_WORDS = 900_000
+TABLE_WORDS = 1_500_000
 
 
 # Code ------------------------------------------------------------------------
@@ -133,23 +134,24 @@ class _Words(dict):
 
         super().__init__()
         self.encoder = Tokenizer.from_file(tokenizer_path)
+        self.model = self.encoder.model
         # Most new words are plain letters, perhaps with marks behind them.  Where the steps before the
         # model only lower their case, write them as bytes and split off the marks, the model gets them directly.
-        self.direct = self._letters("Abcé") + self._letters("ñ") == self._whole("aBcé") + self._whole("ñ")
+        self.direct = self._letters("abcé") + self._letters("abc") == self._whole("aBcé") + self._whole("Abc")
         self.splits = self._whole("abé,") == self._whole("abé") + self._whole(",")
 
     def _whole(self, word: str) -> bytes:
         return np.array(self.encoder.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
 
     def _letters(self, word: str) -> bytes:
-        tokens = self.encoder.model.tokenize(word.lower().encode().decode("latin-1").translate(_BYTE_LETTERS))
-        return b"".join([t.id.to_bytes(4, "little") for t in tokens])
+        word = word if word.isascii() else word.encode().decode("latin-1").translate(_BYTE_LETTERS)
+        return array("I", [t.id for t in self.model.tokenize(word)]).tobytes()
 
     def __missing__(self, word: str) -> bytes:
         if self.splits and word[-1:] in {",", ".", "!"} and (letters := word.rstrip(",.!")).lower().isalpha():
             packed = self[letters] + self[word[len(letters) :]]
         elif self.direct and word.isalpha() and (word.isascii() or is_normalized("NFC", word) and word.lower().isalpha() and "Σ" not in word):
-            packed = self._letters(word)
+            packed = self._letters(word) if word == word.lower() else self[word.lower()]
         else:
             packed = self._whole(word)
         self[word] = packed
