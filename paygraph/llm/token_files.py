@@ -24,7 +24,7 @@ from ..sources.stores import new_run_dir
 
 #: Longest code in bits; the decoding table has one entry for each value of so many bits.
 MAX_BITS = 20
-CHECKPOINT = 256
+CHECKPOINT = 128
 #: Bytes of text in a block; a longer document has a block of its own.
 BLOCK_BYTES = 400_000
 #: Words kept by a worker's table of encoded words; it starts afresh beyond them.
@@ -73,19 +73,24 @@ def canonical_codes(lengths: np.ndarray) -> np.ndarray:
 
 def pack(ids: np.ndarray, lengths: np.ndarray, codes: np.ndarray) -> tuple[bytes, np.ndarray]:
     """The bit string of ``ids`` and its bit offset at every ``CHECKPOINT``-th of them."""
-    size = lengths[ids].astype(np.int64)
+    size, code = lengths[ids], codes[ids]
+    # Codes are joined in pairs, which still fit a word; an odd number of them ends with an empty code.
+    if len(ids) % 2:
+        size, code = np.append(size, np.uint8(0)), np.append(code, np.uint64(0))
+    code = code[::2] << size[1::2].astype(np.uint64) | code[1::2]
+    size = (size[::2] + size[1::2]).astype(np.int64)
     ends = np.cumsum(size)
     starts = ends - size
     words = np.zeros((int(ends[-1]) if len(ids) else 0) // 64 + 2, np.uint64)
     word, room = starts >> 6, 64 - (starts & 63) - size
-    code = codes[ids]
-    whole = np.where(room >= 0, code << np.maximum(room, 0).astype(np.uint64), code >> np.maximum(-room, 0).astype(np.uint64))
+    over = np.flatnonzero(room < 0)
+    whole = code << np.maximum(room, 0).astype(np.uint64)
+    whole[over] = code[over] >> (-room[over]).astype(np.uint64)
     first = np.flatnonzero(np.diff(word, prepend=-1))
     if len(ids):
         words[word[first]] = np.bitwise_or.reduceat(whole, first)
-        over = np.flatnonzero(room < 0)
         words[word[over] + 1] |= code[over] << (64 + room[over]).astype(np.uint64)
-    return words.astype(">u8").tobytes(), starts[::CHECKPOINT]
+    return words.astype(">u8").tobytes(), starts[:: CHECKPOINT // 2]
 
 
 class Decoder:
@@ -174,7 +179,8 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
 
     ``tokenizer_path`` is a file of the tokenizers library, present on every
     machine, whose pre-tokenizer drops white space: words between blanks are
-    then encoded independently, and each worker encodes a word once.
+    then encoded independently, and each worker encodes a word once.  The last row
+    of each range has no documents but ``counts``, how often the range has each id.
     """
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
 
@@ -182,7 +188,9 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
         if tokenizer_path not in _words:
             _words[tokenizer_path] = _Words(tokenizer_path)
         words = _words[tokenizer_path]
-        end, before = np.array([end_id], "<u4").tobytes(), 0
+        end, before, counts = np.array([end_id], "<u4").tobytes(), 0, np.zeros(words.encoder.get_vocab_size(), np.int64)
+        names = ["part", "before", "doc_ids", "sizes", "ids", "counts"]
+        longs = pa.list_(pa.int64())
         for batch in batches:
             for part in by_bytes(batch.select(["doc_id", "text", "part"]), "text", BLOCK_BYTES):
                 ids = [words.encode(t) + end for t in part.column(1).to_pylist()]
@@ -191,13 +199,18 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
                 tokens = np.frombuffer(b"".join(ids), "<u4")
                 small = tokens.astype("<u2") if not len(tokens) or tokens.max() < 1 << 16 else tokens
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(2)[:1], pa.array([before], pa.int64()), doc_ids, sizes, pa.array([small.tobytes()], pa.binary())],
-                    names=["part", "before", "doc_ids", "sizes", "ids"],
+                    [part.column(2)[:1], pa.array([before], pa.int64()), doc_ids, sizes, pa.array([small.tobytes()], pa.binary()), pa.nulls(1, longs)],
+                    names=names,
                 )
                 before += len(tokens)
+                seen = np.bincount(small, minlength=len(counts))
+                seen[: len(counts)] += counts
+                counts = seen
+        last = [pa.nulls(1, pa.int32()), pa.nulls(1, pa.int64()), pa.nulls(1, longs), pa.nulls(1, longs), pa.nulls(1, pa.binary()), pa.array([counts], longs)]
+        yield pa.RecordBatch.from_arrays(last, names=names)
 
     return ordered.withColumn("part", F.spark_partition_id()).mapInArrow(
-        run, "part int, before long, doc_ids array<long>, sizes array<long>, ids binary"
+        run, "part int, before long, doc_ids array<long>, sizes array<long>, ids binary, counts array<long>"
     )
 
 
@@ -208,18 +221,7 @@ def _unpacked(ids: bytes, sizes: list[int]) -> np.ndarray:
 
 def count_ids(blocks: DataFrame) -> np.ndarray:
     """Occurrences of each id over all blocks; one row per id of the vocabulary reaches the driver."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(0, np.int64)
-        for batch in batches:
-            for ids, sizes in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                counts = np.bincount(_unpacked(ids, sizes), minlength=len(total))
-                counts[: len(total)] += total
-                total = counts
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["id", "n"])
-
-    rows = blocks.select("ids", "sizes").mapInArrow(run, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
+    rows = blocks.where("counts IS NOT NULL").select(F.posexplode("counts").alias("id", "n")).where("n > 0").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
     counts = np.zeros(int(rows.id.max()) + 1 if len(rows) else 0, np.int64)
     counts[rows.id] = rows.n
     return counts
@@ -248,7 +250,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
                     names=["part", "before", "doc_ids", "sizes", "bits", "checkpoints"],
                 )
 
-    blocks.mapInArrow(
+    blocks.where("ids IS NOT NULL").drop("counts").mapInArrow(
         run, "part int, before long, doc_ids array<long>, sizes array<long>, bits binary, checkpoints array<long>"
     ).write.option("compression", "none").parquet(f"{path}/blocks")
     table = [(int(i), int(lengths[i])) for i in np.flatnonzero(lengths)]
