@@ -8,7 +8,9 @@ and joins the ids of a text from that table, in the order of its words.
 from __future__ import annotations
 
 import re
+from array import array
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,17 +36,20 @@ class WordTable(dict):
         if any(MARK in p.lstrip(MARK) for p in pieces):
             raise ValueError("the model has pieces that cross a whitespace marker")
 
-    def encode(self, texts: list[str | None]) -> list[list[int]]:
-        """Ids of whole texts, each with the end id."""
+    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of whole texts in one array, each text with the end id, and the n + 1 offsets of the texts."""
         texts = [_WORD.findall(" " + t.replace(MARK, " ")) if t else [] for t in texts]
         if len(self) > TABLE_WORDS:
             self.clear()
         new = list({w for words in texts for w in words if w not in self})
         # The model puts the first marker before a text by itself, but gives no ids for an empty text.
-        self.update(zip(new, self.model.encode([w[1:] for w in new], num_threads=1)))
-        self[" "] = [self.model.piece_to_id(MARK)]
-        end = self.model.eos_id()
-        return [[i for w in words for i in self[w]] + [end] for words in texts]
+        for word, ids in zip(new, self.model.encode([w[1:] for w in new], num_threads=1)):
+            self[word] = array("i", ids).tobytes()
+        self[" "] = array("i", [self.model.piece_to_id(MARK)]).tobytes()
+        end = array("i", [self.model.eos_id()]).tobytes()
+        packed = [b"".join([self[w] for w in words]) + end for words in texts]
+        offsets = np.concatenate([[0], np.cumsum([len(p) // 4 for p in packed])])
+        return np.frombuffer(b"".join(packed), np.int32), offsets
 
 
 _tables: dict[str, WordTable] = {}
@@ -69,8 +74,9 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
         table = word_table(model_path)
 
         def columns(batch: pa.RecordBatch) -> list:
-            ids = table.encode(batch.column(batch.schema.get_field_index("text")).to_pylist())
-            return [pa.array(ids, pa.list_(pa.int32())), pa.array(table.model.decode(ids), pa.string())]
+            ids, offsets = table.encode(batch.column(batch.schema.get_field_index("text")).to_pylist())
+            decoded = [table.model.decode(ids[a:b].tolist()) for a, b in zip(offsets[:-1], offsets[1:])]
+            return [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids)), pa.array(decoded, pa.string())]
 
         return columns
 
