@@ -221,7 +221,17 @@ def _unpacked(ids: bytes, sizes: list[int]) -> np.ndarray:
 
 def count_ids(blocks: DataFrame) -> np.ndarray:
     """Occurrences of each id over all blocks; one row per id of the vocabulary reaches the driver."""
-    rows = blocks.where("counts IS NOT NULL").select(F.posexplode("counts").alias("id", "n")).where("n > 0").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ranges = [np.array(c) for batch in batches for c in batch.column(0).to_pylist()]
+        total = np.zeros(max(map(len, ranges), default=0), np.int64)
+        for counts in ranges:
+            total[: len(counts)] += counts
+        seen = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["id", "n"])
+
+    parts = blocks.where("counts IS NOT NULL").select("counts").mapInArrow(run, "id long, n long")
+    rows = parts.groupBy("id").agg(F.sum("n").alias("n")).toPandas()
     counts = np.zeros(int(rows.id.max()) + 1 if len(rows) else 0, np.int64)
     counts[rows.id] = rows.n
     return counts
