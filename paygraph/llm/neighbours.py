@@ -154,9 +154,11 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, tables: int = 2
         if batches:
             yield _best(pa.Table.from_batches(batches).combine_chunks(), k)
 
-    found = met.mapInArrow(compare, "query_id long, vec_id long, score double").distinct()
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    # Each partition gives one short list per query; sorting by the negative score puts ties in order of id.
+    lists = met.mapInArrow(compare, "query_id long, found array<struct<away:double,vec_id:long>>")
+    merged = F.slice(F.sort_array(F.array_distinct(F.flatten(F.collect_list("found")))), 1, k)
+    ranked = lists.groupBy("query_id").agg(merged.alias("found")).select("query_id", F.posexplode("found").alias("place", "near"))
+    return ranked.select("query_id", (F.col("place") + 1).alias("rank"), "near.vec_id", (-F.col("near.away")).alias("score"))
 
 
 def _best(rows: pa.Table, k: int) -> pa.RecordBatch:
@@ -195,4 +197,7 @@ def _best(rows: pa.Table, k: int) -> pa.RecordBatch:
     first = np.flatnonzero(np.diff(query, prepend=query[:1] - 1))
     place = np.arange(len(query)) - np.repeat(first, np.diff(np.append(first, len(query))))
     best = place < k
-    return pa.RecordBatch.from_arrays([pa.array(query[best]), pa.array(vec[best]), pa.array(score[best])], names=["query_id", "vec_id", "score"])
+    near = pa.StructArray.from_arrays([pa.array(-score[best]), pa.array(vec[best])], names=["away", "vec_id"])
+    queries, sizes = np.unique(query[best], return_counts=True)
+    lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), near)
+    return pa.RecordBatch.from_arrays([pa.array(queries), lists], names=["query_id", "found"])
