@@ -9,7 +9,7 @@ All expressions are JVM built-ins and stay inside whole-stage code generation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Keys every party of a valid payment must carry.
@@ -25,8 +25,16 @@ _ID_TEXT = r"\A-?[0-9]+\z"
 
 
 def parse(value: Column) -> Column:
-    """The record as a VARIANT, or NULL when the text is not valid JSON."""
-    return F.try_parse_json(value)
+    """The record as a VARIANT, or NULL when the text is not one valid JSON value.
+
+    The parser stops after the first value, so the text is read as the first
+    element of an array that ends with a hash of the text: only a text that is
+    one whole value leaves the hash in second place.  Of repeated keys in an
+    object the last counts.
+    """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    both = F.try_parse_json(F.concat(F.lit("["), value, F.lit(","), F.xxhash64(value).cast("string"), F.lit("]")))
+    return F.when(F.try_variant_get(both, "$[1]", "bigint") == F.xxhash64(value), F.try_variant_get(both, "$[0]", "variant"))
 
 
 def is_json_object(value: Column, parsed: Column) -> Column:
@@ -46,6 +54,11 @@ def text(v: Column) -> Column:
     return F.try_variant_get(v, "$", "string")
 
 
+def id_text(v: Column) -> Column:
+    """An id as text: a JSON string, or the digits of a JSON integer; NULL for JSON null and the text of no other type."""
+    return F.when(F.schema_of_variant(v).isin("STRING", *_INTEGER_TYPES), text(v))
+
+
 def is_string(v: Column) -> Column:
     return F.coalesce(F.schema_of_variant(v) == F.lit("STRING"), F.lit(False))
 

@@ -36,15 +36,3 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     path = new_run_dir(spark, f"stage/{name}")
     df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan over all cores when it has fewer partitions than cores.
-
-    A large input already has far more splits than cores and is left alone;
-    a small file with a few row groups would otherwise parse on a few cores.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

@@ -1,12 +1,13 @@
 """Message text expressions: emoji tokens, keyword labels and word splits.
 
-Rules are small fixed tables (tens of rows); they are turned into plan
-literals, so labelling is a chain of built-in string functions with no
-Python in the data path.
+Rule tables become constant arrays in the plan, which built-in functions walk
+for each message, so labelling has no Python in the data path and the plan stays
+as small for many rules as for few.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
@@ -15,15 +16,18 @@ from pyspark.sql import functions as F
 from .. import UNCATEGORIZED
 
 
+def constant(value: list, kind: str) -> Column:
+    """A list as a constant of the plan, folded once however long it is."""
+    return F.from_json(F.lit(json.dumps(value)), kind)
+
+
 def normalized(message: Column, emoji_aliases: Iterable[tuple[str, str]]) -> Column:
     """Each listed emoji rewritten as '[:alias]', then lower-cased.
 
     A NULL message counts as the empty string.  Nothing is trimmed.
     """
-    out = F.coalesce(message, F.lit(""))
-    for emoji, alias in emoji_aliases:
-        out = F.replace(out, F.lit(emoji), F.lit(f"[:{alias}]"))
-    return F.lower(out)
+    tokens = constant([{"emoji": emoji, "token": f"[:{alias}]"} for emoji, alias in emoji_aliases], "array<struct<emoji:string,token:string>>")
+    return F.lower(F.aggregate(tokens, F.coalesce(message, F.lit("")), lambda text, e: F.replace(text, e.emoji, e.token)))
 
 
 def keyword_rules(rules: Iterable[tuple[str, str]]) -> dict[str, list[str]]:
@@ -36,10 +40,7 @@ def keyword_rules(rules: Iterable[tuple[str, str]]) -> dict[str, list[str]]:
 
 def has_any(text: Column, keywords: Sequence[str]) -> Column:
     """True when any keyword is a plain substring of ``text`` (never a pattern)."""
-    hit = F.lit(False)
-    for keyword in keywords:
-        hit = hit | text.contains(F.lit(keyword))
-    return hit
+    return F.exists(constant(list(keywords), "array<string>"), lambda keyword: F.contains(text, keyword))
 
 
 def category_hits(message_norm: Column, rules: Iterable[tuple[str, str]]) -> Column:
@@ -52,7 +53,7 @@ def category_hits(message_norm: Column, rules: Iterable[tuple[str, str]]) -> Col
     grouped = keyword_rules(rules)
     empty = F.array().cast("array<string>")
     return F.concat(
-        *[F.when(has_any(message_norm, kws), F.array(F.lit(cat))).otherwise(empty) for cat, kws in grouped.items()]
+        empty, *[F.when(has_any(message_norm, kws), F.array(F.lit(cat))).otherwise(empty) for cat, kws in grouped.items()]
     )
 
 

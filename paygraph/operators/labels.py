@@ -12,9 +12,6 @@ from ..functions import text as tx
 from ..functions.planning import computed_once
 from ..sources.tables import read_table
 
-# Rule tables are inlined into the plan; refuse anything that is not small.
-MAX_RULES = 10_000
-
 
 @dataclass(frozen=True)
 class LabelRules:
@@ -25,10 +22,8 @@ class LabelRules:
 
     @classmethod
     def from_tables(cls, keywords: DataFrame, emoji: DataFrame) -> LabelRules:
-        kw = keywords.select("category", "keyword").orderBy("keyword_id").limit(MAX_RULES + 1).collect()
-        em = emoji.select("emoji", "alias").limit(MAX_RULES + 1).collect()
-        if len(kw) > MAX_RULES or len(em) > MAX_RULES:
-            raise ValueError("label rule tables are too large to inline into a plan")
+        kw = keywords.select("category", "keyword").orderBy("keyword_id").collect()
+        em = emoji.select("emoji", "alias").collect()
         # Longer symbols first, so a sequence is rewritten before any symbol inside it.
         em = sorted(em, key=lambda r: (-len(r.emoji), r.emoji))
         return cls(tuple((r.category, r.keyword) for r in kw), tuple((r.emoji, r.alias) for r in em))

@@ -77,8 +77,8 @@ def judge_payments(lines: DataFrame) -> DataFrame:
         users,
         [*top_cols, *user_cols],
         [
-            jf.text(F.col("_actor_id")).alias("_from_id_text"),
-            jf.text(F.col("_target_id")).alias("_to_id_text"),
+            jf.id_text(F.col("_actor_id")).alias("_from_id_text"),
+            jf.id_text(F.col("_target_id")).alias("_to_id_text"),
             jf.text(F.col("_created")).alias("_created_text"),
         ],
     )
@@ -187,8 +187,8 @@ def undirected_pairs(lines: DataFrame, keep=("line_id",)) -> DataFrame:
         keep,
         [
         jf.is_json_object(F.col("value"), v).alias("_ok"),
-        jf.id_value(jf.text(jf.node(v, f"{jf.ACTOR_PATH}.id"))).alias("_a"),
-        jf.id_value(jf.text(jf.node(v, f"{jf.TARGET_PATH}.id"))).alias("_b"),
+        jf.id_value(jf.id_text(jf.node(v, f"{jf.ACTOR_PATH}.id"))).alias("_a"),
+        jf.id_value(jf.id_text(jf.node(v, f"{jf.TARGET_PATH}.id"))).alias("_b"),
         jf.integer(jf.node(v, "$.payment_id")).alias("payment_id"),
         jf.text(jf.node(v, "$.message")).alias("message"),
         ],

@@ -46,7 +46,7 @@ def sender_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_archive_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scan_archive(spark, data_dir, SCAN_MONTHS, spread_small=False)
+    return scan_archive(spark, data_dir, SCAN_MONTHS)
 
 
 def validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:

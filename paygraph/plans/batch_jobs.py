@@ -100,7 +100,8 @@ class ArchiveJob:
         """Write the simple graph partitioned by category and return it read back."""
         path = self.path("simple_graph")
         g.simple_graph(self.labelled_edges()).write.mode("overwrite").partitionBy("category").parquet(path)
-        return self.spark.read.parquet(path).select("category", "u", "v", "seq")
+        # An archive without labels leaves no files to take a schema from.
+        return self.spark.read.schema("u bigint, v bigint, seq bigint, category string").parquet(path).select("category", "u", "v", "seq")
 
 
 # Jobs -------------------------------------------------------------------------
@@ -111,6 +112,15 @@ def batch_rejected_payments(spark: SparkSession, data_dir: str, out: str | None
     return job.finish(job.quarantine())
 
 
+def validate_payments(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Judge every archive line: write the rejected ones to quarantine, return all with their reject reason."""
+    job = ArchiveJob(spark, data_dir, "validate_payments", out)
+    job.quarantine()
+    path = job.path("judged_lines")
+    job.staged().select("line_id", "archive_month", "reject_reason").write.mode("overwrite").parquet(path)
+    return job.finish(spark.read.parquet(path))
+
+
 def batch_category_counts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Labelled payments per category, upserted into the metric table as ``num_labelled``."""
     job = ArchiveJob(spark, data_dir, "batch_category_counts", out)
@@ -119,7 +129,8 @@ def batch_category_counts(spark: SparkSession, data_dir: str, out: str | None =
     counts_path = job.path("category_counts")
     counts.write.mode("overwrite").parquet(counts_path)
     written = spark.read.parquet(counts_path)
-    stores.upsert_metric_rows(spark, mt.metric_rows(written, "num_labelled", "n", 0), job.path("metrics"), 0)
+    version = stores.next_version(spark, job.path("metrics"))
+    stores.upsert_metric_rows(spark, mt.metric_rows(written, "num_labelled", "n", version), job.path("metrics"), version)
     return job.finish(written.select("category", "n"))
 
 
@@ -142,7 +153,7 @@ def load_month(spark: SparkSession, data_dir: str, month: str, store: str, out:
     """Add one month folder to the month-partitioned edge store, replacing that month."""
     job = ArchiveJob(spark, data_dir, "load_month", f"{out}/month={month}", months=[month])
     job.quarantine()
-    stores.write_edge_store_month(job.labelled_edges(), store)
+    stores.write_edge_store_month(job.labelled_edges(), store, month)
     job.finish(None)
 
 

@@ -75,15 +75,10 @@ def write_edge_store(edges: DataFrame, path: str) -> None:
     edges.select("category", "from_id", "to_id", "seq").write.mode("overwrite").partitionBy("category").parquet(path)
 
 
-def write_edge_store_month(edges: DataFrame, path: str) -> None:
-    """Replace only the months present in ``edges``; other months stay."""
-    (
-        edges.select("from_id", "to_id", "seq", "archive_month", "category")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("archive_month", "category")
-        .parquet(path)
-    )
+def write_edge_store_month(edges: DataFrame, path: str, month: str) -> None:
+    """Replace all edges of ``month``, also in categories that have none any more; other months stay."""
+    folder = f"{path}/archive_month={month}"
+    edges.select("from_id", "to_id", "seq", "category").write.mode("overwrite").partitionBy("category").parquet(folder)
 
 
 EDGE_STORE_SCHEMA = "from_id bigint, to_id bigint, seq bigint, category string"
@@ -118,6 +113,10 @@ def versions(spark: SparkSession, path: str) -> list[int]:
     return sorted(int(m.group(1)) for m in found if m)
 
 
+def next_version(spark: SparkSession, path: str) -> int:
+    return max(versions(spark, path), default=-1) + 1
+
+
 def latest_version_path(spark: SparkSession, path: str) -> str | None:
     v = versions(spark, path)
     return f"{path}/version={v[-1]:08d}" if v else None
@@ -192,8 +191,8 @@ METRIC_SCHEMA = StructType(
 )
 
 
-def upsert_metric_rows(spark: SparkSession, rows: DataFrame, path: str, version: int) -> str:
-    """Merge metric rows into the metric table and write the result as ``version``.
+def upsert_metric_rows(spark: SparkSession, rows: DataFrame, path: str, version: int | None = None) -> str:
+    """Merge metric rows into the metric table and write the result as ``version``, by default the next one.
 
     The latest version below ``version`` is read, the new rows win per
     ``(metric, category)`` key, and the merge is written as a new version, so
@@ -202,7 +201,9 @@ def upsert_metric_rows(spark: SparkSession, rows: DataFrame, path: str, version:
     """
     from ..operators.metrics import keep_latest
 
-    older = [v for v in versions(spark, path) if v < version]
+    found = versions(spark, path)
+    version = next_version(spark, path) if version is None else version
+    older = [v for v in found if v < version]
     previous = (
         spark.read.schema(METRIC_SCHEMA).parquet(f"{path}/version={older[-1]:08d}")
         if older

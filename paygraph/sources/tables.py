@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
-from ..functions.planning import spread
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -23,19 +22,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.BY_TABLE[name]).parquet(table_path(data_dir, name))
 
 
-def scan_archive(spark: SparkSession, data_dir: str, months=None, spread_small: bool = True) -> DataFrame:
+def scan_archive(spark: SparkSession, data_dir: str, months=None) -> DataFrame:
     """Archive lines, optionally only those filed under the given month folders.
 
     The folder decides, not the created time.  The month filter is a plain
     column predicate, so it reaches the scan as a pushed filter (and prunes
-    partitions when the archive is laid out by ``archive_month``).  With
-    ``spread_small`` a scan with fewer splits than cores is spread over all
-    cores before the JSON parse.
+    partitions when the archive is laid out by ``archive_month``).
     """
     lines = read_table(spark, data_dir, "payment_archive")
     if months is not None:
         lines = lines.where(F.col("archive_month").isin(list(months)))
-    return spread(lines) if spread_small else lines
+    return lines
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,23 +12,20 @@ from hypothesis import strategies as st
 from paygraph.operators import graph as g
 from paygraph.operators import sampling as sp
 
+# Edges, wedges, triangles, transitivity, and edges left after pruning.
 TOYS = {
-    "hub": ("2-1 1-3 1-4 5-1 6-1 1-7 7-2 2-3 4-5", 22, 3, 0.409091, 9),
-    "wheel": ("2-1 2-3 3-4 3-1 4-2 5-2 4-5 5-1 5-6 1-7 8-3 9-4", 30, 4, 0.4, 12),
-    "repeat_and_loop": ("1-2 2-1 2-3 1-3 3-3", 3, 1, 1.0, 4),
-    "path_and_pair": ("1-2 2-3 8-9", 1, 0, 0.0, 2),
-    "single": ("1-2", 0, 0, 0.0, 0),
+    "fan": ([(10, leaf) for leaf in range(11, 16)] + [(11, 12), (13, 14)], 14, 2, 0.428571, 7),
+    "square_with_diagonal": ([(21, 22), (22, 23), (23, 24), (24, 21), (21, 23), (25, 26), (24, 27)], 10, 2, 0.6, 6),
+    "repeat_and_loop": ([(1, 2), (2, 1), (2, 3), (1, 3), (3, 3)], 3, 1, 1.0, 4),
+    "path_and_pair": ([(1, 2), (2, 3), (8, 9)], 1, 0, 0.0, 2),
+    "single": ([(1, 2)], 0, 0, 0.0, 0),
 }
 
 
-def pairs_of(text):
-    return [tuple(int(x) for x in p.split("-")) for p in text.split()]
-
-
 @pytest.mark.parametrize("name", sorted(TOYS))
 def test_toy_graphs(spark, name):
-    text, wedges, triangles, transitivity, kept = TOYS[name]
-    graph = g.simple_graph(edges_df(spark, pairs_of(text)))
+    pairs, wedges, triangles, transitivity, kept = TOYS[name]
+    graph = g.simple_graph(edges_df(spark, pairs))
     row = g.exact_transitivity(graph).collect()[0]
     assert (row.wedges, row.triangles, round(row.transitivity, 6)) == (wedges, triangles, transitivity)
     assert g.graph_export(graph).count() == kept
@@ -67,11 +64,11 @@ def test_hub_salting_gives_the_same_pairs(spark):
     star = [(0, i) for i in range(1, 60)] + [(i, i + 1) for i in range(1, 59, 2)]
     graph = g.simple_graph(edges_df(spark, star))
     plain = g.exact_transitivity(graph).collect()[0]
-    salted = g.exact_transitivity(graph, min_hot_rows=5, max_hot_groups=4).collect()[0]
+    salted = g.exact_transitivity(graph, max_hot_groups=4).collect()[0]
     # Hub wedges plus one wedge at each of the 58 paired leaves (degree 2).
     expected = 59 * 58 // 2 + 58
     assert (plain.wedges, plain.triangles) == (salted.wedges, salted.triangles) == (expected, 29)
-    assert g.wedges(graph, min_hot_rows=5, max_hot_groups=4).count() == expected
+    assert g.wedges(graph, max_hot_groups=4).count() == expected
 
 
 def test_degrees_count_loops_twice(spark):
@@ -80,11 +77,11 @@ def test_degrees_count_loops_twice(spark):
 
 
 def test_local_clustering_and_node_triangles(spark):
-    graph = g.simple_graph(edges_df(spark, pairs_of(TOYS["hub"][0])))
+    graph = g.simple_graph(edges_df(spark, TOYS["fan"][0]))
     tri = {r.node: r.triangles for r in g.node_triangle_counts(graph).collect()}
-    assert sum(tri.values()) == 9
+    assert sum(tri.values()) == 6
     lc = {r.node: r.clustering for r in g.local_clustering(graph).collect()}
-    assert lc[1] == pytest.approx(3 / 15)
+    assert lc[10] == pytest.approx(2 / 10)
 
 
 def test_sampling_sizes_and_determinism(spark):
@@ -99,13 +96,13 @@ def test_sampling_sizes_and_determinism(spark):
     assert ws.count() == 7 and ws.select("category", "a", "centre", "b").distinct().count() == 7
 
 
-def test_hot_group_table_is_bounded(spark):
+def test_hot_groups_are_few_and_split_by_pairs(spark):
     from paygraph.operators import skew
 
-    # 50 groups of 30 rows and one group of 600: a threshold of total / 4 leaves at most 4 hot groups.
-    rows = [(g, i) for g in range(50) for i in range(30)] + [(99, i) for i in range(600)]
+    # One group forms nearly all pairs; with the default settings its work is dealt to many tasks.
+    rows = [(grp, i) for grp in range(50) for i in range(30)] + [(99, i) for i in range(600)]
     df = spark.createDataFrame(rows, "grp bigint, item bigint")
-    hot = skew.hot_groups(df, ["grp"], min_hot_rows=1, max_hot_groups=4).collect()
-    assert len(hot) <= 4
-    assert [r.grp for r in hot] == [99]
-    assert 1 <= hot[0]._salts <= skew.MAX_SALTS
+    assert [r.grp for r in skew.hot_groups(df, ["grp"], max_hot_groups=4).collect()] == [99]
+    salts = {r.grp: r._salts for r in skew.hot_groups(df, ["grp"]).collect()}
+    assert salts[99] > 100
+    assert skew.pairs_within(df, ["grp"], "item", ["item"], ["item"]).count() == 50 * 435 + 179700

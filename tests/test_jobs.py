@@ -103,3 +103,31 @@ def test_reports_and_export(spark, sf_small, tmp_path):
     pairs = {r.key: r.value for r in bj.export_key_value(spark, sf_small, str(tmp_path / "kv")).collect()}
     counts = {r.category: r.n for r in aq.category_counts(spark, sf_small).collect()}
     assert {k: int(v) for k, v in pairs.items() if k.startswith("num_") and ":" not in k} == {f"num_{c}": n for c, n in counts.items()}
+
+
+def test_reloading_a_month_drops_categories_it_lost(spark, tmp_path):
+    store = str(tmp_path / "store")
+    edges = spark.createDataFrame([(1, 2, 3, "food"), (1, 2, 4, "bills")], "from_id bigint, to_id bigint, seq bigint, category string")
+    for month, rows in (("2020_01", edges), ("2020_02", edges), ("2020_01", edges.where("category = 'food'"))):
+        stores.write_edge_store_month(rows, store, month)
+    left = {(r.archive_month, r.category) for r in stores.read_month_store(spark, store).collect()}
+    assert left == {("2020_01", "food"), ("2020_02", "food"), ("2020_02", "bills")}
+
+
+def test_category_counts_keep_other_metrics(spark, sf_small, tmp_path):
+    out = str(tmp_path / "counts")
+    other = spark.createDataFrame([("label_coverage", None, 0.5, 0)], stores.METRIC_SCHEMA)
+    stores.upsert_metric_rows(spark, other, f"{out}/metrics")
+    counts = {r.category: r.n for r in bj.batch_category_counts(spark, sf_small, out).collect()}
+    rows = {(r.metric, r.category): r.value for r in stores.read_latest(spark, f"{out}/metrics", stores.METRIC_SCHEMA).collect()}
+    assert rows == {("label_coverage", None): 0.5} | {("num_labelled", c): n for c, n in counts.items()}
+
+
+def test_graph_jobs_without_any_labelled_payment(spark, sf_small, tmp_path):
+    for name in ("label_keywords", "emoji_aliases", "payment_archive"):
+        table = spark.read.parquet(f"{sf_small}/{name}.parquet")
+        (table.limit(0) if name == "label_keywords" else table.limit(50)).write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert bj.batch_exact_transitivity(spark, str(tmp_path)).count() == 0
+    assert bj.batch_graph_export(spark, str(tmp_path)).count() == 0
+    report = bj.batch_overview_report(spark, str(tmp_path)).collect()
+    assert [(r.transitivity, r.ratio) for r in report] == [(0.0, 0.0)] * 4

@@ -51,3 +51,11 @@ def test_category_edges_fan_out(spark, rules):
     assert sorted((r.category, r.from_id, r.to_id, r.seq) for r in edges) == [
         ("drinks", 5, 6, 10), ("food", 5, 6, 10), ("uncategorized", 5, 5, 11)]
     assert lb.drop_uncategorized(lb.category_edges(lb.categorize_payments(df, rules))).count() == 2
+
+
+def test_more_rules_than_a_plan_could_spell_out(spark):
+    keywords = tuple(("food" if i % 2 else "bills", f"key{i}.") for i in range(12_000))
+    emoji = tuple((f"<{i}>", f"key{i}.") for i in range(12_000))
+    payments = spark.createDataFrame([("a KEY11999. b",), ("<4>",), ("none",)], "message string")
+    labelled = lb.categorize_payments(payments, lb.LabelRules(keywords, emoji)).collect()
+    assert [r.categories for r in labelled] == [["food"], ["bills"], ["uncategorized"]]

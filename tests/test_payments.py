@@ -107,3 +107,20 @@ def test_sender_messages_need_an_actor_object(spark):
     rows = pm.sender_messages(lines_df(spark, values)).orderBy("line_id").collect()
     assert [(r.line_id, r.name, r.username, r.message) for r in rows] == [
         (1, "Test 7", "u7", "Pizza night"), (4, "N", None, None)]
+
+
+def test_text_around_an_object_and_repeated_keys(spark):
+    one = record()
+    values = [f"{one} xyz", f"{one}{one}", one + "}", f"{one}]", f"{one},{one}", f"[{one}]", "7", "", f"  {one}\n", one[:-1] + ', "message": "again"}']
+    reasons, rows = judge(spark, values)
+    assert reasons == [pm.MALFORMED] * 8 + [None, None]
+    assert rows[-1].message == "again"
+    assert [r.line_id for r in pm.undirected_pairs(lines_df(spark, values)).collect()] == [9, 10]
+    assert pm.sender_messages(lines_df(spark, values)).count() == 2
+    assert pm.string_messages(lines_df(spark, values), ["line_id"]).count() == 2
+
+
+def test_ids_are_strings_or_json_integers(spark):
+    values = [record(actor=user("7")).replace('"id": "7"', f'"id": {number}') for number in ("7", "-7", "7.0", "100.0", "1e2", "true")]
+    assert judge(spark, values)[0] == [None, None] + [pm.BAD_ID] * 4
+    assert sorted(r.u for r in pm.undirected_pairs(lines_df(spark, values)).collect()) == [-7, 3]
