@@ -140,7 +140,7 @@ def stream_recoverable_word_counts(spark: SparkSession, data_dir: str) -> DataFr
 def stream_dedup_category_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_stream_run(spark, "stream_dedup_category_edges")
     run_to_end(fj.dedup_edges_job(_feed(spark, data_dir), _rules(spark, data_dir), run))
-    return stores.read_batches(spark, run.path("edges"), fj.EDGE_LOG_SCHEMA).drop("batch_id")
+    return fj.read_edges(spark, run)
 
 
 def stream_approx_transitivity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,17 +21,13 @@ checkpoint without losing or repeating messages.
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-import pandas as pd
-from pyspark import cloudpickle
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
 
 from .. import UNCATEGORIZED, schemas
@@ -214,40 +210,30 @@ def recoverable_word_count_job(feed: DataFrame, blocklist: DataFrame, run: Strea
 
 # Edge de-duplication and the transitivity estimate ---------------------------------
 
-def _first_sight(key, batches, state):
-    """Emit an edge the first time its key is seen, with the smallest offset of that batch."""
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    first = min(int(b["seq"].min()) for b in batches)
-    state.update((first,))
-    yield pd.DataFrame({"category": [key[0]], "u": [key[1]], "v": [key[2]], "first_offset": [first]})
+def changed_edges(pairs: DataFrame) -> DataFrame:
+    """Streaming: each (category, u, v) when first seen, and again if a smaller offset arrives later.
 
-
-def first_sight_edges(pairs: DataFrame) -> DataFrame:
-    """Streaming: each (category, u, v) once for all time, when first seen.
-
-    The state store keeps one small row per edge in the checkpoint, so each
-    micro-batch costs work in proportion to its own size, not to the edges
-    seen so far, and a restart or replay resumes from the committed state.
-    Within a batch the edge's smallest offset is kept.
+    ``is_new`` tells the two apart.  All messages of a micro-batch carry its
+    time, so an edge is new if the first and the last time it was seen agree,
+    and corrected if its smallest offset came with the last.  The state is one
+    row per edge, so a micro-batch costs work in proportion to itself.
     """
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    return pairs.groupBy("category", "u", "v").applyInPandasWithState(
-        _first_sight,
-        outputStructType=EDGE_LOG_SCHEMA,
-        stateStructType="first_offset long",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+    seen = pairs.withColumn("at", F.current_timestamp()).groupBy("category", "u", "v").agg(
+        F.min(F.struct("seq", "at")).alias("first"), F.min("at").alias("since"), F.max("at").alias("last")
     )
+    changed = seen.where(F.col("first.at") == F.col("last"))
+    return changed.select("category", "u", "v", F.col("first.seq").alias("first_offset"), (F.col("since") == F.col("last")).alias("is_new"))
 
 
 def _log_new_edges(batch: DataFrame, run: StreamRun, batch_id: int) -> DataFrame:
-    """Write this batch's new edges as partition ``batch_id`` of the edge log and return them."""
-    spark = batch.sparkSession
-    stores.write_batch(batch.select(*EDGE_LOG_SCHEMA.fieldNames()), run.path("edges"), batch_id)
-    return spark.read.schema(EDGE_LOG_SCHEMA).parquet(f"{run.path('edges')}/batch_id={batch_id}")
+    """Write this batch's new edges and corrected offsets as partitions ``batch_id`` of their logs; return the new edges."""
+    batch = batch.persist()
+    try:
+        for log, rows in (("edges", batch.where("is_new")), ("corrections", batch.where("NOT is_new"))):
+            stores.write_batch(rows.select(*EDGE_LOG_SCHEMA.fieldNames()), run.path(log), batch_id)
+    finally:
+        batch.unpersist()
+    return batch.sparkSession.read.schema(EDGE_LOG_SCHEMA).parquet(f"{run.path('edges')}/batch_id={batch_id}")
 
 
 def dedup_edges_job(feed: DataFrame, rules: lb.LabelRules, run: StreamRun) -> StreamingQuery:
@@ -256,7 +242,13 @@ def dedup_edges_job(feed: DataFrame, rules: lb.LabelRules, run: StreamRun) -> St
     def handle(batch: DataFrame, batch_id: int) -> None:
         _log_new_edges(batch, run, batch_id)
 
-    return _start(first_sight_edges(feed_labelled_pairs(feed, rules)), run, handle)
+    return _start(changed_edges(feed_labelled_pairs(feed, rules)), run, handle, "update")
+
+
+def read_edges(spark, run: StreamRun) -> DataFrame:
+    """All edges passed so far with the smallest offset that carried each, in whatever order the feed arrived."""
+    logs = [stores.read_batches(spark, run.path(log), EDGE_LOG_SCHEMA) for log in ("edges", "corrections")]
+    return logs[0].unionByName(logs[1]).groupBy("category", "u", "v").agg(F.min("first_offset").alias("first_offset"))
 
 
 SAMPLE_SCHEMA = StructType(
@@ -291,6 +283,10 @@ CANDIDATE_SCHEMA = StructType(
 )
 
 
+#: Room for the offsets of one batch in the order of edges.
+_OFFSETS_PER_BATCH = 1 << 40
+
+
 def transitivity_job(
     feed: DataFrame,
     rules: lb.LabelRules,
@@ -316,14 +312,18 @@ def transitivity_job(
 
     Work per batch depends on the sample sizes and the batch, not on the edges
     seen so far.  With batches arriving in offset order the result equals the
-    batch estimator over the same edges and seed.  Batches without a new
+    batch estimator over the same edges and seed; in any order, samples that
+    hold everything give the exact transitivity.  Batches without a new
     edge are skipped.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         fresh = _log_new_edges(batch, run, batch_id)
-        new_lf = fresh.where(F.col("u") != F.col("v")).select("category", "u", "v", F.col("first_offset").alias("seq"))
+        # Edges are ordered by batch, then by offset: of a triangle's wedges exactly one is closed later, even if
+        # the feed delivers old offsets last.
+        arrival = F.lit(batch_id * _OFFSETS_PER_BATCH) + F.pmod("first_offset", F.lit(_OFFSETS_PER_BATCH))
+        new_lf = fresh.where(F.col("u") != F.col("v")).select("category", "u", "v", arrival.alias("seq"))
         added = new_lf.groupBy("category").agg(F.count(F.lit(1)).alias("_added")).collect()
         if not added:
             return
@@ -375,7 +375,7 @@ def transitivity_job(
         )
         stores.upsert_metric_rows(spark, rows, run.path("metrics"), batch_id)
 
-    return _start(first_sight_edges(feed_labelled_pairs(feed, rules)), run, handle)
+    return _start(changed_edges(feed_labelled_pairs(feed, rules)), run, handle, "update")
 
 
 def _write_version(df: DataFrame, path: str, version: int, schema) -> DataFrame:

@@ -88,8 +88,29 @@ def test_dedup_edges_across_batches_restart_and_replay(spark, sf_small, feed_fil
     (commits / f".{last.name}.crc").unlink(missing_ok=True)
     sq.run_to_end(fj.dedup_edges_job(stream(spark, partial), rules, r))
 
-    got = stores.read_batches(spark, r.path("edges"), fj.EDGE_LOG_SCHEMA).drop("batch_id")
-    assert sorted(got.collect()) == expected
+    assert stores.read_batches(spark, r.path("edges"), fj.EDGE_LOG_SCHEMA).count() == len(expected)
+    assert sorted(fj.read_edges(spark, r).collect()) == expected
+
+
+def test_edges_and_estimate_do_not_depend_on_arrival_order(spark, sf_small, feed_files, rules, tmp_path):
+    reverse = tmp_path / "reverse"
+    reverse.mkdir()
+    for i, f in enumerate(sorted((feed_files / "all").iterdir(), reverse=True)):
+        (reverse / f.name).write_bytes(f.read_bytes())
+        os.utime(reverse / f.name, (1_000_000 + i * 100, 1_000_000 + i * 100))
+    pairs = fj.feed_labelled_pairs(read_table(spark, sf_small, "payment_feed"), rules)
+    firsts = pairs.groupBy("category", "u", "v").agg(F.min("seq").alias("seq"))
+
+    r = run(spark, tmp_path, "reverse_dedup")
+    sq.run_to_end(fj.dedup_edges_job(stream(spark, reverse), rules, r))
+    assert sorted(fj.read_edges(spark, r).collect()) == sorted(firsts.collect())
+    assert stores.read_batches(spark, r.path("corrections"), fj.EDGE_LOG_SCHEMA).count() > 0
+
+    r = run(spark, tmp_path, "reverse_estimate")
+    sq.run_to_end(fj.transitivity_job(stream(spark, reverse), rules, r, 100_000, 100_000))
+    got = {x.category: x.estimate for x in fj.latest_version(spark, r.path("results"), fj.RESULT_SCHEMA).collect()}
+    exact = {x.category: x.transitivity for x in g.exact_transitivity(firsts).collect()}
+    assert got == pytest.approx(exact)
 
 
 @pytest.mark.parametrize("k_edges,k_wedges", [(25, 30), (5, 4)])
