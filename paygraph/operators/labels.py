@@ -73,3 +73,16 @@ def labelled_edges_of(strict: DataFrame, rules: LabelRules, keep=("line_id",)) -
     cats = categorize_payments(strict.select(*keep, "payment_id", "from_id", "to_id", "message"), rules)
     edges = category_edges(cats)
     return drop_uncategorized(edges).select(*keep, "category", "from_id", "to_id", "seq")
+
+
+def keyword_rule_audit(normalized: DataFrame, keywords: DataFrame) -> DataFrame:
+    """What each rule contributes: payments it ``matched``, and those with no other rule of its category (``sole``)."""
+    kind = "array<struct<keyword_id:int,category:string,keyword:string>>"
+    rules = tx.constant([r.asDict() for r in keywords.select("keyword_id", "category", "keyword").collect()], kind)
+    hits = normalized.select(F.filter(rules, lambda r: F.contains(F.col("message_norm"), r.keyword)).alias("hits"))
+    same = lambda hit: F.size(F.filter("hits", lambda other: other.category == hit.category))
+    each = hits.select(F.explode(F.transform("hits", lambda r: F.struct(r.keyword_id.alias("keyword_id"), (same(r) == 1).alias("alone")))).alias("hit"))
+    counts = each.groupBy("hit.keyword_id").agg(F.count(F.lit(1)).alias("matched"), F.count_if("hit.alone").alias("sole"))
+    return keywords.join(counts, "keyword_id", "left").select(
+        "keyword_id", "category", "keyword", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("matched", "sole")]
+    )

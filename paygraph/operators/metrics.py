@@ -53,6 +53,26 @@ def category_ratios(counts: DataFrame, coverage: DataFrame) -> DataFrame:
     return out.withColumn("ratio", F.try_divide(F.col("n").cast("double"), F.col("est_total")))
 
 
+def weekly_category_shares(categorized: DataFrame) -> DataFrame:
+    """(week, category, n, share): payments per category and ISO week of ``created_time``, in UTC.
+
+    ``share`` is the ratio of ``category_ratios`` for that week alone, so a
+    week's shares sum to its label coverage.  Every week with a payment has a
+    row for each category.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("created_time") / 86400).cast("int"))
+    week = F.format_string("%04d-W%02d", F.date_part(F.lit("YEAROFWEEK"), day), F.weekofyear(day))
+    weeks = categorized.where(F.col("created_time").isNotNull()).groupBy(week.alias("week")).agg(
+        F.count(F.lit(1)).alias("payments"),
+        F.count_if(~F.array_contains("categories", UNCATEGORIZED)).alias("labelled"),
+        *[F.count_if(F.array_contains("categories", c)).alias(c) for c in CATEGORIES],
+    )
+    total = sum((F.col(c) for c in CATEGORIES), F.lit(0)).cast("double")
+    share = lambda c: F.coalesce(F.try_divide(F.col(c), total) * F.col("labelled") / F.col("payments"), F.lit(0.0))
+    rows = [F.struct(F.lit(c).alias("category"), F.col(c).alias("n"), share(c).alias("share")) for c in CATEGORIES]
+    return weeks.select("week", F.inline(F.array(*rows)))
+
+
 def monthly_category_counts(edges: DataFrame) -> DataFrame:
     """(month, category, n) with ``month`` the UTC created month of each edge."""
     dated = edges.where(F.col("month").isNotNull())

@@ -21,10 +21,6 @@ from .inputs import Archive
 SCAN_MONTHS = ("2016_06", "2016_07")
 
 
-def validate_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pm.validate_payments(Archive(spark, data_dir).lines())
-
-
 def parse_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return pm.parse_payments(Archive(spark, data_dir).lines())
 
@@ -88,6 +84,15 @@ def monthly_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return mt.monthly_category_counts(edges).select("month", "category", "n")
 
 
+def weekly_category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mt.weekly_category_shares(Archive(spark, data_dir).categorized())
+
+
+def keyword_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    a = Archive(spark, data_dir)
+    return lb.keyword_rule_audit(lb.normalize_messages(a.strict(), a.rules), a.table("label_keywords"))
+
+
 def category_edge_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return mt.category_edge_lists(Archive(spark, data_dir).labelled_edges(), buckets=16)
 
