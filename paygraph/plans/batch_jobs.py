@@ -25,7 +25,7 @@ from ..operators import profiles as pf
 from ..operators import sampling as sp
 from ..sources import stores
 from ..sources.kv_export import export_key_value as kv_write
-from ..sources.kv_export import file_client_factory, serving_pairs
+from ..sources.kv_export import serving_pairs
 from ..sources.tables import read_table, scan_archive
 
 DISPLAY_LABELS = (("Food", "food"), ("Drinks", "drinks"), ("Transportation", "transportation"), ("Bills", "bills"))
@@ -250,20 +250,23 @@ def upsert_metrics(spark: SparkSession, data_dir: str, out: str | None = None) -
     return spark.read.schema(stores.METRIC_SCHEMA).parquet(target)
 
 
-def export_key_value(spark: SparkSession, data_dir: str, out: str | None = None, partitions: int = 8) -> DataFrame:
-    """Publish counts, bucketed edge lists and metrics through a key-value client per task.
+def export_key_value(spark: SparkSession, data_dir: str, out: str | None = None, client_factory=None, partitions: int = 8) -> DataFrame:
+    """Write counts, bucketed edge lists and metrics as key-value pairs, in JSON files on any shared storage.
 
-    This run uses the file-backed client; the written pairs are read back.
+    With ``client_factory`` the written pairs also go to a serving store,
+    through one client per task.
     """
     job = ArchiveJob(spark, data_dir, "export_key_value", out)
     edges = job.labelled_edges()
     counts = mt.category_counts(edges)
     lists = mt.category_edge_lists(edges, buckets=16)
     metrics = mt.latest_metrics(read_table(spark, data_dir, "metric_history"))
-    pairs = serving_pairs(counts, lists, metrics)
     folder = job.path("kv")
-    kv_write(pairs, "key", "value", file_client_factory(folder), partitions)
-    return job.finish(spark.read.schema("key string, value string").json(folder))
+    serving_pairs(counts, lists, metrics).write.mode("overwrite").json(folder)
+    pairs = spark.read.schema("key string, value string").json(folder)
+    if client_factory is not None:
+        kv_write(pairs, "key", "value", client_factory, partitions)
+    return job.finish(pairs)
 
 
 __all__ = [

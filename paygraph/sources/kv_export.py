@@ -2,17 +2,12 @@
 
 ``export_key_value`` repartitions by key (so each key is written by exactly
 one task) and opens one client per partition through ``client_factory``.
-A client is any object with ``put(key, value)`` and ``close()``.
-``FileKeyValueClient`` is a file-backed client: each task writes its pairs
-as JSON lines to a file named after its partition, written under a
-temporary name and renamed at close, so a retried task replaces its own
-file instead of adding to it.
+A client is any object with ``put(key, value)``, ``close()``, which publishes
+what was put, and ``abort()``, which discards it when the task fails.
 """
 
 from __future__ import annotations
 
-import json
-import os
 import sys
 from collections.abc import Callable, Iterable
 
@@ -21,30 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-class FileKeyValueClient:
-    """A key-value client that writes one JSON-lines file per task into ``folder``."""
-
-    def __init__(self, folder: str, partition: int, attempt: int):
-        os.makedirs(folder, exist_ok=True)
-        self._final = os.path.join(folder, f"part-{partition:05d}.jsonl")
-        self._tmp = os.path.join(folder, f".part-{partition:05d}-{attempt}.tmp")
-        self._out = open(self._tmp, "w", encoding="utf-8")
-
-    def put(self, key: str, value: str) -> None:
-        self._out.write(json.dumps({"key": key, "value": value}, ensure_ascii=False) + "\n")
-
-    def close(self) -> None:
-        self._out.close()
-        os.replace(self._tmp, self._final)
-
-
-def file_client_factory(folder: str) -> Callable[[int, int], FileKeyValueClient]:
-    def make(partition: int, attempt: int) -> FileKeyValueClient:
-        return FileKeyValueClient(folder, partition, attempt)
-
-    return make
-
-
 def export_key_value(
     rows: DataFrame, key_col: str, value_col: str, client_factory: Callable[[int, int], object], partitions: int
 ) -> None:
@@ -63,8 +34,10 @@ def export_key_value(
         try:
             for row in it:
                 client.put(row.k, row.v)
-        finally:
-            client.close()
+        except BaseException:
+            client.abort()
+            raise
+        client.close()
 
     pairs.foreachPartition(write_partition)
 

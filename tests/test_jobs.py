@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import sys
 
+import pytest
 from pyspark.sql import functions as F
 
 from paygraph import schemas
@@ -131,3 +133,40 @@ def test_graph_jobs_without_any_labelled_payment(spark, sf_small, tmp_path):
     assert bj.batch_graph_export(spark, str(tmp_path)).count() == 0
     report = bj.batch_overview_report(spark, str(tmp_path)).collect()
     assert [(r.transitivity, r.ratio) for r in report] == [(0.0, 0.0)] * 4
+
+
+class FolderClient:
+    """A stand-in for a serving store: publishes a file of keys when closed."""
+
+    def __init__(self, folder, partition):
+        self.path, self.keys = f"{folder}/{partition}", []
+
+    def put(self, key, value):
+        if key == "bad":
+            raise ValueError("refused by the store")
+        self.keys.append(key)
+
+    def close(self):
+        with open(self.path, "w", encoding="utf-8") as out:
+            out.write("\n".join(self.keys))
+
+    def abort(self):
+        self.keys = []
+
+
+def test_key_value_clients_publish_only_whole_tasks(spark, tmp_path):
+    from pyspark import cloudpickle
+
+    from paygraph.sources.kv_export import export_key_value
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    folder = str(tmp_path)
+    rows = spark.createDataFrame([(f"k{i}", "v") for i in range(20)], "k string, v string")
+    export_key_value(rows, "k", "v", lambda partition, attempt: FolderClient(folder, partition), 3)
+    assert sorted("\n".join(f.read_text() for f in tmp_path.iterdir()).split()) == sorted(f"k{i}" for i in range(20))
+    bad = rows.limit(3).unionByName(spark.createDataFrame([("bad", "v")], "k string, v string"))
+    failed = tmp_path / "failed"
+    failed.mkdir()
+    with pytest.raises(Exception, match="refused by the store"):
+        export_key_value(bad, "k", "v", lambda partition, attempt: FolderClient(str(failed), partition), 1)
+    assert not list(failed.iterdir())
