@@ -1,6 +1,6 @@
 """Counts, shares and metric-table maintenance.
 
-Every aggregate here is a hash aggregate with a map-side partial step, so a
+Every aggregate here has a map-side partial step, so a
 hot key (one category, one month) costs one partial row per task rather than
 a skewed shuffle.
 """

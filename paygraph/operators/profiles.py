@@ -1,7 +1,7 @@
 """Per-user profiles: attributes, payment counts and neighbour lists.
 
 Both parties of every payment contribute, so profiles are built from an
-``explode`` of the two sides followed by one hash aggregate per user.  Hot
+``explode`` of the two sides followed by one aggregate per user.  Hot
 users (one account may be party to a third of all payments) are handled by
 the aggregate's map-side partial step for counts and ``max_by``.  Neighbour
 lists are as long as a user's payments by definition; all five come from a
