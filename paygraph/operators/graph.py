@@ -100,12 +100,12 @@ def oriented_edges(graph: DataFrame) -> DataFrame:
 
 
 def triangles(graph: DataFrame, **skew_opts) -> DataFrame:
-    """Every triangle once: (category, x, y, z), x its lowest-ranked node, y < z."""
+    """Every triangle once: (category, x, y, z, middle), x its lowest-ranked node, y < z, middle the lower-ranked of both."""
     out = staged(oriented_edges(graph), "oriented_edges")
     pairs = skew.pairs_within(out, ["category", "src"], "dst", ["dst"], ["dst"], **skew_opts)
     candidates = pairs.select("category", F.col("src").alias("x"), F.col("l_dst").alias("y"), F.col("r_dst").alias("z"))
-    closing = loop_free(graph).select("category", F.col("u").alias("y"), F.col("v").alias("z"))
-    return candidates.join(closing, ["category", "y", "z"], "left_semi").select("category", "x", "y", "z")
+    closing = out.select("category", F.least("src", "dst").alias("y"), F.greatest("src", "dst").alias("z"), F.col("src").alias("middle"))
+    return candidates.join(closing, ["category", "y", "z"]).select("category", "x", "y", "z", "middle")
 
 
 def exact_transitivity(graph: DataFrame, **skew_opts) -> DataFrame:

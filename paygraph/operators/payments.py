@@ -38,14 +38,14 @@ def _missing_any() -> Column:
     return missing
 
 
-def judge_payments(lines: DataFrame) -> DataFrame:
+def judge_payments(lines: DataFrame, more_times=()) -> DataFrame:
     """Every input row with its flattened fields and ``reject_reason``.
 
     ``reject_reason`` is checked in order: ``malformed_json`` when the text is
     not one JSON object; ``missing_field`` when a required key is absent (a
     key holding null is present); ``bad_id`` when either id, read as text, is
     not an optional minus sign and digits within the signed 64-bit range;
-    otherwise NULL.
+    otherwise NULL.  ``more_times`` names further keys to read like ``created_time``.
 
     The text is parsed once; each later layer reads the layer before it and is
     pinned with ``computed_once`` so that filters on the result never copy the
@@ -64,9 +64,10 @@ def judge_payments(lines: DataFrame) -> DataFrame:
             jf.node(v, "$.message").alias("_message"),
             jf.node(v, "$.created_time").alias("_created"),
             jf.node(v, "$.payment_id").alias("_payment_id"),
+            *[jf.text(jf.node(v, f"$.{key}")).alias(f"_{key}") for key in more_times],
         ],
     )
-    top_cols = [*cols, "_is_object", "_message", "_created", "_payment_id"]
+    top_cols = [*cols, "_is_object", "_message", "_created", "_payment_id", *[f"_{key}" for key in more_times]]
     users = computed_once(
         top,
         top_cols,
@@ -104,6 +105,7 @@ def judge_payments(lines: DataFrame) -> DataFrame:
         jf.utc_month(F.col("_created_text")).alias("created_month"),
         (jf.flag(F.col("_actor_is_business")) | jf.flag(F.col("_target_is_business"))).alias("is_business"),
         reason.alias("reject_reason"),
+        *[jf.utc_time(F.col(f"_{key}")).alias(key) for key in more_times],
     ]
     return computed_once(texts, cols, fields)
 

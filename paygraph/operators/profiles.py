@@ -19,7 +19,7 @@ from ..schemas import NEIGHBOR_COLUMNS, PROFILE_ATTRIBUTES
 NEIGHBOR_CATEGORIES = (*CATEGORIES, UNCATEGORIZED)
 
 
-def _sides(payments: DataFrame, order_cols) -> DataFrame:
+def party_rows(payments: DataFrame, order_cols) -> DataFrame:
     """One row per party: (id, attributes, side, order columns)."""
     def side(prefix: str, rank: int):
         return F.struct(
@@ -39,7 +39,7 @@ def user_profiles(payments: DataFrame, order_cols=("payment_id", "line_id")) ->
     Attributes come from the appearance with the largest order key (payer
     before payee on ties), even when they are NULL.
     """
-    parties = _sides(payments, order_cols)
+    parties = party_rows(payments, order_cols)
     # NULL order values sort lowest; side_rank puts the payer after the payee so it wins ties.
     order = F.struct(*[F.col(c) for c in order_cols], F.col("side_rank"))
     attrs = F.struct(*[F.col(a) for a in PROFILE_ATTRIBUTES])

@@ -17,7 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
+from ..operators import communities as cm
 from ..operators import graph as g
+from ..operators import history as hs
 from ..operators import labels as lb
 from ..operators import metrics as mt
 from ..operators import payments as pm
@@ -26,7 +28,7 @@ from ..operators import sampling as sp
 from ..sources import stores
 from ..sources.kv_export import export_key_value as kv_write
 from ..sources.kv_export import serving_pairs
-from ..sources.tables import read_table, scan_archive
+from ..sources.tables import read_feed, read_table, scan_archive
 
 DISPLAY_LABELS = (("Food", "food"), ("Drinks", "drinks"), ("Transportation", "transportation"), ("Bills", "bills"))
 
@@ -192,6 +194,47 @@ def batch_graph_export(spark: SparkSession, data_dir: str, out: str | None = Non
     return job.finish(read.select("category", "source", "target"))
 
 
+def batch_connected_groups(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Write each category's users with the group of users that payments connect them to."""
+    job = ArchiveJob(spark, data_dir, "batch_connected_groups", out)
+    job.quarantine()
+    path = job.path("connected_groups")
+    cm.connected_groups(job.write_simple_graph()).write.mode("overwrite").parquet(path)
+    return job.finish(spark.read.parquet(path))
+
+
+def batch_maximal_cliques(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Write the maximal cliques of each category's payment graph."""
+    job = ArchiveJob(spark, data_dir, "batch_maximal_cliques", out)
+    job.quarantine()
+    path = job.path("maximal_cliques")
+    cm.maximal_cliques(job.write_simple_graph()).write.mode("overwrite").parquet(path)
+    return job.finish(spark.read.parquet(path))
+
+
+def batch_payment_history(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Merge archive and feed into one payment table, each payment once in its latest version.
+
+    Rejected records and those without a payment id go to quarantine with their reason.
+    """
+    out = out or stores.new_run_dir(spark, "batch_payment_history")
+    copies = hs.judge_copies(scan_archive(spark, data_dir), read_feed(spark, data_dir))
+    rejected = copies.where(F.col("reject_reason").isNotNull())
+    rejected.select("live", "position", "reject_reason", "value").write.mode("overwrite").parquet(f"{out}/quarantine")
+    hs.latest_payments(copies).write.mode("overwrite").parquet(f"{out}/payments")
+    payments = spark.read.parquet(f"{out}/payments")
+    return payments.select("payment_id", *hs.PAYMENT_FIELDS, "copies")
+
+
+def batch_profile_history(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Write every version of each user's names and picture with its period."""
+    job = ArchiveJob(spark, data_dir, "batch_profile_history", out)
+    job.quarantine()
+    path = job.path("profile_history")
+    hs.profile_history(job.strict()).write.mode("overwrite").parquet(path)
+    return job.finish(spark.read.parquet(path))
+
+
 def overview_report(graph: DataFrame, counts: DataFrame, coverage: DataFrame, spark: SparkSession) -> DataFrame:
     """The four display rows: estimated transitivity and share of payments."""
     approx = sp.approx_transitivity(graph).select("category", "estimate")
@@ -271,11 +314,15 @@ def export_key_value(spark: SparkSession, data_dir: str, out: str | None = None,
 
 __all__ = [
     "batch_category_counts",
+    "batch_connected_groups",
     "batch_edge_store",
     "batch_edge_store_by_month",
     "batch_exact_transitivity",
     "batch_graph_export",
+    "batch_maximal_cliques",
     "batch_overview_report",
+    "batch_payment_history",
+    "batch_profile_history",
     "batch_profile_upsert",
     "batch_rejected_payments",
     "batch_user_profiles",
