@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.planning import staged
+from ..operators.components import connected_components
 from .arrow_text import add_columns
-from .components import connected_components
 
 
 def fingerprint(text: str | None, shingle: int = 3, seed: int = 42) -> int:

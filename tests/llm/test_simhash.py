@@ -6,8 +6,8 @@ import numpy as np
 import xxhash
 from sample_docs import documents
 
-from paygraph.llm.components import connected_components
 from paygraph.llm.simhash import drop_near_duplicates, fingerprint, near_duplicate_groups, trie_self_join
+from paygraph.operators.components import connected_components
 
 
 def plain_fingerprint(text):
