@@ -39,6 +39,11 @@ def user_profiles(payments: DataFrame, order_cols=("payment_id", "line_id")) ->
     Attributes come from the appearance with the largest order key (payer
     before payee on ties), even when they are NULL.
     """
+    return dated_profiles(payments, order_cols).drop("latest")
+
+
+def dated_profiles(payments: DataFrame, order_cols) -> DataFrame:
+    """``user_profiles`` with ``latest``, the order key of the appearance that the attributes come from."""
     parties = party_rows(payments, order_cols)
     # NULL order values sort lowest; side_rank puts the payer after the payee so it wins ties.
     order = F.struct(*[F.col(c) for c in order_cols], F.col("side_rank"))
@@ -46,8 +51,9 @@ def user_profiles(payments: DataFrame, order_cols=("payment_id", "line_id")) ->
     agg = parties.groupBy("id").agg(
         F.count(F.lit(1)).alias("num_transactions"),
         F.max_by(attrs, order).alias("_a"),
+        F.max(order).alias("latest"),
     )
-    return agg.select("id", *[F.col(f"_a.{a}").alias(a) for a in PROFILE_ATTRIBUTES], "num_transactions")
+    return agg.select("id", *[F.col(f"_a.{a}").alias(a) for a in PROFILE_ATTRIBUTES], "num_transactions", "latest")
 
 
 def user_neighbor_lists(edges: DataFrame, order_cols=("seq", "line_id")) -> DataFrame:
@@ -56,6 +62,16 @@ def user_neighbor_lists(edges: DataFrame, order_cols=("seq", "line_id")) -> Data
     Each edge adds the payee to the payer's list and the payer to the payee's
     list; lists are ordered by the order columns, payer side first, repeats kept.
     """
+    return plain_lists(neighbor_entries(edges, order_cols))
+
+
+def plain_lists(entries: DataFrame) -> DataFrame:
+    """Neighbour lists without the order keys of their entries."""
+    return entries.withColumns({c: F.transform(c, lambda e: e["other"]) for c in NEIGHBOR_COLUMNS})
+
+
+def neighbor_entries(edges: DataFrame, order_cols) -> DataFrame:
+    """``user_neighbor_lists`` with each entry's order key."""
     def side(me: str, other: str, rank: int):
         return F.struct(F.col(me).alias("id"), F.col(other).alias("other"), F.lit(rank).alias("side_rank"))
 
@@ -64,13 +80,11 @@ def user_neighbor_lists(edges: DataFrame, order_cols=("seq", "line_id")) -> Data
     entry = F.struct(*[F.col(c) for c in order_cols], F.col("side_rank"), F.col("other"))
     lists = parties.groupBy("id").agg(
         *[
-            F.sort_array(F.collect_list(F.when(F.col("category") == F.lit(c), entry))).alias(c)
+            F.sort_array(F.collect_list(F.when(F.col("category") == F.lit(c), entry))).alias(f"{c}_neighbors")
             for c in NEIGHBOR_CATEGORIES
         ]
     )
-    return lists.select(
-        "id", *[F.transform(c, lambda e: e["other"]).alias(f"{c}_neighbors") for c in NEIGHBOR_CATEGORIES]
-    )
+    return lists
 
 
 def full_profiles(profiles: DataFrame, neighbors: DataFrame) -> DataFrame:
@@ -85,6 +99,22 @@ def full_profiles(profiles: DataFrame, neighbors: DataFrame) -> DataFrame:
     )
 
 
+def add_feed_profiles(earlier: DataFrame, new: DataFrame) -> DataFrame:
+    """Profiles of two parts of a feed as if built from both at once, in whatever order the parts arrived.
+
+    Both hold ``dated_profiles`` and ``neighbor_entries`` of their part, and the time they were written.
+    """
+    attrs = F.struct(*PROFILE_ATTRIBUTES)
+    both = earlier.unionByName(new).groupBy("id").agg(
+        F.max_by(attrs, "latest").alias("_a"),
+        F.sum("num_transactions").alias("num_transactions"),
+        F.max("latest").alias("latest"),
+        *[F.sort_array(F.flatten(F.collect_list(c))).alias(c) for c in NEIGHBOR_COLUMNS],
+        F.max("updated_at").alias("updated_at"),
+    )
+    return both.select("id", "_a.*", "num_transactions", "latest", *NEIGHBOR_COLUMNS, "updated_at")
+
+
 def _clean(lst):
     """A stored list with NULL elements dropped and a NULL list read as empty."""
     return F.coalesce(F.filter(lst, lambda x: x.isNotNull()), F.array().cast("array<bigint>"))

@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from .. import schemas
+from ..functions.planning import staged
+from ..operators import graph as g
 from ..operators import labels as lb
 from ..sources import stores
-from ..sources.tables import read_feed_stream, read_table, read_table_stream, table_path
+from ..sources.tables import read_feed_stream, read_month_stream, read_table, table_path
 from ..streaming import feed_jobs as fj
 
 
@@ -76,7 +78,7 @@ LATEST_MESSAGE_SCHEMA = StructType(
     ]
 )
 WORD_COUNT_SCHEMA = StructType([StructField("word", StringType(), True), StructField("n", LongType(), True)])
-FEED_LOG_SCHEMA = StructType([StructField("archive_month", StringType(), True), StructField("value", StringType(), True)])
+PUBLISHED_SCHEMA = StructType([*schemas.FEED.fields, StructField("archive_month", StringType(), True)])
 
 
 def stream_payment_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,8 +159,47 @@ def stream_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored if latest is None else spark.read.schema(schemas.STORED_PROFILES).parquet(latest)
 
 
+def stream_exact_edge_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = new_stream_run(spark, "stream_exact_edge_counts")
+    run_to_end(fj.edge_count_job(_feed(spark, data_dir), _rules(spark, data_dir), run))
+    return fj.latest_version(spark, run.path("totals"), fj.EDGE_COUNT_SCHEMA)
+
+
+def ingest_bus(spark: SparkSession, records: DataFrame) -> DataFrame:
+    """Write all bus records there are now as a feed table and return it."""
+    run = new_stream_run(spark, "stream_bus_ingest")
+    run_to_end(fj.bus_ingest_job(records, run))
+    return spark.read.schema(schemas.BUS_FEED).parquet(run.path("feed"))
+
+
+def publish_archive(spark: SparkSession, archive_path: str, run: fj.StreamRun, files_per_trigger: int = 8) -> None:
+    """Publish the whole archive as feed messages, one month after the other.
+
+    Each month has its own checkpoint: a rerun goes on where the last one
+    stopped, and adds lines that have come since.  The list of months is one
+    small row per month.
+    """
+    archive = spark.read.schema(schemas.ARCHIVE).parquet(archive_path)
+    months = sorted(r.archive_month for r in archive.select("archive_month").distinct().collect())
+    for rank, month in enumerate(months):
+        lines = read_month_stream(spark, archive_path, month, files_per_trigger)
+        run_to_end(fj.backfill_job(lines, month, rank, run))
+
+
 def backfill_archive_to_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_stream_run(spark, "backfill_archive_to_feed")
-    archive = read_table_stream(spark, table_path(data_dir, "payment_archive"), schemas.ARCHIVE)
-    run_to_end(fj.backfill_job(archive, run))
-    return stores.read_batches(spark, run.path("feed"), FEED_LOG_SCHEMA).select("archive_month", "value")
+    publish_archive(spark, table_path(data_dir, "payment_archive"), run)
+    return spark.read.schema(PUBLISHED_SCHEMA).parquet(run.path("feed")).select("archive_month", "value")
+
+
+def replay_transitivity_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the archive through the streaming estimator; set its result beside the exact value for the same edges."""
+    published = new_stream_run(spark, "replay_feed")
+    publish_archive(spark, table_path(data_dir, "payment_archive"), published)
+    run = new_stream_run(spark, "replay_transitivity_check")
+    feed = read_feed_stream(spark, published.path("feed"), max_files_per_trigger=200)
+    run_to_end(fj.transitivity_job(feed, _rules(spark, data_dir), run))
+    estimates = fj.latest_version(spark, run.path("results"), fj.RESULT_SCHEMA).select("category", "estimate")
+    edges = fj.read_edges(spark, run).where("u != v").withColumnRenamed("first_offset", "seq")
+    exact = g.exact_transitivity(staged(edges, "replayed_edges"))
+    return exact.join(estimates, "category").select("category", "edges", F.col("transitivity").alias("exact"), "estimate")

@@ -25,6 +25,14 @@ FEED = _schema(
     ("value", StringType()),
 )
 
+BUS_FEED = _schema(
+    ("feed_offset", LongType()),
+    ("feed_partition", IntegerType()),
+    ("bus_offset", LongType()),
+    ("arrival_time", TimestampType()),
+    ("value", StringType()),
+)
+
 NEIGHBOR_COLUMNS = (
     "food_neighbors",
     "drinks_neighbors",

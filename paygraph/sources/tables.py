@@ -70,7 +70,20 @@ def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     """Feed messages (feed_offset, feed_partition, arrival_time, value) as a stream.
 
     Any streaming DataFrame with these columns works with the streaming jobs;
-    a message bus source gives them with ``value.cast("string")`` and its
-    offset as ``feed_offset``.
+    ``bus_ingest_job`` writes them from a message bus.
     """
     return read_table_stream(spark, path, schemas.FEED, max_files_per_trigger)
+
+
+def read_month_stream(spark: SparkSession, path: str, month: str, max_files_per_trigger: int) -> DataFrame:
+    """One month of the archive as a stream; of an archive laid out by month, only that month's folder is read."""
+    folder = f"{path}/archive_month={month}"
+    if _is_dir(spark, folder):
+        return read_table_stream(spark, folder, "line_id bigint, value string", max_files_per_trigger)
+    return read_table_stream(spark, path, schemas.ARCHIVE, max_files_per_trigger).where(F.col("archive_month") == month)
+
+
+def read_bus_stream(spark: SparkSession, servers: str, topic: str, **options: str) -> DataFrame:
+    """Records of a message bus topic from its start, through Spark's ``kafka`` source, whose package the session must have."""
+    source = spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers).option("subscribe", topic)
+    return source.options(**{"startingOffsets": "earliest"} | options).load()

@@ -21,16 +21,17 @@ checkpoint without losing or repeating messages.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass, field
-
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, field, replace
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
 
-from .. import UNCATEGORIZED, schemas
+from .. import UNCATEGORIZED
 from ..operators import graph as g
 from ..operators import labels as lb
 from ..operators import metrics as mt
@@ -402,23 +403,26 @@ def latest_version(spark, path: str, schema) -> DataFrame:
 def profile_upsert_job(feed: DataFrame, rules: lb.LabelRules, stored: DataFrame, run: StreamRun) -> StreamingQuery:
     """Upsert both parties of each feed payment into the profile snapshot.
 
-    Each batch builds profiles from its payments (ordered by ``feed_offset``),
-    merges them into the latest snapshot version below the batch id (the
-    stored snapshot before the first batch) and writes version ``batch_id``.
+    What the feed says about its users is kept apart from the stored snapshot,
+    with the offsets it comes from.  Each batch adds its own part to that, merges
+    all of it into the stored snapshot and writes the result as version
+    ``batch_id``.  So the latest snapshot is the same for any batches and order.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         strict = batch.persist()
         try:
-            new = batch_profiles(strict, rules)
-            older = [v for v in stores.versions(spark, run.path("profiles")) if v < batch_id]
-            prev = (
-                spark.read.schema(schemas.STORED_PROFILES).parquet(f"{run.path('profiles')}/version={older[-1]:08d}")
-                if older
-                else stored
-            )
-            merged = pf.merge_profiles(prev, new, F.current_timestamp())
+            edges = lb.category_edges(lb.categorize_payments(strict, rules), seq_col="feed_offset")
+            lists = pf.neighbor_entries(edges, ("seq",))
+            new = pf.dated_profiles(strict, ("feed_offset",)).join(lists, "id", "left").withColumn("updated_at", F.current_timestamp())
+            earlier = [v for v in stores.versions(spark, run.path("feed_profiles")) if v < batch_id]
+            if earlier:
+                new = pf.add_feed_profiles(spark.read.parquet(f"{run.path('feed_profiles')}/version={earlier[-1]:08d}"), new)
+            target = f"{run.path('feed_profiles')}/version={batch_id:08d}"
+            new.write.mode("overwrite").parquet(target)
+            so_far = pf.plain_lists(spark.read.parquet(target)).drop("latest")
+            merged = pf.merge_profiles(stored, so_far, F.col("n_updated_at"))
             merged.write.mode("overwrite").parquet(f"{run.path('profiles')}/version={batch_id:08d}")
         finally:
             strict.unpersist()
@@ -434,21 +438,106 @@ def batch_profiles(strict: DataFrame, rules: lb.LabelRules) -> DataFrame:
     return pf.full_profiles(profiles, neighbors)
 
 
+# Exact edge and wedge counts ------------------------------------------------------
+
+EDGE_COUNT_SCHEMA = StructType(
+    [
+        StructField("category", StringType(), True),
+        StructField("edges", LongType(), True),
+        StructField("wedges", LongType(), True),
+    ]
+)
+
+
+def _grow_degree(key: tuple, ends: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Add a user's new edges to their degree; return how many, and the wedges they form with all edges there."""
+    before = state.get[0] if state.exists else 0
+    added = sum(len(part) for part in ends)
+    state.update((before + added,))
+    yield pd.DataFrame({"category": [key[0]], "ends": [added], "wedges": [added * before + added * (added - 1) // 2]})
+
+
+def edge_count_job(feed: DataFrame, rules: lb.LabelRules, run: StreamRun) -> StreamingQuery:
+    """Keep each category's exact numbers of distinct loop-free edges and of wedges current.
+
+    The state holds each edge seen and each user's degree, so a batch costs work
+    in proportion to its new edges.  Version ``batch_id`` of ``totals`` is the
+    previous one plus what the batch adds.
+    """
+    new = feed_labelled_pairs(feed, rules).where("u != v").dropDuplicates(["category", "u", "v"])
+    ends = new.select("category", F.explode(F.array("u", "v")).alias("node"))
+    added = ends.groupBy("category", "node").applyInPandasWithState(
+        _grow_degree, "category string, ends bigint, wedges bigint", "degree bigint", "append", GroupStateTimeout.NoTimeout
+    )
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        increase = batch.select("category", (F.col("ends") / 2).alias("edges"), "wedges")
+        totals = _latest_below(spark, run.path("totals"), EDGE_COUNT_SCHEMA, batch_id).unionByName(increase).groupBy("category").agg(
+            F.sum("edges").cast("bigint").alias("edges"), F.sum("wedges").alias("wedges")
+        )
+        written = _write_version(totals, run.path("totals"), batch_id, EDGE_COUNT_SCHEMA)
+        rows = mt.metric_rows(written, "num_edges", "edges", batch_id).unionByName(mt.metric_rows(written, "num_wedges", "wedges", batch_id))
+        stores.upsert_metric_rows(spark, rows, run.path("metrics"), batch_id)
+
+    return _start(added, run, handle)
+
+
+# Message bus ----------------------------------------------------------------------
+
+_PARTITION_BITS = 16
+
+
+def bus_feed(records: DataFrame) -> DataFrame:
+    """Feed messages from bus records (partition, offset, timestamp, value), the columns of Spark's ``kafka`` source.
+
+    A bus counts offsets in each partition, and the feed needs one position for
+    all.  It is made of the offset, then the partition, so it never depends on
+    when a record was read.
+    """
+    fits = F.col("partition").between(0, (1 << _PARTITION_BITS) - 1) & F.col("offset").between(0, (1 << 63 - _PARTITION_BITS) - 1)
+    position = F.shiftleft(F.col("offset").cast("bigint"), _PARTITION_BITS) + F.col("partition")
+    return records.select(
+        F.when(fits, position).otherwise(F.raise_error(F.lit("partition or offset out of range")).cast("bigint")).alias("feed_offset"),
+        F.col("partition").cast("int").alias("feed_partition"),
+        F.col("offset").cast("bigint").alias("bus_offset"),
+        F.col("timestamp").alias("arrival_time"),
+        F.col("value").cast("string").alias("value"),
+    )
+
+
+def bus_ingest_job(records: DataFrame, run: StreamRun) -> StreamingQuery:
+    """Write bus records as a feed table, each exactly once: readers see only files that the sink has committed."""
+    writer = bus_feed(records).writeStream.format("parquet").option("path", run.path("feed"))
+    return writer.option("checkpointLocation", run.checkpoint).trigger(**run.trigger).start()
+
+
 # Backfill -------------------------------------------------------------------------
 
-def backfill_job(archive: DataFrame, run: StreamRun, kafka_options: dict | None = None) -> StreamingQuery:
-    """Publish archived lines, unchanged, as feed messages, a few files per trigger.
+_LINE_BITS = 40
+
 
+def backfill_job(lines: DataFrame, month: str, rank: int, run: StreamRun, kafka_options: dict | None = None) -> StreamingQuery:
+    """Publish one month's archived lines, unchanged, as feed messages.
+
+    ``rank`` is the month's place among all months.  A message's position is that
+    rank, then its line id, so positions are unique and rise from month to month.
     With ``kafka_options`` (``kafka.bootstrap.servers`` and ``topic``) the lines
-    go to a topic; otherwise each batch is written, in month order, as
-    partition ``batch_id`` of a file feed under the output folder.
+    go to a topic; otherwise to a feed table under the output folder.
     """
-    lines = archive.select("archive_month", "value")
+    checkpoint = f"{run.checkpoint}/archive_month={month}"
     if kafka_options:
-        writer = lines.select(F.col("value")).writeStream.format("kafka").options(**kafka_options)
-        return writer.option("checkpointLocation", run.checkpoint).trigger(**run.trigger).start()
+        writer = lines.select("value").writeStream.format("kafka").options(**kafka_options)
+        return writer.option("checkpointLocation", checkpoint).trigger(**run.trigger).start()
+    fits = F.col("line_id").between(0, (1 << _LINE_BITS) - 1)
+    messages = lines.select(
+        F.when(fits, F.lit(rank << _LINE_BITS) + F.col("line_id")).otherwise(F.raise_error(F.lit("line_id out of range")).cast("bigint")).alias("feed_offset"),
+        F.lit(0).alias("feed_partition"),
+        F.current_timestamp().alias("arrival_time"),
+        "value",
+    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        stores.write_batch(batch.orderBy("archive_month"), run.path("feed"), batch_id)
+        stores.write_batch(batch, f"{run.path('feed')}/archive_month={month}", batch_id)
 
-    return _start(lines, run, handle)
+    return _start(messages, replace(run, checkpoint=checkpoint), handle)
