@@ -430,14 +430,6 @@ def profile_upsert_job(feed: DataFrame, rules: lb.LabelRules, stored: DataFrame,
     return _start(feed_strict_payments(feed), run, handle)
 
 
-def batch_profiles(strict: DataFrame, rules: lb.LabelRules) -> DataFrame:
-    """Profiles (attributes, counts, neighbour lists) of the payments of one batch."""
-    profiles = pf.user_profiles(strict, order_cols=("feed_offset",))
-    edges = lb.category_edges(lb.categorize_payments(strict, rules), seq_col="feed_offset")
-    neighbors = pf.user_neighbor_lists(edges, order_cols=("seq",))
-    return pf.full_profiles(profiles, neighbors)
-
-
 # Exact edge and wedge counts ------------------------------------------------------
 
 EDGE_COUNT_SCHEMA = StructType(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 from pathlib import Path
 
@@ -9,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
+from rowcompare import diff
 
 from paygraph import schemas
 from paygraph.operators import graph as g
@@ -24,6 +26,7 @@ from paygraph.sources.tables import read_feed_stream, read_table
 from paygraph.streaming import feed_jobs as fj
 
 
+BUS_SCHEMA = "partition int, offset bigint, timestamp timestamp, value binary"
 DROPPED_SCHEMA = StructType([StructField("dropped_total", LongType(), True)])
 
 
@@ -65,33 +68,134 @@ def batches(spark, path):
     return len(stores.list_dirs(spark, path))
 
 
-def test_dedup_edges_across_batches_restart_and_replay(spark, sf_small, feed_files, rules, tmp_path):
-    feed = read_table(spark, sf_small, "payment_feed")
-    pairs = fj.feed_labelled_pairs(feed, rules)
-    expected = sorted(pairs.groupBy("category", "u", "v").agg(F.min("seq")).collect())
-
-    partial = tmp_path / "partial"
-    partial.mkdir()
-    files = sorted((feed_files / "all").iterdir())
-    for f in files[:2]:
-        os.link(f, partial / f.name)
-    r = run(spark, tmp_path, "dedup")
-    sq.run_to_end(fj.dedup_edges_job(stream(spark, partial), rules, r))
-    os.link(files[2], partial / files[2].name)
-    sq.run_to_end(fj.dedup_edges_job(stream(spark, partial), rules, r))
-    assert batches(spark, r.path("edges")) == 3
-
-    # Forget that the last batch was committed: the restart replays it.
-    commits = Path(r.checkpoint) / "commits"
+def run_with_stop_and_replay(spark, start, run, files: list[Path], folder: Path) -> None:
+    """Stop before the last file, forget that the last finished batch was committed, and go on with all files."""
+    folder.mkdir()
+    for f in files[:-1]:
+        os.link(f, folder / f.name)
+    sq.run_to_end(start(stream(spark, folder), run))
+    commits = Path(run.checkpoint) / "commits"
     last = max(commits.iterdir(), key=lambda p: int(p.name) if p.name.isdigit() else -1)
     last.unlink()
     (commits / f".{last.name}.crc").unlink(missing_ok=True)
-    sq.run_to_end(fj.dedup_edges_job(stream(spark, partial), rules, r))
+    os.link(files[-1], folder / files[-1].name)
+    sq.run_to_end(start(stream(spark, folder), run))
+
+
+def in_reverse(files: list[Path], folder: Path) -> list[Path]:
+    """Copies of the files with modification times that deliver the last one first."""
+    folder.mkdir()
+    for i, f in enumerate(reversed(files)):
+        (folder / f.name).write_bytes(f.read_bytes())
+        os.utime(folder / f.name, (1_000_000 + i * 100, 1_000_000 + i * 100))
+    return [folder / f.name for f in reversed(files)]
 
+
+@pytest.fixture(params=["in order", "in reverse"])
+def delivered(request, feed_files, tmp_path):
+    files = sorted((feed_files / "all").iterdir())
+    return files if request.param == "in order" else in_reverse(files, tmp_path / "reversed")
+
+
+def first_edges(spark, sf_small, rules):
+    pairs = fj.feed_labelled_pairs(read_table(spark, sf_small, "payment_feed"), rules)
+    return pairs.groupBy("category", "u", "v").agg(F.min("seq").alias("seq"))
+
+
+def test_dedup_edges_across_batches_restart_and_replay(spark, sf_small, delivered, rules, tmp_path):
+    expected = sorted(first_edges(spark, sf_small, rules).collect())
+    r = run(spark, tmp_path, "dedup")
+    run_with_stop_and_replay(spark, lambda feed, r: fj.dedup_edges_job(feed, rules, r), r, delivered, tmp_path / "in")
+    assert batches(spark, r.path("edges")) == 3
     assert stores.read_batches(spark, r.path("edges"), fj.EDGE_LOG_SCHEMA).count() == len(expected)
     assert sorted(fj.read_edges(spark, r).collect()) == expected
 
 
+def test_exact_edge_counts_across_batches_restart_and_replay(spark, sf_small, delivered, rules, tmp_path):
+    exact = g.exact_transitivity(first_edges(spark, sf_small, rules)).where("edges > 0")
+    r = run(spark, tmp_path, "edge_counts")
+    run_with_stop_and_replay(spark, lambda feed, r: fj.edge_count_job(feed, rules, r), r, delivered, tmp_path / "in")
+    got = fj.latest_version(spark, r.path("totals"), fj.EDGE_COUNT_SCHEMA)
+    assert sorted(got.collect()) == sorted(exact.select("category", "edges", "wedges").collect())
+
+
+def test_profiles_across_batches_restart_and_replay(spark, sf_small, delivered, rules, tmp_path):
+    stored = read_table(spark, sf_small, "stored_profiles")
+    strict = fj.feed_strict_payments(read_table(spark, sf_small, "payment_feed"))
+    edges = lb.category_edges(lb.categorize_payments(strict, rules), seq_col="feed_offset")
+    new = pf.full_profiles(pf.user_profiles(strict, ("feed_offset",)), pf.user_neighbor_lists(edges, ("seq",)))
+    once = pf.merge_profiles(stored, new, F.current_timestamp()).drop("updated_at")
+    r = run(spark, tmp_path, "profiles")
+    run_with_stop_and_replay(spark, lambda feed, r: fj.profile_upsert_job(feed, rules, stored, r), r, delivered, tmp_path / "in")
+    streamed = stores.read_latest(spark, r.path("profiles"), schemas.STORED_PROFILES).drop("updated_at")
+    assert diff(streamed.collect(), once.collect()) == ""
+
+
+def test_name_that_turns_null_gives_way_to_the_stored_one(spark, rules, tmp_path):
+    # Payments made up for this test: user 1 has a username in the first message only.
+    user = lambda i, name: {"id": str(i), "username": name, "firstname": "f", "lastname": "l", "picture": "p", "is_business": False}
+    message = lambda name: json.dumps(
+        {"payment_id": 1, "actor": user(1, name), "transactions": [{"target": user(2, "two")}], "message": "x", "created_time": "2020-01-01T00:00:00Z"}
+    )
+    feed = tmp_path / "feed"
+    for i, name in enumerate(["fed", None]):
+        rows = spark.createDataFrame([(i, 0, None, message(name))], schemas.FEED)
+        rows.coalesce(1).write.mode("append").parquet(str(feed))
+    stored = spark.createDataFrame([(1, "stored", "f", "l", "p", 4, [], [], [], [], [], None)], schemas.STORED_PROFILES)
+    r = run(spark, tmp_path, "null_name")
+    sq.run_to_end(fj.profile_upsert_job(stream(spark, feed), rules, stored, r))
+    assert len(stores.versions(spark, r.path("profiles"))) == 2
+    got = {x.id: (x.username, x.num_transactions) for x in stores.read_latest(spark, r.path("profiles"), schemas.STORED_PROFILES).collect()}
+    assert got == {1: ("stored", 6), 2: ("two", 2)}
+
+
+def test_bus_records_keep_their_position(spark, tmp_path):
+    # Records made up for this test, delivered unevenly over two partitions.
+    rows = [(0, i, None, bytearray(f"a{i}", "utf8")) for i in range(5)] + [(7, 0, None, None), (7, 1, None, bytearray())]
+    source, files = tmp_path / "bus", []
+    for i, part in enumerate([rows[3:6], rows[:3], rows[6:]]):
+        spark.createDataFrame(part, BUS_SCHEMA).coalesce(1).write.parquet(str(tmp_path / f"part{i}"))
+        files += (tmp_path / f"part{i}").glob("*.parquet")
+    source.mkdir()
+    r = run(spark, tmp_path, "bus")
+    seen = {}
+    for f in files:
+        os.link(f, source / f.name)
+        sq.run_to_end(fj.bus_ingest_job(spark.readStream.schema(BUS_SCHEMA).parquet(str(source)), r))
+        feed = spark.read.schema(schemas.BUS_FEED).parquet(r.path("feed")).collect()
+        now = {(x.feed_partition, x.bus_offset): (x.feed_offset, x.value) for x in feed}
+        assert len(now) == len(feed) and seen.items() <= now.items()
+        seen = now
+    assert {k: v[1] for k, v in seen.items()} == {(p, o): None if v is None else v.decode() for p, o, _, v in rows}
+    assert len({v[0] for v in seen.values()}) == len(rows)
+    assert sorted(k for k in seen if k[0] == 0) == [k for k in sorted(seen, key=lambda k: seen[k][0]) if k[0] == 0]
+
+
+@pytest.mark.parametrize("by_month", [True, False])
+def test_backfill_in_month_order_goes_on_after_a_stop(spark, sf_small, tmp_path, by_month):
+    archive = read_table(spark, sf_small, "payment_archive").where(F.col("archive_month") < "2016_09")
+    path, r = str(tmp_path / "archive"), run(spark, tmp_path, "backfill")
+
+    def add(lines):
+        writer = lines.repartition(3).write.mode("append")
+        (writer.partitionBy("archive_month") if by_month else writer).parquet(path)
+
+    add(archive.where("line_id % 3 = 0").orderBy(F.desc("archive_month")))
+    sq.publish_archive(spark, path, r, files_per_trigger=1)
+    add(archive.where("line_id % 3 > 0"))
+    for _ in range(2):
+        sq.publish_archive(spark, path, r, files_per_trigger=2)
+    feed = spark.read.schema(sq.PUBLISHED_SCHEMA).parquet(r.path("feed"))
+    assert diff(feed.select("archive_month", "value").collect(), archive.select("archive_month", "value").collect()) == ""
+    months = [x.archive_month for x in feed.orderBy("feed_offset").collect()]
+    assert months == sorted(months) and feed.select("feed_offset").distinct().count() == len(months)
+
+    counted = run(spark, tmp_path, "count")
+    sq.run_to_end(fj.payment_count_job(read_feed_stream(spark, r.path("feed"), 100), counted))
+    log = stores.read_batches(spark, counted.path("counts"), sq.COUNT_SCHEMA)
+    assert sq.last_batch(log).collect()[0].n == pm.strict_payments(archive).count()
+
+
 def test_edges_and_estimate_do_not_depend_on_arrival_order(spark, sf_small, feed_files, rules, tmp_path):
     reverse = tmp_path / "reverse"
     reverse.mkdir()
@@ -131,24 +235,31 @@ def test_transitivity_stream_equals_batch_estimator(spark, sf_small, feed_files,
     assert {m.metric for m in metrics.collect()} == {"num_edges", "transitivity"}
 
 
+def test_running_word_counts_start_from_the_seed(spark, sf_small):
+    expected = {r.word: r.n for r in read_table(spark, sf_small, "seed_word_counts").collect()}
+    for r in wd.word_counts(fj.feed_words(read_table(spark, sf_small, "payment_feed"))).collect():
+        expected[r.word] = expected.get(r.word, 0) + r.n
+    assert {r.word: r.n for r in sq.stream_running_word_counts(spark, sf_small).collect()} == expected
+
+
 def test_running_totals_equal_batch(spark, sf_small, feed_files, rules, tmp_path):
     feed = read_table(spark, sf_small, "payment_feed")
-    src = feed_files / "all"
+    files = sorted((feed_files / "all").iterdir())
 
     r = run(spark, tmp_path, "count")
-    sq.run_to_end(fj.payment_count_job(stream(spark, src), r))
+    run_with_stop_and_replay(spark, lambda feed, r: fj.payment_count_job(feed, r), r, files, tmp_path / "payment_count_job")
     log = stores.read_batches(spark, r.path("counts"), sq.COUNT_SCHEMA)
     assert sq.last_batch(log).collect()[0].n == fj.feed_strict_payments(feed).count()
 
     r = run(spark, tmp_path, "cats")
-    sq.run_to_end(fj.category_count_job(stream(spark, src), rules, r))
+    run_with_stop_and_replay(spark, lambda feed, r: fj.category_count_job(feed, rules, r), r, files, tmp_path / "category_count_job")
     got = sorted(sq.last_batch(stores.read_batches(spark, r.path("counts"), sq.CATEGORY_COUNT_SCHEMA)).select("category", "n").collect())
     strict = fj.feed_strict_payments(feed)
     edges = lb.drop_uncategorized(lb.category_edges(lb.categorize_payments(strict, rules), seq_col="feed_offset"))
     assert got == sorted(mt.category_counts(edges).collect())
 
     r = run(spark, tmp_path, "cov")
-    sq.run_to_end(fj.label_coverage_job(stream(spark, src), rules, r))
+    run_with_stop_and_replay(spark, lambda feed, r: fj.label_coverage_job(feed, rules, r), r, files, tmp_path / "label_coverage_job")
     cov = sq.last_batch(stores.read_batches(spark, r.path("coverage"), sq.COVERAGE_SCHEMA)).collect()[0]
     msgs = lb.categorize_payments(pm.object_messages(feed.select("value")), rules)
     expected = mt.label_coverage(msgs).collect()[0]
@@ -177,21 +288,14 @@ def test_word_count_streams(spark, sf_small, feed_files, tmp_path):
     assert dropped.agg(F.sum("dropped_total")).collect()[0][0] == sum(n for w, n in total.items() if w in blocked)
 
 
-def test_latest_message_and_profiles_stream(spark, sf_small, feed_files, rules, tmp_path):
+def test_latest_message_stream(spark, sf_small, feed_files, tmp_path):
     feed = read_table(spark, sf_small, "payment_feed")
     src = feed_files / "all"
 
     r = run(spark, tmp_path, "latest")
-    sq.run_to_end(fj.latest_message_job(stream(spark, src), r))
+    run_with_stop_and_replay(spark, fj.latest_message_job, r, sorted(src.iterdir()), tmp_path / "in")
     log = stores.read_batches(spark, r.path("changes"), sq.LATEST_MESSAGE_SCHEMA)
     got = log.groupBy("username").agg(F.max_by(F.struct("name", "message"), "latest_offset").alias("l"))
     senders = pm.sender_messages(feed.select("feed_offset", "value"), keep=("feed_offset",))
     expected = pf.latest_message_by_user(senders, order_cols=("feed_offset",))
     assert sorted((x.username, x.l.name, x.l.message) for x in got.collect()) == sorted(expected.collect())
-
-    stored = read_table(spark, sf_small, "stored_profiles")
-    r = run(spark, tmp_path, "profiles")
-    sq.run_to_end(fj.profile_upsert_job(stream(spark, src), rules, stored, r))
-    streamed = stores.read_latest(spark, r.path("profiles"), schemas.STORED_PROFILES).drop("updated_at")
-    once = pf.merge_profiles(stored, fj.batch_profiles(fj.feed_strict_payments(feed), rules), F.current_timestamp())
-    assert sorted(streamed.collect()) == sorted(once.drop("updated_at").collect())
