@@ -51,9 +51,12 @@ def bottom_k(df: DataFrame, group_col: str, hash_col: str, k: int, tie_cols: Seq
 
 
 def sample_edges(graph: DataFrame, k: int = DEFAULT_K_EDGES, seed: int = DEFAULT_SEED) -> DataFrame:
-    """min(k, m) loop-free edges per category, uniformly without replacement."""
+    """min(k, m) loop-free edges per category, uniformly without replacement.
+
+    Reads ``graph`` twice, so it should be a written table.
+    """
     lf = g.loop_free(graph).select("category", "u", "v", "seq")
-    hashed = staged(lf.withColumn("_h", seeded_hash(seed, ["category", "u", "v"])), "edge_candidates")
+    hashed = lf.withColumn("_h", seeded_hash(seed, ["category", "u", "v"]))
     return bottom_k(hashed, "category", "_h", k, ["u", "v"]).select("category", "u", "v", "seq")
 
 
@@ -61,7 +64,7 @@ def sample_wedges(
     edge_sample: DataFrame, k: int = DEFAULT_K_WEDGES, seed: int = DEFAULT_SEED, **skew_opts
 ) -> DataFrame:
     """min(k, w) of the wedges formed among sampled edges, per category."""
-    candidates = g.wedges(staged(edge_sample, "edge_sample"), **skew_opts)
+    candidates = g.wedges(edge_sample, **skew_opts)
     hashed = staged(candidates.withColumn("_h", seeded_hash(seed, ["category", "a", "centre", "b"])), "wedge_candidates")
     return bottom_k(hashed, "category", "_h", k, ["a", "centre", "b"]).select("category", "a", "centre", "b", "seq")
 

@@ -8,13 +8,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions import text as tx
+from ..functions.planning import staged
 from ..operators import graph as g
 from ..operators import labels as lb
 from ..operators import metrics as mt
 from ..operators import payments as pm
 from ..operators import sampling as sp
 from ..operators import words as wd
-from ..functions.planning import staged
+from ..operators.learned_labels import suggest_labels
 from ..sources.tables import scan_archive
 from .inputs import Archive
 
@@ -58,6 +60,14 @@ def categorize_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return Archive(spark, data_dir).categorized().select("line_id", "payment_id", "categories")
 
 
+def learned_message_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A suggested category for each payment that no keyword matches."""
+    a = Archive(spark, data_dir)
+    normalized = lb.normalize_messages(a.strict().select("line_id", "message"), a.rules)
+    labels = tx.or_uncategorized(tx.category_hits(F.col("message_norm"), a.rules.keywords))
+    return suggest_labels(normalized.select("line_id", "message_norm", labels.alias("categories")))
+
+
 def category_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return Archive(spark, data_dir).category_edges().select("line_id", "category", "from_id", "to_id", "seq")
 
