@@ -1,16 +1,13 @@
-"""Benchmark passages in documents, found by embedding edit distance into Hamming distance.
-
-A random walk reads a word sequence step by step; at each step the word itself
-decides, by a random bit, whether the walk moves on.  Two sequences that differ
-by an edit soon fall into step again, so few edits leave most steps equal.
-Documents are read from every word on, and some steps of each walk form a hash
-key.  A key shared with a benchmark item makes a candidate, and the edit distance
-between the item and the words around it decides.
+"""Benchmark passages in documents, edited ones included, found by the pieces that edits leave whole.
+
+An item that may differ by d word edits is cut into d + 1 pieces.  However the
+edits fall, they miss at least one piece, so every such copy of the item holds a
+piece word for word.  Each place that shares a piece is a candidate, and the edit
+distance between the item and the words around it decides.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from itertools import islice
 from typing import NamedTuple
 
@@ -21,85 +18,91 @@ from pyspark.sql import functions as F
 
 from .arrow_text import add_columns, mixed, word_hashes
 
-#: Steps of a walk that a key samples from, one from each of ``SAMPLES`` parts; a walk passes half as many words.
-STEPS = 15
-SAMPLES = 6
-#: Walks from each word.  All words of an item start walks too, so one unedited stretch suffices; with a
-#: tenth of its words edited, an item is found in over 95 of 100 cases.
-TURNS = 8
-#: Items whose keys are sent to the tasks at once; a larger benchmark takes several passes.
+#: Words by which a piece is looked up at most; the edit distance covers the rest of a longer one.
+LONGEST_PIECE = 6
+#: Items whose pieces are sent to the tasks at once; a larger benchmark takes several passes.
 BLOCK_ITEMS = 5_000
+#: Words around candidates that are compared at once.
+_REGION_WORDS = 200_000
 _TABLE_BITS = 22
 
 
-def walk_keys(words: np.ndarray, turn: int) -> np.ndarray:
-    """For a walk from each word on, a hash of the words at the sampled steps; zeros follow the last word."""
-    rng = np.random.default_rng([turn, STEPS])
-    steps = {int(rng.integers(a[0], a[-1] + 1)) for a in np.array_split(np.arange(STEPS), SAMPLES)}
-    padded = np.concatenate([words, np.zeros(STEPS, np.uint64)])
-    # Bit number s of a word's random bits tells whether the walk moves on after step s.
-    bits = mixed(padded ^ np.uint64(rng.integers(1 << 63))).astype(np.uint32)
-    at, keys = np.arange(len(words), dtype=np.int32), np.zeros(len(words), np.uint64)
-    for step in range(max(steps) + 1):
-        if step in steps:
-            keys = keys * np.uint64(0x9E3779B97F4A7C15) + padded[at]
-        at += ((bits[at] >> np.uint32(step)) & np.uint32(1)).astype(np.int32)
+def run_keys(words: np.ndarray, length: int) -> np.ndarray:
+    """A hash of each run of ``length`` words."""
+    n = max(0, len(words) - length + 1)
+    keys = np.zeros(n, np.uint64)
+    for i in range(length):
+        keys = keys * np.uint64(0x9E3779B97F4A7C15) + words[i : i + n]
     return mixed(keys)
 
 
-def edit_distance_within(item: np.ndarray, region: np.ndarray) -> int:
-    """The fewest word edits that turn ``item`` into any run of words of ``region``."""
-    row = np.zeros(len(region) + 1, np.int64)
-    steps = np.arange(len(row))
-    for n, word in enumerate(item, 1):
-        new = np.minimum(row + 1, np.concatenate([[n], row[:-1] + (region != word)]))
-        new[0] = n
+def edit_distance_within(item: np.ndarray, region: np.ndarray) -> np.ndarray:
+    """The fewest word edits that turn ``item`` into any run of words of ``region``; for matrices, row by row."""
+    row = np.zeros((*region.shape[:-1], region.shape[-1] + 1), np.int32)
+    steps = np.arange(row.shape[-1], dtype=np.int32)
+    for n in range(1, item.shape[-1] + 1):
+        new = row + 1
+        np.minimum(new[..., 1:], row[..., :-1] + (region != item[..., n - 1 : n]), out=new[..., 1:])
         # Words of the region that the item lacks cost one each, along the row.
-        row = np.minimum.accumulate(new - steps) + steps
-    return int(row.min())
+        row = np.minimum.accumulate(new - steps, axis=-1) + steps
+    return row.min(axis=-1)
+
+
+class Pieces(NamedTuple):
+    """The sorted keys of all pieces of one length, their items and places in them, and a table that rules out most other keys."""
+
+    keys: np.ndarray
+    items: np.ndarray
+    places: np.ndarray
+    table: np.ndarray
 
 
 class Items(NamedTuple):
-    """Benchmark items as word hashes, with the sorted keys of all their walks."""
+    """Benchmark items as word hashes, with the most edits that each may have and the pieces by length."""
 
     ids: list[int]
     words: list[np.ndarray]
-    keys: list[np.ndarray]
-    owners: list[np.ndarray]
+    limits: np.ndarray
+    pieces: dict[int, list[tuple[int, int, int]]]
 
     @classmethod
-    def prepare(cls, rows: list) -> Items:
+    def prepare(cls, rows: list, edits: float) -> Items:
         hashes, offsets = word_hashes(pa.array([r.text for r in rows], pa.string()))
         words = [hashes[a:b] for a, b in zip(offsets[:-1], offsets[1:])]
-        keys, owners = [], []
-        for turn in range(TURNS):
-            found = [(walk_keys(w, turn), np.arange(len(w)) | i << 32) for i, w in enumerate(words)]
-            key, owner = (np.concatenate(x) for x in zip(*found))
-            order = np.argsort(key, kind="stable")
-            keys.append(key[order])
-            owners.append(owner[order])
-        return cls([r.item_id for r in rows], words, keys, owners)
-
-    def tables(self) -> list[np.ndarray]:
-        """Per turn a table that rules out most keys by their first bits."""
-        out = []
-        for keys in self.keys:
+        limits = np.array([int(edits * len(w)) for w in words])
+        pieces: dict[int, list] = {}
+        for i, (own, limit) in enumerate(zip(words, limits.tolist())):
+            for places in np.array_split(np.arange(len(own)), limit + 1) if len(own) else []:
+                places = places[:LONGEST_PIECE]
+                pieces.setdefault(len(places), []).append((int(run_keys(own[places], len(places))[0]), i, int(places[0])))
+        return cls([r.item_id for r in rows], words, limits, pieces)
+
+    def lookups(self) -> dict[int, Pieces]:
+        out = {}
+        for length, found in self.pieces.items():
+            keys, items, places = (np.array(x, kind) for x, kind in zip(zip(*sorted(found)), (np.uint64, np.int64, np.int64)))
             table = np.zeros(1 << _TABLE_BITS, bool)
             table[keys >> np.uint64(64 - _TABLE_BITS)] = True
-            out.append(table)
+            out[length] = Pieces(keys, items, places, table)
         return out
 
-    def candidates(self, words: np.ndarray, tables: list[np.ndarray]) -> np.ndarray:
-        """Distinct rows (word that an item would start at, item) for all shared keys."""
-        found = [np.zeros((0, 2), np.int64)]
-        for turn in range(TURNS):
-            keys = walk_keys(words, turn)
-            at = np.flatnonzero(tables[turn][keys >> np.uint64(64 - _TABLE_BITS)])
-            first = np.searchsorted(self.keys[turn], keys[at], side="left")
-            n = np.searchsorted(self.keys[turn], keys[at], side="right") - first
-            owner = self.owners[turn][np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())]
-            found.append(np.stack([np.repeat(at, n) - (owner & 0xFFFFFFFF), owner >> 32], axis=1))
-        return np.unique(np.concatenate(found), axis=0)
+    def candidates(self, words: np.ndarray, offsets: np.ndarray, lookups: dict[int, Pieces]) -> np.ndarray:
+        """Distinct rows (item, text, stretch) for all shared pieces.
+
+        The item would start in that stretch of the text, counted in steps of its limit plus one word.
+        """
+        found = [np.zeros((3, 0), np.int64)]
+        for length, pieces in lookups.items():
+            keys = run_keys(words, length)
+            at = np.flatnonzero(pieces.table[keys >> np.uint64(64 - _TABLE_BITS)])
+            first = np.searchsorted(pieces.keys, keys[at], side="left")
+            n = np.searchsorted(pieces.keys, keys[at], side="right") - first
+            which, at = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum()), np.repeat(at, n)
+            item, text = pieces.items[which], np.searchsorted(offsets, at, side="right") - 1
+            found.append(np.stack([item, text, (at - offsets[text] - pieces.places[which]) // (self.limits[item] + 1)]))
+        rows = np.concatenate(found, axis=1)
+        rows = rows[:, np.lexsort(rows)]
+        return rows[:, np.append(True, (np.diff(rows, axis=1) != 0).any(axis=0))[: rows.shape[1]]].T
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, edits: float = 0.2) -> DataFrame:
@@ -110,54 +113,57 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, edits: float = 0.2) -> Dat
     ``text``; items without words are in no document.  Texts without words hold
     no items, and an empty benchmark leaves every document clean.
     """
+    if not 0 <= edits < 1:
+        raise ValueError("edits must be at least 0 and below 1")
     schema = "leaks array<struct<item_id:bigint,distance:int,words:int>>"
     kind = pa.list_(pa.struct([("item_id", pa.int64()), ("distance", pa.int32()), ("words", pa.int32())]))
     rows = benchmark.select("item_id", "text").where("item_id IS NOT NULL AND text IS NOT NULL").toLocalIterator()
     out = docs.withColumn("leaks", F.expr("cast(array() as array<struct<item_id:bigint,distance:int,words:int>>)"))
     while block := list(islice(rows, BLOCK_ITEMS)):
-        items = Items.prepare(block)
+        items = Items.prepare(block, edits)
         earlier = out.withColumnRenamed("leaks", "_earlier")
-        out = add_columns(earlier, schema, lambda items=items: _finder(items, edits, kind))
+        out = add_columns(earlier, schema, lambda items=items: _finder(items, kind))
         out = out.withColumn("leaks", F.concat("_earlier", "leaks")).drop("_earlier")
     return out
 
 
-def _finder(items: Items, edits: float, kind: pa.DataType):
-    tables = items.tables()
+def _finder(items: Items, kind: pa.DataType):
+    lookups = items.lookups()
+    sizes = np.array([len(w) for w in items.words])
 
     def columns(batch: pa.RecordBatch) -> list:
         words, offsets = word_hashes(batch.column(batch.schema.get_field_index("text")))
         leaks: list[dict] = [{} for _ in range(batch.num_rows)]
-        for doc, item, region in _regions(items, items.candidates(words, tables), words, offsets, edits):
-            wanted = items.words[item]
-            around = {*region.tolist()}
-            # Item words that are nowhere in the region cost an edit each; most candidates end here.
-            if sum(w not in around for w in wanted.tolist()) > edits * len(wanted):
-                continue
-            distance = edit_distance_within(wanted, region)
-            if distance <= edits * len(wanted):
-                leaks[doc][item] = min(distance, leaks[doc].get(item, distance))
-        found = [[{"item_id": items.ids[i], "distance": d, "words": len(items.words[i])} for i, d in x.items()] for x in leaks]
+        candidates = items.candidates(words, offsets, lookups)
+        candidate_sizes = sizes[candidates[:, 0]]
+        for size in np.unique(candidate_sizes).tolist():
+            same, limit = candidates[candidate_sizes == size], int(items.limits[sizes == size][0])
+            block = max(1, _REGION_WORDS // size)
+            for first in range(0, len(same), block):
+                item, text, stretch = same[first : first + block].T
+                wanted = np.stack([items.words[i] for i in item.tolist()])
+                region = _regions(words, offsets, text, stretch * (limit + 1), size, limit)
+                # Item words that are nowhere in the region cost an edit each; most candidates end here.
+                missing = np.zeros(len(item), np.int64)
+                for n in range(size):
+                    missing += ~(region == wanted[:, n : n + 1]).any(axis=1)
+                near = np.flatnonzero(missing <= limit)
+                for i, distance in zip(near.tolist(), edit_distance_within(wanted[near], region[near]).tolist()):
+                    if distance <= limit:
+                        own = leaks[text[i]]
+                        own[int(item[i])] = min(distance, own.get(int(item[i]), distance))
+        found = [[{"item_id": items.ids[i], "distance": d, "words": len(items.words[i])} for i, d in sorted(x.items())] for x in leaks]
         return [pa.array(found, kind)]
 
     return columns
 
 
-def _regions(items: Items, candidates: np.ndarray, words: np.ndarray, offsets: np.ndarray, edits: float) -> Iterator:
-    """The document, the item and the words around each candidate; neighbouring candidates share a region."""
-    sizes = np.array([len(w) for w in items.words])
-    for item in np.unique(candidates[:, 1]):
-        size, slack = int(sizes[item]), int(edits * sizes[item]) + 1
-        starts = candidates[candidates[:, 1] == item, 0]
-        # The walk may have begun after edits that shifted the item's words.
-        docs = np.searchsorted(offsets, np.clip(starts + size // 2, 0, len(words) - 1), side="right") - 1
-        for doc in {*docs.tolist()}:
-            own, done = starts[docs == doc], None
-            for start in own.tolist():
-                if done is None or start > done:
-                    done = start + slack
-                    first = max(int(offsets[doc]), start - slack)
-                    yield doc, int(item), words[first : min(int(offsets[doc + 1]), done + size + slack)]
+def _regions(words: np.ndarray, offsets: np.ndarray, text: np.ndarray, start: np.ndarray, size: int, limit: int) -> np.ndarray:
+    """The words that an item may cover which starts within ``limit`` words after ``start``; zeros outside its text."""
+    # Edits before the shared piece shift the start, and all edits together the end, by up to the limit.
+    at = (offsets[text] + start)[:, None] + np.arange(-limit, size + 2 * limit)
+    inside = (at >= offsets[text][:, None]) & (at < offsets[text + 1][:, None])
+    return np.where(inside, words[np.clip(at, 0, len(words) - 1)], np.uint64(0))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, edits: float = 0.2) -> DataFrame:

@@ -45,3 +45,23 @@ def test_finds_edited_items_and_leaves_clean_documents(spark, odd_texts):
     assert drop_contaminated(docs, benchmark).count() == sum(not x for x in found.values())
     assert drop_contaminated(docs, benchmark.limit(0)).count() == len(found)
     assert drop_contaminated(docs.limit(0), benchmark).count() == 0
+
+
+def test_finds_all_items_up_to_the_edit_limit_at_any_length(spark):
+    items = [words(n) for n in range(1, 41) for _ in range(3)]
+    texts = []
+    for item in items:
+        copy = list(item)
+        # Edits at even distances leave the shortest unedited stretches.
+        edits = len(item) // 5
+        for e in range(edits):
+            at = (e + 1) * len(item) // (edits + 1)
+            copy[at] = rnd.choice(["", f"{copy[at]} new{e}", f"new{e}"])
+        texts.append(" ".join(words(30) + copy + words(30)))
+    benchmark = spark.createDataFrame([*enumerate(map(" ".join, items))], "item_id bigint, text string")
+    found = {r.doc_id: {x.item_id: x.distance for x in r.leaks} for r in find_leaks(documents(spark, texts), benchmark).collect()}
+    for i, text in enumerate(texts):
+        near = {j: plain_distance(item, text.split()) for j, item in enumerate(items)} if i % 10 == 0 else {i: plain_distance(items[i], text.split())}
+        assert near[i] <= len(items[i]) // 5
+        assert {j: d for j, d in near.items() if d <= len(items[j]) // 5}.items() <= found[i].items()
+        assert i % 10 or len(found[i]) == sum(d <= len(items[j]) // 5 for j, d in near.items())
