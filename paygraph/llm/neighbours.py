@@ -3,7 +3,8 @@
 A hash table cuts a few random projections into cells.  A query visits the cells
 in the order of how likely they hold a near vector, until the estimated chance of
 having met one is high enough.  The candidates of all tables are merged and
-ranked by their exact inner products.
+ranked by their exact inner products.  Queries that meet fewer vectors than asked
+for are compared with all of them.
 
 Inner products become distances by one more coordinate, which gives all stored
 vectors the norm of the longest.
@@ -11,7 +12,7 @@ vectors the norm of the longest.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import product
 from math import ceil, erf, sqrt
 from typing import NamedTuple
@@ -27,6 +28,8 @@ from ..functions.planning import staged
 FIT_ROWS = 2048
 #: Distinct vectors in a slice of the tables; cells are split between slices, so none outgrows a task.
 SLICE_ROWS = 1_000_000
+#: Queries that are compared with all vectors at once.
+QUERY_BLOCK = 10_000
 _OFFSETS = np.arange(-2, 3)
 
 
@@ -102,7 +105,7 @@ def usable(vectors: DataFrame) -> DataFrame:
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, tables: int = 2, hashes: int = 4, chance: float = 0.75) -> DataFrame:
     """The ``k`` nearest other vectors found for each query: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
-    Both inputs have the rows that ``usable`` gives.  Ties go to the smaller
+    A query has fewer rows only if there are fewer other vectors.  Both inputs have the rows that ``usable`` gives.  Ties go to the smaller
     id.  More ``hashes`` cut finer cells for larger tables; a higher ``chance``
     finds more of the true neighbours and visits more cells.
     """
@@ -111,7 +114,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, tables: int = 2
     distinct = vectors.withColumn("n", by_id).where(F.col("n") <= k + 1).groupBy("embedding").agg(F.sort_array(F.collect_list("vec_id")).alias("ids"))
     distinct = staged(distinct, "distinct_vectors")
     norm = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda a, x: a + x.cast("double") * x))
-    n, longest = distinct.agg(F.count("*"), F.max(norm)).first()
+    n, longest, n_ids = distinct.agg(F.count("*"), F.max(norm), F.sum(F.size("ids"))).first()
     if not n:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     drawn = np.array([r.embedding for r in distinct.orderBy(F.xxhash64("embedding")).limit(FIT_ROWS).select("embedding").collect()], float) / longest
@@ -155,12 +158,44 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, tables: int = 2
             yield _best(pa.Table.from_batches(batches).combine_chunks(), k)
 
     # Each partition gives one short list per query; sorting by the negative score puts ties in order of id.
-    lists = met.mapInArrow(compare, "query_id long, found array<struct<away:double,vec_id:long>>")
+    lists = "query_id long, found array<struct<away:double,vec_id:long>>"
     merged = F.slice(F.sort_array(F.array_distinct(F.flatten(F.collect_list("found")))), 1, k)
-    ranked = lists.groupBy("query_id").agg(merged.alias("found")).select("query_id", F.posexplode("found").alias("place", "near"))
+    near = staged(met.mapInArrow(compare, lists).groupBy("query_id").agg(merged.alias("found")), "near_vectors")
+
+    # Vectors that lie alone may share their cells with too few others.
+    near = near.where(F.size("found") >= min(k, n_ids))
+    alone = queries.select("vec_id", "embedding").join(near, F.col("vec_id") == F.col("query_id"), "left_anti")
+    alone = staged(alone, "lone_queries")
+    blocks = ceil(alone.count() / QUERY_BLOCK)
+    for block in range(blocks):
+        asked = alone.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block).toArrow().combine_chunks()
+        all_lists = distinct.select("embedding", "ids").mapInArrow(_against_all(asked, k), lists)
+        near = near.unionByName(staged(all_lists.groupBy("query_id").agg(merged.alias("found")), "near_vectors"))
+    ranked = near.select("query_id", F.posexplode("found").alias("place", "near"))
     return ranked.select("query_id", (F.col("place") + 1).alias("rank"), "near.vec_id", (-F.col("near.away")).alias("score"))
 
 
+def _against_all(asked: pa.Table, k: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A map from a partition of the vectors to the ``k`` best of them for each of the queries ``asked``."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = [b for b in batches if b.num_rows]
+        if not (batches and asked.num_rows):
+            return
+        held = pa.Table.from_batches(batches).combine_chunks()
+        vectors, ids = held.column("embedding").chunk(0), held.column("ids").chunk(0)
+        one = pa.array(np.zeros(len(held) + len(asked), np.int64))
+        rows = {
+            "table": one, "cell": one, "slice": one,
+            "query_id": pa.concat_arrays([pa.nulls(len(held), pa.int64()), asked.column("vec_id").chunk(0)]),
+            "ids": pa.concat_arrays([ids, pa.nulls(len(asked), ids.type)]),
+            "embedding": pa.concat_arrays([vectors, asked.column("embedding").chunk(0).cast(vectors.type)]),
+        }
+        yield _best(pa.table(rows), k)
+
+    return compare
+
+
 def _best(rows: pa.Table, k: int) -> pa.RecordBatch:
     """The ``k`` best candidates of each query among the cells of one partition."""
     column = lambda name: rows.column(name).chunk(0)
