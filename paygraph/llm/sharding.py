@@ -3,11 +3,15 @@
 Keys are drawn with chances in proportion to row sizes; their quantiles cut the
 key order into many ranges of similar size.  Exact sums per range then place
 every row, so the sample decides how the work is dealt out and never which rows
-a shard gets.  A range that one frequent key has overfilled is subdivided.
+a shard gets.  A key that overfills a range gets one of its own, and only its
+rows are dealt out one by one.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+from math import inf, nextafter
+
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,13 +40,18 @@ def shard_by_size(rows: DataFrame, key: str, size: str, tie: str, shards: int, r
     cuts = [i / n_ranges for i in range(1, n_ranges)]
     place = F.col("_key").cast("double")
     found = rows.where(draw < chance).select(F.percentile_approx(place, cuts, 10 * n_ranges).alias("cuts")).first().cuts
-    splits = [float("-inf"), *sorted({*(found or []), 0.0}), float("inf")]
+    share = max(total / n_ranges, 1.0)
+    # A key that fills two ranges is met by two cuts; exact sums tell which of the repeated ones fill more than one.
+    repeated = [x for x, n in Counter(found or []).items() if n > 1]
+    sums = rows.where(place.isin(repeated)).groupBy("_key").agg(F.sum(size).alias("n")).where(F.col("n") > share)
+    frequent = [r["_key"] for r in sums.collect()] if repeated else []
+    splits = [-inf, *sorted({*(found or []), *(nextafter(float(x), inf) for x in frequent), 0.0}), inf]
     ranged = Bucketizer(splits=splits, inputCol="_place", outputCol="_range").transform(rows.withColumn("_place", place))
 
     # At most n_ranges + 1 rows, so their broadcast and their one-task window stay small.
-    share = F.lit(max(total / n_ranges, 1.0))
-    parts = ranged.groupBy("_range").agg(F.ceil(F.sum(size) / (2 * share)).alias("_parts"))
-    part = F.when(F.col("_parts") > 1, F.pmod(F.xxhash64(tie), F.col("_parts"))).otherwise(F.lit(0).cast("long"))
+    parts = ranged.groupBy("_range").agg(F.ceil(F.sum(size) / F.lit(2 * share)).alias("_parts"))
+    dealt = F.when(F.col("_key").isin(frequent), F.xxhash64(tie)).otherwise(F.xxhash64("_key"))
+    part = F.when(F.col("_parts") > 1, F.pmod(dealt, F.col("_parts"))).otherwise(F.lit(0).cast("long"))
     celled = ranged.join(F.broadcast(parts), "_range").withColumn("_part", part)
     # Parts take up twice the share of a range on average, which bounds their number by 1.5 * n_ranges + 1.
     before = Window.orderBy("_range", "_part").rowsBetween(Window.unboundedPreceding, -1)

@@ -29,3 +29,15 @@ def test_every_row_has_a_place_and_sizes_are_near_equal(spark, odd_texts):
 def test_few_rows_and_none(spark):
     assert [(r.shard, r.slot) for r in shard_documents(documents(spark, [None]), 16).collect()] == [(0, 0)]
     assert shard_documents(documents(spark, ["a"]).limit(0), 16).count() == 0
+
+
+def test_small_groups_stay_whole_beside_a_frequent_text(spark):
+    # Every third document is the same; the others come in groups that are far smaller than a range.
+    texts = [("one common text %5d" % (0 if i % 3 == 0 else 1 + i % 4000)) for i in range(48_000)]
+    shards = defaultdict(set)
+    sizes = defaultdict(int)
+    for r in shard_documents(documents(spark, texts), 16).collect():
+        shards[texts[r.doc_id]].add(r.shard)
+        sizes[r.shard] += r.size
+    assert [t for t, s in shards.items() if len(s) > 1] == [texts[0]]
+    assert max(sizes.values()) < 1.1 * min(sizes.values())
