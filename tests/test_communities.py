@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 from itertools import combinations
 
-from conftest import edges_df
+from payment_rows import edges_df
 
 from paygraph.operators import communities as cm
 from paygraph.operators import graph as g

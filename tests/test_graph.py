@@ -5,7 +5,7 @@ from __future__ import annotations
 import itertools
 
 import pytest
-from conftest import edges_df
+from payment_rows import edges_df
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 

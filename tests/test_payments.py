@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import json
 
-from conftest import lines_df
+from payment_rows import lines_df
 
 from paygraph.operators import payments as pm
 
