@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 #: Bytes of text that one numpy pass works on; longer texts form a slice of their own.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 250_000
 _BASE = 0x9E3779B97F4A7C15
 
 
