@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..sources.stores import new_run_dir
 from ..sources.tables import table_path
-from . import decontamination, neighbours, piece_encoding, quality, repeated_text, sharding, simhash, token_files, toxicity, url_filter
+from . import decontamination, fluency, neighbours, piece_encoding, quality, repeated_text, sharding, simhash, token_files, toxicity, url_filter
 
 #: Id that ends each document of the token files.
 END_ID = 1
@@ -112,3 +112,8 @@ def text_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", size.alias("n_bytes"), (size - F.octet_length("kept")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def fluent_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word counts of all documents, and which of them pass the base rules and read like their language."""
+    return fluency.judge_fluency(_table(spark, data_dir, "documents").select("doc_id", "text", "lang"))
