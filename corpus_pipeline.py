@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paygraph.functions.planning import staged
+from paygraph.llm.arrow_text import keep_where
 from paygraph.llm.decontamination import drop_contaminated
 from paygraph.llm.piece_encoding import encode_pieces
 from paygraph.llm.quality import add_quality
@@ -17,12 +18,14 @@ from paygraph.sources.tables import table_path
 
 #: Documents less likely than this to be of good quality are rejected.
 LEAST_QUALITY = 0.3
+#: Bytes that a passage must share with an earlier document to be cut, about 30 words; shorter phrases are common prose.
+LEAST_PASSAGE = 200
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier, fitted to the labels table, doesn't reject."""
     labels = spark.read.parquet(table_path(sf_dir, "labels")).select("doc_id", F.col("quality").alias("label"))
-    return add_quality(docs, labels).where(F.col("score") >= LEAST_QUALITY).select(*docs.columns)
+    return keep_where(docs, lambda texts: add_quality(texts, labels), F.col("score") >= LEAST_QUALITY)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,7 +35,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the passages that earlier ones have; ``n_chars`` counts what is left."""
-    return without_repeated_text(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    return without_repeated_text(docs, LEAST_PASSAGE).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -6,7 +6,8 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 #: Bytes of text that one numpy pass works on; longer texts form a slice of their own.
@@ -35,6 +36,18 @@ def add_columns(df: DataFrame, schema: str, make: Callable[[], Callable[[pa.Reco
     return df.mapInArrow(run, out)
 
 
+def keep_where(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], condition: Column) -> DataFrame:
+    """The rows of ``docs`` whose judgement meets ``condition``, with their own columns only.
+
+    ``judge`` adds columns to ``doc_id`` and ``text``.  All else travels in a struct,
+    so that no column of the caller is mistaken for one of these.
+    """
+    own = ("doc_id", "text")
+    packed = docs.select(*own, F.struct(*[c for c in docs.columns if c not in own], F.lit(0).alias("_")).alias("row"))
+    kept = judge(packed).where(condition)
+    return kept.select(*[F.col(c) if c in own else F.col("row").getField(c).alias(c) for c in docs.columns])
+
+
 def by_bytes(batch: pa.RecordBatch, name: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Slices of ``batch`` whose column ``name`` holds about ``limit`` bytes each."""
     if not batch.num_rows:

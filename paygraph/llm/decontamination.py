@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .arrow_text import add_columns, mixed, word_hashes
+from .arrow_text import add_columns, keep_where, mixed, word_hashes
 
 #: Words by which a piece is looked up at most; the edit distance covers the rest of a longer one.
 LONGEST_PIECE = 6
@@ -168,4 +168,4 @@ def _regions(words: np.ndarray, offsets: np.ndarray, text: np.ndarray, start: np
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, edits: float = 0.2) -> DataFrame:
     """The documents that hold no benchmark item, with all their columns."""
-    return find_leaks(docs, benchmark, edits).where(F.size("leaks") == 0).select(*docs.columns)
+    return keep_where(docs, lambda texts: find_leaks(texts, benchmark, edits), F.size("leaks") == 0)

@@ -16,7 +16,7 @@ their suffixes is that of the corpus, to the depth that matters.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +30,11 @@ from .arrow_text import SpanHasher, add_columns, by_bytes, flat_bytes, mixed
 LENGTH = 50
 ROLL = 20
 #: Phrase occurrences that a task gathers before it hands them on.
-FLUSH = 4_000_000
+FLUSH = 1_000_000
+#: Bytes of suffixes that are sorted at once.
+SORT_BYTES = 32_000_000
+# Room for positions in the texts of one pass, the same for all, so that equal strings are cut alike everywhere.
+_POSITIONS = np.uint64((1 << 31) - 1)
 
 
 def parse(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -45,13 +49,12 @@ def parse(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH) -> tuple[
     if strings < 1:
         return tuple(np.zeros(0, t) for t in (np.uint64, np.uint64, np.int64, np.int64))
     # The position takes the low bits, so a minimum tells where it stands; ties go to the first.
-    low = np.uint64((1 << len(data).bit_length()) - 1)
-    least, reach, want = (rolled & ~low) | np.arange(len(rolled), dtype=np.uint64), 1, length - ROLL + 1
+    least, reach, want = (rolled & ~_POSITIONS) | np.arange(len(rolled), dtype=np.uint64), 1, length - ROLL + 1
     while reach < want:
         step = min(reach, want - reach)
         least = np.minimum(least[:-step], least[step:])
         reach += step
-    trigger = (least & low).astype(np.int64)
+    trigger = (least & _POSITIONS).astype(np.int64)
     doc_end = np.repeat(offsets[1:], np.diff(offsets))[:strings]
     whole = np.arange(strings) + length <= doc_end
     change = np.ones(strings, bool)
@@ -198,12 +201,19 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         row = np.searchsorted(offsets, starts, side="right") - 1
         inside = starts + length <= offsets[row + 1]
         starts, row = starts[inside], row[inside]
-        suffixes = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(data, length)[starts]).view(f"S{length}").ravel()
-        order = np.argsort(suffixes, kind="stable")
-        ordered = suffixes[order]
-        group = np.cumsum(np.concatenate([[False], ordered[1:] != ordered[:-1]]))
-        first = np.minimum.reduceat(ids[row[order]], np.flatnonzero(np.diff(group, prepend=-1)))
-        copied = starts[order[ids[row[order]] > first[group]]]
+        # Equal strings have equal hashes, so each share of the hashes can be sorted by itself.
+        windows = np.lib.stride_tricks.sliding_window_view(data, length) if len(starts) else None
+        share = SpanHasher(data).all_of(length)[starts] % np.uint64(len(starts) * length // SORT_BYTES + 1)
+        copied = np.zeros(len(starts), bool)
+        for number in np.unique(share):
+            here = np.flatnonzero(share == number)
+            suffixes = np.ascontiguousarray(windows[starts[here]]).view(f"S{length}").ravel()
+            order = np.argsort(suffixes, kind="stable")
+            suffixes, here = suffixes[order], here[order]
+            group = np.cumsum(np.concatenate([[False], suffixes[1:] != suffixes[:-1]]))
+            first = np.minimum.reduceat(ids[row[here]], np.flatnonzero(np.diff(group, prepend=-1)))
+            copied[here] = ids[row[here]] > first[group]
+        copied = starts[copied]
         a, b = _runs(copied, copied + length, offsets)
         row = np.searchsorted(offsets, a, side="right") - 1
         base = table.column("start").to_numpy()[row] - offsets[row]
@@ -217,24 +227,21 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     return found.where("phrase IS NULL").select(*names[:4]).unionByName(compared)
 
 
-def cut_repeated(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """Add ``kept`` (the remaining bytes) and ``removed`` (the maximal runs cut out, as structs of start and end).
-
-    A byte goes if a string of ``length`` bytes around it also stands in a
-    document with a smaller ``doc_id``, as the texts were before any cut.
-    Matches never cross documents.  Null texts are empty.  Rows that share an id
-    are not earlier than each other, and rows without one neither lose nor
-    remove anything.
-    """
-    spans = repeated_spans(docs, length).groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("start", "end")).alias("_spans"))
-    spans = spans.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "_spans")
-    same = (F.col("doc_id") == F.col("_id")) & (F.xxhash64(F.coalesce("text", F.lit(""))) == F.col("_hash"))
+def _cut(docs: DataFrame, length: int, schema: str, result: Callable[[pa.Array, pa.Array], list]) -> DataFrame:
+    """Add the columns that ``result`` makes of each text's remaining bytes and of the runs cut out."""
+    spans = repeated_spans(docs, length).groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    # One struct carries what the join needs, under a name that no column of the caller has.
+    own = "_cut"
+    while own in (c.lower() for c in docs.columns):
+        own += "_"
+    spans = spans.select(F.struct("doc_id", "text_hash", "spans").alias(own))
+    same = (docs["doc_id"] == F.col(f"{own}.doc_id")) & (F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == F.col(f"{own}.text_hash"))
     run = pa.struct([("start", pa.int64()), ("end", pa.int64())])
 
     def make():
         def columns(batch: pa.RecordBatch) -> list:
             data, offsets = flat_bytes(batch.column(batch.schema.get_field_index("text")))
-            spans = batch.column(batch.schema.get_field_index("_spans"))
+            spans = batch.column(batch.schema.get_field_index(own))
             rows = np.repeat(np.arange(len(spans)), spans.value_lengths().fill_null(0).to_numpy())
             ends = [spans.flatten().field(i).to_numpy() + offsets[rows] for i in (0, 1)]
             a, b = _runs(*ends, offsets)
@@ -242,29 +249,34 @@ def cut_repeated(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             counts = np.bincount(row, minlength=len(spans))
             removed = pa.StructArray.from_arrays([pa.array(a - offsets[row]), pa.array(b - offsets[row])], fields=list(run))
             removed = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32()), removed)
-            stay = np.ones(len(data) + 1, np.int8)
             change = np.zeros(len(data) + 1, np.int8)
             change[a] += 1
             np.subtract.at(change, b, 1)
             stay = np.cumsum(change, dtype=np.int8)[:-1] == 0
             left = np.concatenate([[0], np.cumsum(stay)])[offsets]
             kept = pa.Array.from_buffers(pa.large_binary(), len(spans), [None, pa.py_buffer(left.astype(np.int64)), pa.py_buffer(data[stay])])
-            return [kept.cast(pa.binary()), removed]
+            return result(kept, removed)
 
         return columns
 
-    joined = docs.join(spans, same, "left").drop("_id", "_hash")
-    return add_columns(joined, "kept binary, removed array<struct<start:bigint,end:bigint>>", make).drop("_spans")
+    joined = docs.join(spans, same, "left").withColumn(own, F.col(f"{own}.spans"))
+    return add_columns(joined, schema, make).drop(own)
 
 
-def without_repeated_text(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """All documents with their repeated bytes cut from ``text``; characters that a cut leaves incomplete go too."""
+def cut_repeated(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+    """Add ``kept`` (the remaining bytes) and ``removed`` (the maximal runs cut out, as structs of start and end).
 
-    def make():
-        def columns(batch: pa.RecordBatch) -> list:
-            kept = batch.column(batch.schema.get_field_index("kept")).to_pylist()
-            return [pa.array([k.decode(errors="ignore") for k in kept], pa.string())]
+    A byte goes if a string of ``length`` bytes around it also stands in a
+    document with a smaller ``doc_id``, as the texts were before any cut.
+    Matches never cross documents.  Null texts are empty.  Rows that share an id
+    are not earlier than each other, and rows without one neither lose nor
+    remove anything.  Columns named like the new ones are replaced.
+    """
+    schema = "kept binary, removed array<struct<start:bigint,end:bigint>>"
+    return _cut(docs, length, schema, lambda kept, removed: [kept.cast(pa.binary()), removed])
 
-        return columns
 
-    return add_columns(cut_repeated(docs, length), "text string", make).select(*docs.columns)
+def without_repeated_text(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+    """All documents with their repeated bytes cut from ``text``; characters that a cut leaves incomplete go too."""
+    decoded = lambda kept, _: [pa.array([k.decode(errors="ignore") for k in kept.to_pylist()], pa.string())]
+    return _cut(docs, length, "text string", decoded).select(*docs.columns)
