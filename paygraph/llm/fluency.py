@@ -12,6 +12,9 @@ gathered in one place:
    buckets, with the documents that hold them.  A bucket's sorted pairs and their
    counts are its part of the model; it sends each document's sum back.
 
+What a document says itself doesn't count as usual: its own pairs are taken off
+before it is scored, or words that nobody else has would look certain.
+
 Documents are rejected if their perplexity lies far outside of what is usual for
 their language: above for gibberish, below for endless repetition.
 """
@@ -41,7 +44,7 @@ LEAST_WORDS = 50
 MOST_REPEATED = 0.5
 #: How many times the distance between the quartiles a document may lie below and above them, and the least such distance.
 #: Copies of a text make it look easy without making it bad, so only very low values count.
-REACH_BELOW, REACH_ABOVE = 8.0, 1.5
+REACH_BELOW, REACH_ABOVE = 5.0, 1.5
 LEAST_DISTANCE = 0.5
 
 _PAIR_BITS = 2 * CLASS_BITS
@@ -298,7 +301,6 @@ def perplexities(docs: DataFrame) -> DataFrame:
         F.coalesce("text", F.lit("")).alias("text"), F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), F.col("lang").cast("string")
     )
     model, often, often_counts = fit(texts, buckets)
-    often_logs = model.logarithms(often, often_counts)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []
@@ -340,7 +342,11 @@ def perplexities(docs: DataFrame) -> DataFrame:
                 n = np.bincount(row, minlength=part.num_rows)
                 at = np.minimum(np.searchsorted(often, pairs), max(len(often) - 1, 0))
                 known = often[at] == pairs if len(often) else np.zeros(len(pairs), bool)
-                sums = np.bincount(row[known], often_logs[at[known]], part.num_rows)
+                # Each frequent pair of a text once, with how often the text has it.
+                own, times = np.unique(row[known] * len(often) + at[known], return_counts=True)
+                own_row, own_at = np.divmod(own, max(len(often), 1))
+                logs = times * model.logarithms(often[own_at], often_counts[own_at] - times)
+                sums = np.bincount(own_row, logs, part.num_rows)
                 columns = [*part.columns[1:], *map(pa.array, words.statistics()), pa.array(n), pa.array(sums.astype(float))]
                 held.append((pa.StructArray.from_arrays(columns, names=_DOC), pairs[~known], row[~known]))
                 if sum(len(h[1]) for h in held) > CHUNK:
@@ -358,12 +364,16 @@ def perplexities(docs: DataFrame) -> DataFrame:
             pairs = [np.cumsum(s, dtype=np.uint64) for s in unpacked("pairs", n)]
             counts = [c.astype(np.int64) for c in unpacked("counts", n)]
             distinct, totals = _distinct(np.concatenate(pairs), np.concatenate(counts))
-            logs = model.logarithms(distinct, totals)
             found_rows, found_sums = [], []
             for p, c, r in zip(pairs, counts, unpacked("rows", places)):
-                doc, which = np.unique(r, return_inverse=True)
+                # Places are sorted by pair, then document; a run of equal ones is how often a document has a pair.
+                pair = np.repeat(np.searchsorted(distinct, p), c)
+                first = np.flatnonzero(np.append(True, (pair[1:] != pair[:-1]) | (r[1:] != r[:-1]))[: len(r)])
+                times, pair = np.diff(np.append(first, len(r))), pair[first]
+                logs = times * model.logarithms(distinct[pair], totals[pair] - times)
+                doc, which = np.unique(r[first], return_inverse=True)
                 found_rows.append(doc.astype(np.uint32).tobytes())
-                found_sums.append(np.bincount(which, np.repeat(logs[np.searchsorted(distinct, p)], c), len(doc)).astype(np.float32).tobytes())
+                found_sums.append(np.bincount(which, logs, len(doc)).astype(np.float32).tobytes())
             yield pa.RecordBatch.from_arrays(
                 [part.column("chunk").chunk(0), pa.array(found_rows, pa.binary()), pa.array(found_sums, pa.binary()), part.column("docs").chunk(0)], names=names
             )

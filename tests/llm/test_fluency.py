@@ -23,7 +23,10 @@ def plain_statistics(text):
 
 
 def plain_logarithms(texts):
-    """Mean negative logarithm of each text's word pairs under a Kneser-Ney model of all texts, kept in dictionaries."""
+    """Mean negative logarithm of each text's word pairs under a Kneser-Ney model of all texts, kept in dictionaries.
+
+    A text's own pairs are taken off before it is scored.
+    """
     texts = [WORD.findall(t or "") for t in texts]
     pairs = Counter(p for t in texts for p in zip(t, t[1:]))
     begun, ended, kinds = Counter(), Counter(b for _, b in pairs), Counter()
@@ -34,12 +37,14 @@ def plain_logarithms(texts):
     of_pairs, of_ends = cuts(pairs), cuts(ended)
     spare = sum(of_ends[min(n, 3)] for n in ended.values()) / 2**fluency.CLASS_BITS
 
-    def logarithm(a, b):
+    def logarithm(a, b, own):
         single = (ended[b] - of_ends[min(ended[b], 3)] + spare) / len(pairs)
         left = sum(of_pairs[k] * kinds[a, k] for k in (1, 2, 3)) / begun[a]
-        return math.log((pairs[a, b] - of_pairs[min(pairs[a, b], 3)]) / begun[a] + left * single)
+        others = pairs[a, b] - own
+        return math.log((others - of_pairs[min(others, 3)]) / begun[a] + left * single)
 
-    return [-sum(logarithm(*p) for p in zip(t, t[1:])) / (len(t) - 1) if len(t) > 1 else None for t in texts]
+    own = [Counter(zip(t, t[1:])) for t in texts]
+    return [-sum(n * logarithm(*p, n) for p, n in o.items()) / (len(t) - 1) if len(t) > 1 else None for t, o in zip(texts, own)]
 
 
 @pytest.fixture
