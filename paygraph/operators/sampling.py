@@ -6,7 +6,7 @@ closes.  Under any strict order of edges exactly one of a triangle's three
 wedges is closed later, so 3 x closed / sampled estimates 3 x triangles /
 wedges.
 
-Sampling is bottom-k by a seeded 64-bit hash of the row key, which gives a
+Edges are sampled bottom-k by a seeded 64-bit hash of the row key, which gives a
 uniform sample without replacement that is reproducible for a seed and that
 merges exactly (the bottom k of a union is the bottom k of the parts' bottom
 k).  To avoid sorting a whole category in one task, a histogram of the hash's
@@ -60,13 +60,71 @@ def sample_edges(graph: DataFrame, k: int = DEFAULT_K_EDGES, seed: int = DEFAULT
     return bottom_k(hashed, "category", "_h", k, ["u", "v"]).select("category", "u", "v", "seq")
 
 
-def sample_wedges(
-    edge_sample: DataFrame, k: int = DEFAULT_K_WEDGES, seed: int = DEFAULT_SEED, **skew_opts
-) -> DataFrame:
-    """min(k, w) of the wedges formed among sampled edges, per category."""
-    candidates = g.wedges(edge_sample, **skew_opts)
-    hashed = staged(candidates.withColumn("_h", seeded_hash(seed, ["category", "a", "centre", "b"])), "wedge_candidates")
-    return bottom_k(hashed, "category", "_h", k, ["a", "centre", "b"]).select("category", "a", "centre", "b", "seq")
+def draw_numbers(totals: DataFrame, k: int, seed: int) -> DataFrame:
+    """min(k, total) distinct whole numbers below ``total`` per category, uniformly: (category, number).
+
+    Few numbers are all listed and shuffled.  From many, the first k different ones
+    of 2k draws are taken; so many draws nearly always hold k different ones.
+    """
+    i = F.col("i")
+    tries = totals.where("total > 0").select("category", "total", F.explode(F.sequence(F.lit(0), F.least(F.col("total"), F.lit(2 * k)) - 1)).alias("i"))
+    drawn = F.xxhash64(F.lit(seed), "category", i)
+    few = F.col("total") <= 2 * k
+    tries = tries.select("category", F.when(few, i).otherwise(F.pmod(drawn, "total")).alias("number"), F.when(few, drawn).otherwise(i).alias("turn"))
+    first = tries.groupBy("category", "number").agg(F.min("turn").alias("turn"))
+    order = Window.partitionBy("category").orderBy("turn", "number")
+    return first.withColumn("place", F.row_number().over(order)).where(F.col("place") <= k).select("category", "number")
+
+
+def ranked_ends(edges: DataFrame) -> DataFrame:
+    """Both ends of each edge with their places among the node's neighbours: old edges first, then in order of id.
+
+    ``edges`` has (category, u, v, seq, is_new).  A node's wedges are the pairs of
+    places i < j, numbered j(j-1)/2 + i, so those with a new edge come last.
+    """
+    adj = edges.select("category", "seq", "is_new", F.inline(F.array(
+        F.struct(F.col("u").alias("node"), F.col("v").alias("nbr")), F.struct(F.col("v").alias("node"), F.col("u").alias("nbr"))
+    )))
+    return adj.withColumn("place", F.row_number().over(Window.partitionBy("category", "node").orderBy("is_new", "nbr")).cast("bigint") - 1)
+
+
+def wedge_ranges(ends: DataFrame) -> DataFrame:
+    """Per node with new wedges where their numbers begin in the category (``start``), how many there are, and how many old ones."""
+    sizes = ends.groupBy("category", "node").agg(F.count(F.lit(1)).alias("all"), F.count_if(~F.col("is_new")).alias("old"))
+    pairs = lambda c: F.expr(f"`{c}` * (`{c}` - 1) div 2")
+    counted = sizes.select("category", "node", pairs("old").alias("old_wedges"), (pairs("all") - pairs("old")).alias("new_wedges"))
+    before = Window.partitionBy("category").orderBy("node").rowsBetween(Window.unboundedPreceding, -1)
+    return counted.withColumn("start", F.coalesce(F.sum("new_wedges").over(before), F.lit(0)))
+
+
+def numbered_wedges(numbers: DataFrame, ranges: DataFrame, ends: DataFrame) -> DataFrame:
+    """The new wedges that carry ``numbers``: (category, a, centre, b, seq), a < b, seq the larger of both edges'."""
+    starts = ranges.where("new_wedges > 0").select("category", F.col("start").alias("number"), F.struct("node", "start", "old_wedges").alias("at"))
+    asked = numbers.select("category", "number", F.lit(None).cast(starts.schema["at"].dataType).alias("at"), F.lit(1).alias("asks"))
+    # In order of number, each asked number belongs to the last node that began before it.
+    upto = Window.partitionBy("category").orderBy("number", "asks").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = starts.withColumn("asks", F.lit(0)).unionByName(asked).withColumn("at", F.last("at", ignorenulls=True).over(upto)).where("asks = 1")
+    local = placed.select("category", F.col("at.node").alias("node"), (F.col("number") - F.col("at.start") + F.col("at.old_wedges")).alias("n"))
+    # The place j of the later neighbour is the largest with j(j-1)/2 <= n; the square root may be off by one.
+    local = local.withColumn("j", F.floor((1 + F.sqrt(1 + 8 * F.col("n").cast("double"))) / 2))
+    local = local.withColumn("j", F.expr("CASE WHEN j * (j - 1) div 2 > n THEN j - 1 WHEN j * (j + 1) div 2 <= n THEN j + 1 ELSE j END"))
+    local = local.withColumn("i", F.expr("n - j * (j - 1) div 2"))
+    end = lambda place, name: ends.select("category", "node", F.col("place").alias(place), F.col("nbr").alias(name), F.col("seq").alias(f"{name}_seq"))
+    pairs = local.join(end("i", "x"), ["category", "node", "i"]).join(end("j", "y"), ["category", "node", "j"])
+    return pairs.select("category", F.least("x", "y").alias("a"), F.col("node").alias("centre"), F.greatest("x", "y").alias("b"), F.greatest("x_seq", "y_seq").alias("seq"))
+
+
+def sample_wedges(edge_sample: DataFrame, k: int = DEFAULT_K_WEDGES, seed: int = DEFAULT_SEED) -> DataFrame:
+    """min(k, w) of the wedges formed among sampled edges, per category, uniformly without replacement.
+
+    Wedges are numbered through the degrees of their centres, never listed: distinct
+    numbers are drawn and only these become wedges.  Work grows with the two samples,
+    however many wedges a hub forms.
+    """
+    ends = staged(ranked_ends(edge_sample.withColumn("is_new", F.lit(True))), "edge_ends")
+    ranges = staged(wedge_ranges(ends), "wedge_ranges")
+    totals = ranges.groupBy("category").agg(F.sum("new_wedges").alias("total"))
+    return numbered_wedges(draw_numbers(totals, k, seed), ranges, ends)
 
 
 def closed_later_counts(wedge_sample: DataFrame, graph: DataFrame) -> DataFrame:
@@ -93,11 +151,10 @@ def approx_transitivity(
     k_edges: int = DEFAULT_K_EDGES,
     k_wedges: int = DEFAULT_K_WEDGES,
     seed: int = DEFAULT_SEED,
-    **skew_opts,
 ) -> DataFrame:
     """(category, sampled, closed, estimate) for every category with edges."""
     cats = graph.select("category").distinct()
-    ws = staged(sample_wedges(sample_edges(graph, k_edges, seed), k_wedges, seed, **skew_opts), "wedge_sample")
+    ws = staged(sample_wedges(sample_edges(graph, k_edges, seed), k_wedges, seed), "wedge_sample")
     counts = closed_later_counts(ws, graph)
     out = cats.join(counts, "category", "left").select(
         "category",

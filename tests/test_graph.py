@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+from collections import Counter
 
 import pytest
 from payment_rows import edges_df
@@ -106,3 +107,25 @@ def test_hot_groups_are_few_and_split_by_pairs(spark):
     salts = {r.grp: r._salts for r in skew.hot_groups(df, ["grp"]).collect()}
     assert salts[99] > 100
     assert skew.pairs_within(df, ["grp"], "item", ["item"], ["item"]).count() == 50 * 435 + 179700
+
+
+def test_wedge_draws_are_uniform_over_the_full_list(spark):
+    # A hub and some triangles; 30 draws of 25 wedges each should reach all wedges about equally often.
+    pairs = [(0, i) for i in range(1, 12)] + [(i, i + 1) for i in range(1, 11)]
+    graph = g.simple_graph(edges_df(spark, pairs))
+    everything = {tuple(r) for r in g.wedges(graph).collect()}
+    drawn = Counter()
+    for seed in range(30):
+        sample = [tuple(r) for r in sp.sample_wedges(graph, k=25, seed=seed).collect()]
+        assert len(sample) == len(set(sample)) == 25 and set(sample) <= everything
+        drawn.update(sample)
+    mean = 30 * 25 / len(everything)
+    # The sum of squared deviations over the mean stays near the number of wedges.
+    assert sum((drawn[w] - mean) ** 2 for w in everything) / mean < 1.5 * len(everything)
+    assert {tuple(r) for r in sp.sample_wedges(graph, k=1000).collect()} == everything
+
+
+def test_a_hub_costs_no_more_than_the_sample(spark):
+    star = spark.range(1, 30_001).selectExpr("'food' AS category", "0L AS u", "id AS v", "id AS seq")
+    sample = sp.sample_wedges(star, k=500)
+    assert sample.where("centre = 0 AND a < b AND seq = b").distinct().count() == 500
