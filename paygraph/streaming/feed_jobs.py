@@ -25,14 +25,13 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field, replace
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
 
 from .. import UNCATEGORIZED
-from ..operators import graph as g
 from ..operators import labels as lb
 from ..operators import metrics as mt
 from ..operators import payments as pm
@@ -165,15 +164,28 @@ def category_count_job(feed: DataFrame, rules: lb.LabelRules, run: StreamRun) ->
     return _start(counts, run, _snapshot_handler(run, "counts", metric), "complete")
 
 
+def _newest_message(key: tuple, messages: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Keep a username's latest message; return it if the batch has changed its name or text."""
+    before = tuple(state.get) if state.exists else (None, None, None)
+    # Of each part only the last message can be the latest.
+    last = (part.iloc[part["feed_offset"].argmax()] for part in messages)
+    after = max(((int(m.feed_offset), m["name"], m.message) for m in last), key=lambda m: m[0])
+    if not state.exists or after[0] > before[0]:
+        state.update(after)
+        if not state.exists or before[0] is None or after[1:] != before[1:]:
+            yield pd.DataFrame({"username": [key[0]], "name": [after[1]], "message": [after[2]], "latest_offset": [after[0]]}).astype(object)
+
+
 def latest_message_job(feed: DataFrame, run: StreamRun) -> StreamingQuery:
-    """Latest (name, message) per payer username; each batch logs only changed usernames."""
+    """Latest (name, message) per payer username; each batch logs only the usernames for which one of them changed.
+
+    Older messages that arrive late, and later ones that say the same, log nothing.
+    """
     senders = pm.sender_messages(feed.select("feed_offset", "value"), keep=("feed_offset",))
-    rows = senders.where(F.col("username").isNotNull())
-    latest = rows.groupBy("username").agg(
-        F.max_by(F.struct("name", "message"), F.col("feed_offset")).alias("_l"),
-        F.max("feed_offset").alias("latest_offset"),
+    changed = senders.where(F.col("username").isNotNull()).groupBy("username").applyInPandasWithState(
+        _newest_message, "username string, name string, message string, latest_offset bigint",
+        "latest_offset bigint, name string, message string", "update", GroupStateTimeout.NoTimeout,
     )
-    changed = latest.select("username", "_l.name", "_l.message", "latest_offset")
     return _start(changed, run, _snapshot_handler(run, "changes"), "update")
 
 
@@ -252,42 +264,19 @@ def read_edges(spark, run: StreamRun) -> DataFrame:
     return logs[0].unionByName(logs[1]).groupBy("category", "u", "v").agg(F.min("first_offset").alias("first_offset"))
 
 
-SAMPLE_SCHEMA = StructType(
-    [
-        StructField("category", StringType(), True),
-        StructField("u", LongType(), True),
-        StructField("v", LongType(), True),
-        StructField("seq", LongType(), True),
-    ]
+#: When an edge arrived: its batch, then its offset.
+ARRIVAL = StructType().add("batch_id", LongType()).add("first_offset", LongType())
+SAMPLE_SCHEMA = StructType().add("category", StringType()).add("u", LongType()).add("v", LongType()).add("seq", ARRIVAL)
+WEDGE_SCHEMA = (
+    StructType().add("category", StringType()).add("a", LongType()).add("centre", LongType()).add("b", LongType())
+    .add("seq", ARRIVAL).add("closed_later", BooleanType())
 )
-
-RESULT_SCHEMA = StructType(
-    [
-        StructField("category", StringType(), True),
-        StructField("edges", LongType(), True),
-        StructField("sampled", LongType(), True),
-        StructField("closed", LongType(), True),
-        StructField("estimate", DoubleType(), True),
-    ]
-)
-
-
-CANDIDATE_SCHEMA = StructType(
-    [
-        StructField("category", StringType(), True),
-        StructField("a", LongType(), True),
-        StructField("centre", LongType(), True),
-        StructField("b", LongType(), True),
-        StructField("seq", LongType(), True),
-        StructField("closed_later", BooleanType(), True),
-    ]
+RESULT_SCHEMA = (
+    StructType().add("category", StringType()).add("edges", LongType()).add("sampled", LongType())
+    .add("closed", LongType()).add("estimate", DoubleType())
 )
 
 
-#: Room for the offsets of one batch in the order of edges.
-_OFFSETS_PER_BATCH = 1 << 40
-
-
 def transitivity_job(
     feed: DataFrame,
     rules: lb.LabelRules,
@@ -296,87 +285,87 @@ def transitivity_job(
     k_wedges: int = sp.DEFAULT_K_WEDGES,
     seed: int = sp.DEFAULT_SEED,
 ) -> StreamingQuery:
-    """Keep each category's distinct edge count and transitivity estimate current.
-
-    Per batch with new loop-free edges:
-
-    * the edge sample (bottom-k by a seeded hash, which merges exactly)
-      becomes the bottom-k of the previous sample and the new edges;
-    * the candidate wedges are the wedges among the sample, each with a
-      ``closed_later`` flag.  A candidate kept from the previous batch keeps
-      its flag; a new candidate contains an edge of this batch (an edge that
-      leaves a bottom-k sample never returns).  Either way only this batch's
-      new edges can newly close it, so flags are updated from the batch
-      alone and no batch reads the history of edges;
-    * the wedge sample is the bottom-k of the candidates, and the estimate is
-      3 x closed / sampled.
-
-    Work per batch depends on the sample sizes and the batch, not on the edges
-    seen so far.  With batches arriving in offset order the result equals the
-    batch estimator over the same edges and seed; in any order, samples that
-    hold everything give the exact transitivity.  Batches without a new
-    edge are skipped.
-    """
+    """Keep each category's distinct edge count and transitivity estimate current; see ``update_estimate``."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        fresh = _log_new_edges(batch, run, batch_id)
-        # Edges are ordered by batch, then by offset: of a triangle's wedges exactly one is closed later, even if
-        # the feed delivers old offsets last.
-        arrival = F.lit(batch_id * _OFFSETS_PER_BATCH) + F.pmod("first_offset", F.lit(_OFFSETS_PER_BATCH))
-        new_lf = fresh.where(F.col("u") != F.col("v")).select("category", "u", "v", arrival.alias("seq"))
-        added = new_lf.groupBy("category").agg(F.count(F.lit(1)).alias("_added")).collect()
-        if not added:
-            return
-        prev_sample = _latest_below(spark, run.path("edge_sample"), SAMPLE_SCHEMA, batch_id)
-        sample = _write_version(sp.sample_edges(prev_sample.unionByName(new_lf), k_edges, seed),
-                                run.path("edge_sample"), batch_id, SAMPLE_SCHEMA)
-
-        prev_cands = _latest_below(spark, run.path("candidates"), CANDIDATE_SCHEMA, batch_id)
-        closing = new_lf.select(
-            "category", F.col("u").alias("a"), F.col("v").alias("b"), F.col("seq").alias("_closing_seq")
-        )
-        cands = g.wedges(sample).join(
-            prev_cands.select("category", "a", "centre", "b", F.col("closed_later").alias("_was")),
-            ["category", "a", "centre", "b"],
-            "left",
-        )
-        closed_now = cands.join(closing, ["category", "a", "b"], "left").groupBy(
-            "category", "a", "centre", "b", "seq", "_was"
-        ).agg(F.max(F.coalesce(F.col("_closing_seq") > F.col("seq"), F.lit(False))).alias("_now"))
-        flagged = closed_now.select(
-            "category", "a", "centre", "b", "seq",
-            (F.coalesce("_was", F.lit(False)) | F.col("_now")).alias("closed_later"),
-        )
-        cands = _write_version(flagged, run.path("candidates"), batch_id, CANDIDATE_SCHEMA)
+        update_estimate(_log_new_edges(batch, run, batch_id), run, batch_id, k_edges, k_wedges, seed)
 
-        hashed = cands.withColumn("_h", sp.seeded_hash(seed, ["category", "a", "centre", "b"]))
-        wedge_sample = sp.bottom_k(hashed, "category", "_h", k_wedges, ["a", "centre", "b"])
-        counts = wedge_sample.groupBy("category").agg(
-            F.count(F.lit(1)).alias("sampled"), F.count_if("closed_later").alias("closed")
-        )
+    return _start(changed_edges(feed_labelled_pairs(feed, rules)), run, handle, "update")
 
-        prev = _latest_below(spark, run.path("results"), RESULT_SCHEMA, batch_id).select(
-            "category", F.col("edges").alias("_prev")
-        )
-        added_df = spark.createDataFrame([(r.category, r._added) for r in added], "category string, _added bigint")
-        edges = prev.join(added_df, "category", "full_outer").select(
-            "category", (F.coalesce("_prev", F.lit(0)) + F.coalesce("_added", F.lit(0))).alias("edges")
-        )
-        result = edges.join(counts, "category", "left").select(
-            "category",
-            F.col("edges").cast("bigint").alias("edges"),
-            F.coalesce("sampled", F.lit(0)).cast("bigint").alias("sampled"),
-            F.coalesce("closed", F.lit(0)).cast("bigint").alias("closed"),
-        )
-        result = result.withColumn("estimate", sp.estimate(F.col("closed"), F.col("sampled")))
-        written = _write_version(result, run.path("results"), batch_id, RESULT_SCHEMA)
-        rows = mt.metric_rows(written, "num_edges", "edges", batch_id).unionByName(
-            mt.metric_rows(written, "transitivity", "estimate", batch_id)
+
+def update_estimate(new: DataFrame, run: StreamRun, batch_id: int, k_edges: int, k_wedges: int, seed: int) -> None:
+    """Bring the samples and the estimate up to date with a batch's ``new`` edges (``EDGE_LOG_SCHEMA``).
+
+    * The edge sample is the bottom-k of the previous one and the new edges, by a seeded hash.
+    * The wedge sample covers the wedges among these edges.  Distinct numbers are
+      drawn below their count.  Those of wedges with a new edge become such wedges;
+      for the others, as many are kept of the previous sample.
+    * A kept wedge keeps its ``closed_later`` flag, and only this batch's edges can
+      newly close a wedge, so no batch reads the history of edges.
+
+    Edges are ordered by batch, then by offset: exactly one of a triangle's wedges is
+    closed later, in whatever order the feed delivers.  A batch writes the two samples
+    and the results, whatever the number of wedges.  Samples that hold everything give the
+    exact transitivity.  Batches without a new edge between two users change nothing.
+    """
+    spark = new.sparkSession
+    arrival = F.struct(F.lit(batch_id).cast("bigint").alias("batch_id"), "first_offset").cast(ARRIVAL)
+    new = new.where("u != v").select("category", "u", "v", arrival.alias("seq"))
+    added = new.groupBy("category").agg(F.count(F.lit(1)).alias("_added")).collect()
+    if not added:
+        return
+    earlier = _latest_below(spark, run.path("edge_sample"), SAMPLE_SCHEMA, batch_id)
+    sample = _write_version(sp.sample_edges(earlier.unionByName(new), k_edges, seed), run.path("edge_sample"), batch_id, SAMPLE_SCHEMA)
+
+    # No more rows than twice the edge sample, which several steps read.
+    ends = sp.ranked_ends(sample.withColumn("is_new", F.col("seq.batch_id") == batch_id)).persist()
+    try:
+        ranges = sp.wedge_ranges(ends)
+        totals = ranges.groupBy("category").agg(F.sum("old_wedges").alias("old"), F.sum(F.expr("old_wedges + new_wedges")).alias("total"))
+        turn = seed * 1_000_003 + batch_id
+        drawn = sp.draw_numbers(totals, k_wedges, turn).join(F.broadcast(totals), "category")  # one row per category
+        kept = _surviving_wedges(_latest_below(spark, run.path("wedge_sample"), WEDGE_SCHEMA, batch_id), sample)
+        order = Window.partitionBy("category").orderBy(sp.seeded_hash(turn, ["a", "centre", "b"]), "a", "centre", "b")
+        kept = kept.withColumn("place", F.row_number().over(order))
+        # If more wedges have left with their edges than chance would have it, new ones stay back in proportion.
+        wanted = drawn.groupBy("category").agg(F.count_if(F.col("number") < F.col("old")).alias("n_old"))
+        share = wanted.join(kept.groupBy("category").agg(F.count(F.lit(1)).alias("held")), "category", "left").select(
+            "category", "n_old", F.when(F.col("n_old") > 0, F.least(F.lit(1.0), F.coalesce("held", F.lit(0)) / F.col("n_old"))).otherwise(1.0).alias("share")
         )
-        stores.upsert_metric_rows(spark, rows, run.path("metrics"), batch_id)
+        kept = kept.join(F.broadcast(share), "category").where("place <= n_old").select(*WEDGE_SCHEMA.fieldNames())
+        by_chance = F.pmod(sp.seeded_hash(turn + 1, ["number"]), F.lit(1 << 30)) < F.col("share") * (1 << 30)
+        numbers = drawn.where("number >= old").join(F.broadcast(share), "category").where(by_chance)
+        fresh = sp.numbered_wedges(numbers.select("category", (F.col("number") - F.col("old")).alias("number")), ranges, ends)
+        wedges = kept.unionByName(fresh.withColumn("closed_later", F.lit(False)))
+        closing = new.select("category", F.col("u").alias("a"), F.col("v").alias("b"), F.col("seq").alias("closed_at"))
+        now = F.col("closed_later") | F.coalesce(F.col("closed_at") > F.col("seq"), F.lit(False))
+        wedges = wedges.join(closing, ["category", "a", "b"], "left").withColumn("closed_later", now)
+        wedges = _write_version(wedges, run.path("wedge_sample"), batch_id, WEDGE_SCHEMA)
+    finally:
+        ends.unpersist()
 
-    return _start(changed_edges(feed_labelled_pairs(feed, rules)), run, handle, "update")
+    counts = wedges.groupBy("category").agg(F.count(F.lit(1)).alias("sampled"), F.count_if("closed_later").alias("closed"))
+    before = _latest_below(spark, run.path("results"), RESULT_SCHEMA, batch_id).select("category", F.col("edges").alias("_before"))
+    added_df = spark.createDataFrame([(r.category, r._added) for r in added], "category string, _added bigint")
+    edges = before.join(added_df, "category", "full_outer").select(
+        "category", (F.coalesce("_before", F.lit(0)) + F.coalesce("_added", F.lit(0))).alias("edges")
+    )
+    result = edges.join(counts, "category", "left").select(
+        "category", "edges", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("sampled", "closed")]
+    )
+    result = result.withColumn("estimate", sp.estimate(F.col("closed"), F.col("sampled")))
+    written = _write_version(result, run.path("results"), batch_id, RESULT_SCHEMA)
+    rows = mt.metric_rows(written, "num_edges", "edges", batch_id).unionByName(mt.metric_rows(written, "transitivity", "estimate", batch_id))
+    stores.upsert_metric_rows(spark, rows, run.path("metrics"), batch_id)
+
+
+def _surviving_wedges(wedges: DataFrame, edges: DataFrame) -> DataFrame:
+    """The wedges whose two edges are still among ``edges``."""
+    for end in ("a", "b"):
+        held = edges.select("category", F.col("u").alias("_u"), F.col("v").alias("_v"))
+        pair = wedges.withColumn("_u", F.least(end, "centre")).withColumn("_v", F.greatest(end, "centre"))
+        wedges = pair.join(held, ["category", "_u", "_v"], "left_semi").drop("_u", "_v")
+    return wedges
 
 
 def _write_version(df: DataFrame, path: str, version: int, schema) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import random
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -18,7 +19,6 @@ from paygraph.operators import labels as lb
 from paygraph.operators import metrics as mt
 from paygraph.operators import payments as pm
 from paygraph.operators import profiles as pf
-from paygraph.operators import sampling as sp
 from paygraph.operators import words as wd
 from paygraph.plans import stream_queries as sq
 from paygraph.sources import stores
@@ -217,24 +217,58 @@ def test_edges_and_estimate_do_not_depend_on_arrival_order(spark, sf_small, feed
     assert got == pytest.approx(exact)
 
 
-@pytest.mark.parametrize("k_edges,k_wedges", [(25, 30), (5, 4)])
-def test_transitivity_stream_equals_batch_estimator(spark, sf_small, feed_files, rules, tmp_path, k_edges, k_wedges):
+def test_estimate_over_many_batches_is_right_on_average(spark, tmp_path):
+    # Made-up graphs, the same edges in 150 categories: each category is one trial of the random samples.
+    rnd = random.Random(8)
+    pairs = sorted({tuple(sorted(rnd.sample(range(14), 2))) for _ in range(70)} | {(0, i) for i in range(1, 30)})
+    rnd.shuffle(pairs)
+    rows = [(f"t{t:03d}", u, v, 1000 - i) for t in range(150) for i, (u, v) in enumerate(pairs)]
+    edges = spark.createDataFrame(rows, fj.EDGE_LOG_SCHEMA)
+    exact = g.exact_transitivity(edges.where("category = 't000'").withColumnRenamed("first_offset", "seq")).first()
+    for k_edges, k_wedges in ((60, 40), (1000, 100_000)):
+        r = run(spark, tmp_path, f"trials{k_edges}")
+        # Far along in the life of a stream, with a replayed batch and one without edges between two users.
+        for i, batch_id in enumerate([1 << 23, (1 << 23) + 1, (1 << 23) + 1, 1 << 41]):
+            part = [0, 1, 1, 2][i]
+            batch = edges.where(F.col("first_offset") % 3 == part)
+            fj.update_estimate(batch, r, batch_id, k_edges, k_wedges, seed=3)
+            assert spark.read.parquet(r.path("wedge_sample") + f"/version={batch_id:08d}").groupBy("category").count().where(f"count > {k_wedges}").isEmpty()
+        fj.update_estimate(edges.where("false"), r, (1 << 41) + 1, k_edges, k_wedges, seed=3)
+        got = fj.latest_version(spark, r.path("results"), fj.RESULT_SCHEMA).collect()
+        assert {x.edges for x in got} == {len(pairs)} and len(got) == 150
+        estimates = [x.estimate for x in got]
+        if k_edges == 1000:
+            assert estimates == pytest.approx([exact.transitivity] * 150)
+            assert {x.sampled for x in got} == {exact.wedges}
+        else:
+            assert sum(x.sampled for x in got) > 0.9 * 40 * 150
+            assert sum(estimates) / 150 == pytest.approx(exact.transitivity, abs=0.05)
+
+
+def test_estimate_stream_writes_its_metrics(spark, sf_small, feed_files, rules, tmp_path):
     r = run(spark, tmp_path, "tr")
-    sq.run_to_end(fj.transitivity_job(stream(spark, feed_files / "all"), rules, r, k_edges, k_wedges, seed=11))
+    sq.run_to_end(fj.transitivity_job(stream(spark, feed_files / "all"), rules, r, 25, 30, seed=11))
     got = {x.category: x for x in fj.latest_version(spark, r.path("results"), fj.RESULT_SCHEMA).collect()}
-
-    feed = read_table(spark, sf_small, "payment_feed")
-    firsts = fj.feed_labelled_pairs(feed, rules).groupBy("category", "u", "v").agg(F.min("seq").alias("seq"))
-    expected = sp.approx_transitivity(firsts, k_edges, k_wedges, seed=11).collect()
-    edges = {x.category: x.edges for x in g.exact_transitivity(firsts).collect()}
-    assert {x.category for x in expected} == set(got)
-    for x in expected:
-        assert got[x.category].edges == edges[x.category]
-        assert (got[x.category].sampled, got[x.category].closed) == (x.sampled, x.closed)
+    exact = {x.category: x for x in g.exact_transitivity(first_edges(spark, sf_small, rules)).collect()}
+    assert {c: x.edges for c, x in got.items()} == {c: x.edges for c, x in exact.items()}
+    assert all(0 < x.sampled <= 30 for x in got.values())
     metrics = stores.read_latest(spark, r.path("metrics"), stores.METRIC_SCHEMA)
     assert {m.metric for m in metrics.collect()} == {"num_edges", "transitivity"}
 
 
+def test_only_changed_usernames_are_logged(spark, tmp_path):
+    # Messages made up for this test: an older one comes late, and one is delivered again.
+    message = lambda name, text: json.dumps({"actor": {"name": name, "username": name}, "message": text})
+    feed, r = tmp_path / "feed", run(spark, tmp_path, "changed")
+    for rows in ([(5, "a", "new"), (6, "b", "x")], [(3, "a", "old")], [(7, "a", "new"), (8, "c", None)], [(9, "b", "y"), (10, "b", "z")]):
+        part = spark.createDataFrame([(i, 0, None, message(name, text)) for i, name, text in rows], schemas.FEED)
+        part.coalesce(1).write.mode("append").parquet(str(feed))
+    sq.run_to_end(fj.latest_message_job(stream(spark, feed), r))
+    log = stores.read_batches(spark, r.path("changes"), sq.LATEST_MESSAGE_SCHEMA).collect()
+    assert sorted((x.batch_id, x.username, x.message) for x in log if x.message) == [(0, "a", "new"), (0, "b", "x"), (3, "b", "z")]
+    assert {x.batch_id for x in log if x.username == "c"} <= {2}
+
+
 def test_running_word_counts_start_from_the_seed(spark, sf_small):
     expected = {r.word: r.n for r in read_table(spark, sf_small, "seed_word_counts").collect()}
     for r in wd.word_counts(fj.feed_words(read_table(spark, sf_small, "payment_feed"))).collect():
