@@ -25,22 +25,26 @@ _ID_TEXT = r"\A-?[0-9]+\z"
 
 
 def parse(value: Column) -> Column:
-    """The record as a VARIANT, or NULL when the text is not one valid JSON value.
+    """The record as a VARIANT to be read with ``field``, or NULL when the text is no JSON at all.
 
     The parser stops after the first value, so the text is read as the first
     element of an array that ends with a hash of the text: only a text that is
-    one whole value leaves the hash in second place.  Of repeated keys in an
-    object the last counts.
+    one whole value leaves the hash in second place, which ``is_json_object``
+    checks.  Of repeated keys in an object the last counts.
     """
     SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    both = F.try_parse_json(F.concat(F.lit("["), value, F.lit(","), F.xxhash64(value).cast("string"), F.lit("]")))
-    return F.when(F.try_variant_get(both, "$[1]", "bigint") == F.xxhash64(value), F.try_variant_get(both, "$[0]", "variant"))
+    return F.try_parse_json(F.concat(F.lit("["), value, F.lit(","), F.xxhash64(value).cast("string"), F.lit("]")))
 
 
 def is_json_object(value: Column, parsed: Column) -> Column:
     """True when the text is exactly one valid JSON object (never NULL)."""
-    starts_object = F.coalesce(value.rlike(r"^\s*\{"), F.lit(False))
-    return parsed.isNotNull() & starts_object
+    whole = F.try_variant_get(parsed, "$[1]", "bigint") == F.xxhash64(value)
+    return F.coalesce(whole & value.rlike(r"^\s*\{"), F.lit(False))
+
+
+def field(parsed: Column, path: str) -> Column:
+    """What a record from ``parse`` has at ``path``: SQL NULL if absent, variant null if JSON null."""
+    return node(parsed, path.replace("$", "$[0]", 1))
 
 
 def node(parsed: Column, path: str) -> Column:

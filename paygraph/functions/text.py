@@ -1,20 +1,24 @@
 """Message text expressions: emoji tokens, keyword labels and word splits.
 
-Rule tables become constant arrays in the plan, which built-in functions walk
-for each message, so labelling has no Python in the data path and the plan stays
-as small for many rules as for few.
+Rules become constants of the plan, so labelling has no Python in the data path.
+Up to ``FEW_RULES`` they are plain expressions inside generated code, which is
+fastest.  More of them become one constant array that built-in functions walk, so
+the plan stays small.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from .. import UNCATEGORIZED
 
+FEW_RULES = 100
+
 
 def constant(value: list, kind: str) -> Column:
     """A list as a constant of the plan, folded once however long it is."""
@@ -26,8 +30,11 @@ def normalized(message: Column, emoji_aliases: Iterable[tuple[str, str]]) -> Col
 
     A NULL message counts as the empty string.  Nothing is trimmed.
     """
+    emoji_aliases, text = list(emoji_aliases), F.coalesce(message, F.lit(""))
+    if len(emoji_aliases) <= FEW_RULES:
+        return F.lower(reduce(lambda done, e: F.replace(done, F.lit(e[0]), F.lit(f"[:{e[1]}]")), emoji_aliases, text))
     tokens = constant([{"emoji": emoji, "token": f"[:{alias}]"} for emoji, alias in emoji_aliases], "array<struct<emoji:string,token:string>>")
-    return F.lower(F.aggregate(tokens, F.coalesce(message, F.lit("")), lambda text, e: F.replace(text, e.emoji, e.token)))
+    return F.lower(F.aggregate(tokens, text, lambda done, e: F.replace(done, e.emoji, e.token)))
 
 
 def keyword_rules(rules: Iterable[tuple[str, str]]) -> dict[str, list[str]]:
@@ -40,6 +47,8 @@ def keyword_rules(rules: Iterable[tuple[str, str]]) -> dict[str, list[str]]:
 
 def has_any(text: Column, keywords: Sequence[str]) -> Column:
     """True when any keyword is a plain substring of ``text`` (never a pattern)."""
+    if len(keywords) <= FEW_RULES:
+        return reduce(lambda found, keyword: found | F.contains(text, F.lit(keyword)), keywords, F.lit(False))
     return F.exists(constant(list(keywords), "array<string>"), lambda keyword: F.contains(text, keyword))
 
 

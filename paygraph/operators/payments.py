@@ -59,12 +59,12 @@ def judge_payments(lines: DataFrame, more_times=()) -> DataFrame:
         cols,
         [
             jf.is_json_object(F.col("value"), v).alias("_is_object"),
-            jf.node(v, jf.ACTOR_PATH).alias("_actor"),
-            jf.node(v, jf.TARGET_PATH).alias("_target"),
-            jf.node(v, "$.message").alias("_message"),
-            jf.node(v, "$.created_time").alias("_created"),
-            jf.node(v, "$.payment_id").alias("_payment_id"),
-            *[jf.text(jf.node(v, f"$.{key}")).alias(f"_{key}") for key in more_times],
+            jf.field(v, jf.ACTOR_PATH).alias("_actor"),
+            jf.field(v, jf.TARGET_PATH).alias("_target"),
+            jf.field(v, "$.message").alias("_message"),
+            jf.field(v, "$.created_time").alias("_created"),
+            jf.field(v, "$.payment_id").alias("_payment_id"),
+            *[jf.text(jf.field(v, f"$.{key}")).alias(f"_{key}") for key in more_times],
         ],
     )
     top_cols = [*cols, "_is_object", "_message", "_created", "_payment_id", *[f"_{key}" for key in more_times]]
@@ -189,10 +189,10 @@ def undirected_pairs(lines: DataFrame, keep=("line_id",)) -> DataFrame:
         keep,
         [
         jf.is_json_object(F.col("value"), v).alias("_ok"),
-        jf.id_value(jf.id_text(jf.node(v, f"{jf.ACTOR_PATH}.id"))).alias("_a"),
-        jf.id_value(jf.id_text(jf.node(v, f"{jf.TARGET_PATH}.id"))).alias("_b"),
-        jf.integer(jf.node(v, "$.payment_id")).alias("payment_id"),
-        jf.text(jf.node(v, "$.message")).alias("message"),
+        jf.id_value(jf.id_text(jf.field(v, f"{jf.ACTOR_PATH}.id"))).alias("_a"),
+        jf.id_value(jf.id_text(jf.field(v, f"{jf.TARGET_PATH}.id"))).alias("_b"),
+        jf.integer(jf.field(v, "$.payment_id")).alias("payment_id"),
+        jf.text(jf.field(v, "$.message")).alias("message"),
         ],
     )
     ids = ids.where(F.col("_ok") & F.col("_a").isNotNull() & F.col("_b").isNotNull())
@@ -214,9 +214,9 @@ def sender_messages(lines: DataFrame, keep=("line_id",)) -> DataFrame:
         keep,
         [
             jf.is_json_object(F.col("value"), v).alias("_ok"),
-            jf.node(v, jf.ACTOR_PATH).alias("_actor"),
-            jf.integer(jf.node(v, "$.payment_id")).alias("payment_id"),
-            jf.text(jf.node(v, "$.message")).alias("message"),
+            jf.field(v, jf.ACTOR_PATH).alias("_actor"),
+            jf.integer(jf.field(v, "$.payment_id")).alias("payment_id"),
+            jf.text(jf.field(v, "$.message")).alias("message"),
         ],
     )
     actor = F.col("_actor")
@@ -238,7 +238,7 @@ def string_messages(lines: DataFrame, keep=()) -> DataFrame:
     parsed = computed_once(lines, [*keep, "value"], [jf.parse(F.col("value")).alias("_v")])
     v = F.col("_v")
     out = computed_once(
-        parsed, keep, [jf.is_json_object(F.col("value"), v).alias("_ok"), jf.node(v, "$.message").alias("_m")]
+        parsed, keep, [jf.is_json_object(F.col("value"), v).alias("_ok"), jf.field(v, "$.message").alias("_m")]
     )
     out = computed_once(
         out,
@@ -255,6 +255,6 @@ def object_messages(lines: DataFrame, keep=()) -> DataFrame:
     out = computed_once(
         parsed,
         keep,
-        [jf.is_json_object(F.col("value"), v).alias("_ok"), jf.text(jf.node(v, "$.message")).alias("message")],
+        [jf.is_json_object(F.col("value"), v).alias("_ok"), jf.text(jf.field(v, "$.message")).alias("message")],
     )
     return out.where(F.col("_ok")).select(*keep, "message")
