@@ -88,6 +88,14 @@ def category_edge_lists(edges: DataFrame, buckets: int = 16) -> DataFrame:
     return grouped
 
 
+def category_edge_chunks(edges: DataFrame, most: int = 5_000) -> DataFrame:
+    """Directed edges in lists of about ``most`` per category, however many there are and whoever paid: (category, bucket, edges)."""
+    sizes = edges.groupBy("category").agg(F.ceil(F.count(F.lit(1)) / most).alias("_chunks"))
+    chunk = F.pmod(F.xxhash64("from_id", "to_id", "seq"), F.col("_chunks")).alias("bucket")
+    dealt = edges.join(F.broadcast(sizes), "category")  # one row per category
+    return dealt.groupBy("category", chunk).agg(F.sort_array(F.collect_list(F.struct("from_id", "to_id"))).alias("edges"))
+
+
 def edge_weights(edges: DataFrame) -> DataFrame:
     """Payments between each unordered pair per category, with direction counts."""
     u = F.least("from_id", "to_id")

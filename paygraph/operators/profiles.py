@@ -120,6 +120,11 @@ def _clean(lst):
     return F.coalesce(F.filter(lst, lambda x: x.isNotNull()), F.array().cast("array<bigint>"))
 
 
+def clean_profiles(stored: DataFrame) -> DataFrame:
+    """A stored snapshot as ``merge_profiles`` leaves users without news: with clean neighbour lists."""
+    return stored.withColumns({c: _clean(F.col(c)) for c in NEIGHBOR_COLUMNS})
+
+
 def merge_profiles(stored: DataFrame, new: DataFrame, written_at) -> DataFrame:
     """Upsert new profiles into a stored snapshot; one full outer join on id.
 

@@ -294,7 +294,9 @@ def upsert_metrics(spark: SparkSession, data_dir: str, out: str | None = None) -
 
 
 def export_key_value(spark: SparkSession, data_dir: str, out: str | None = None, client_factory=None, partitions: int = 8) -> DataFrame:
-    """Write counts, bucketed edge lists and metrics as key-value pairs, in JSON files on any shared storage.
+    """Write counts, edge lists and metrics as key-value pairs, in JSON files on any shared storage.
+
+    A category's edges are spread over as many values as keep each of them small.
 
     With ``client_factory`` the written pairs also go to a serving store,
     through one client per task.
@@ -302,7 +304,7 @@ def export_key_value(spark: SparkSession, data_dir: str, out: str | None = None,
     job = ArchiveJob(spark, data_dir, "export_key_value", out)
     edges = job.labelled_edges()
     counts = mt.category_counts(edges)
-    lists = mt.category_edge_lists(edges, buckets=16)
+    lists = mt.category_edge_chunks(edges)
     metrics = mt.latest_metrics(read_table(spark, data_dir, "metric_history"))
     folder = job.path("kv")
     serving_pairs(counts, lists, metrics).write.mode("overwrite").json(folder)

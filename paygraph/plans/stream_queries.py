@@ -155,8 +155,8 @@ def stream_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_stream_run(spark, "stream_user_profiles")
     stored = read_table(spark, data_dir, "stored_profiles")
     run_to_end(fj.profile_upsert_job(_feed(spark, data_dir), _rules(spark, data_dir), stored, run))
-    latest = stores.latest_version_path(spark, run.path("profiles"))
-    return stored if latest is None else spark.read.schema(schemas.STORED_PROFILES).parquet(latest)
+    # A feed without messages starts no batch and leaves no store.
+    return fj.read_profiles(spark, run) if stores.path_exists(spark, run.path("stored_profiles")) else stored
 
 
 def stream_exact_edge_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -137,6 +137,29 @@ def read_latest(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(latest)
 
 
+# Snapshots in buckets -------------------------------------------------------
+
+def write_buckets(df: DataFrame, path: str, version: int) -> None:
+    """Write rows with a ``bucket`` column as ``version`` of the buckets they fall into; others keep theirs."""
+    df.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{path}/version={version:08d}")
+
+
+def newest_buckets(spark: SparkSession, path: str, below: int | None = None) -> dict[int, str]:
+    """The folder of each bucket's newest version, below ``below`` if given."""
+    found = {}
+    for version in versions(spark, path):
+        if below is None or version < below:
+            folder = f"{path}/version={version:08d}"
+            found |= {int(name.removeprefix("bucket=")): f"{folder}/{name}" for name in list_dirs(spark, folder) if name.startswith("bucket=")}
+    return found
+
+
+def read_folders(spark: SparkSession, folders, schema) -> DataFrame:
+    """Rows of Parquet folders that need not have a parent in common; no rows without folders."""
+    folders = sorted(folders)
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
 # Reports ----------------------------------------------------------------------
 
 def write_csv_report(report: DataFrame, path: str) -> None:
@@ -164,6 +187,24 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
+def publish_batch(df: DataFrame, path: str, batch_id: int, draft: str) -> None:
+    """Write one micro-batch for readers who follow ``path``, so that they see each of its files once.
+
+    The rows are written to ``draft``, a folder of their own, and appear under
+    ``path`` all at once.  A replayed batch finds them there and leaves them as they
+    are.  The storage must rename folders in one step.
+    """
+    spark = df.sparkSession
+    target = f"{path}/batch_id={batch_id}"
+    if path_exists(spark, target):
+        return
+    df.write.parquet(draft)
+    fs, folder = _fs(spark, path)
+    fs.mkdirs(folder)
+    if not fs.rename(_fs(spark, draft)[1], _fs(spark, target)[1]):
+        raise RuntimeError(f"could not publish {target}")
+
+
 def read_batches(spark: SparkSession, path: str, schema, before: int | None = None) -> DataFrame:
     """Rows of a per-batch log with their ``batch_id``; only batches ``< before`` if given.
 

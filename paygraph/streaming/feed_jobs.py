@@ -21,17 +21,18 @@ checkpoint without losing or repeating messages.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field, replace
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
 
-from .. import UNCATEGORIZED
+from .. import UNCATEGORIZED, schemas
 from ..operators import labels as lb
 from ..operators import metrics as mt
 from ..operators import payments as pm
@@ -389,36 +390,79 @@ def latest_version(spark, path: str, schema) -> DataFrame:
 
 # Profile upserts ------------------------------------------------------------------
 
+#: Buckets of users in the profile store of a stream; fixed for the life of the store.
+PROFILE_BUCKETS = 64
+
+
+def _user_bucket() -> Column:
+    return F.pmod(F.xxhash64("id"), F.lit(PROFILE_BUCKETS)).cast("int").alias("bucket")
+
+
 def profile_upsert_job(feed: DataFrame, rules: lb.LabelRules, stored: DataFrame, run: StreamRun) -> StreamingQuery:
-    """Upsert both parties of each feed payment into the profile snapshot.
+    """Upsert both parties of each feed payment into the profile snapshot, which ``read_profiles`` reads.
 
-    What the feed says about its users is kept apart from the stored snapshot,
-    with the offsets it comes from.  Each batch adds its own part to that, merges
-    all of it into the stored snapshot and writes the result as version
-    ``batch_id``.  So the latest snapshot is the same for any batches and order.
+    Users are dealt to buckets by id, and a batch rewrites only the buckets of its
+    own users, as version ``batch_id``.  What the feed says about them is kept apart
+    from the stored snapshot, with the offsets it comes from.  Each batch adds its part
+    to that and merges the result into the stored snapshot, so the latest profiles
+    are the same for any batches and order.
     """
+    written: dict[str, list[str]] = {}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        if not stores.path_exists(spark, run.path("stored_profiles/_SUCCESS")):
+            dealt = pf.clean_profiles(stored).select(*schemas.STORED_PROFILES.fieldNames(), _user_bucket()).repartition("bucket")
+            dealt.write.mode("overwrite").partitionBy("bucket").parquet(run.path("stored_profiles"))
         strict = batch.persist()
         try:
             edges = lb.category_edges(lb.categorize_payments(strict, rules), seq_col="feed_offset")
             lists = pf.neighbor_entries(edges, ("seq",))
             new = pf.dated_profiles(strict, ("feed_offset",)).join(lists, "id", "left").withColumn("updated_at", F.current_timestamp())
-            earlier = [v for v in stores.versions(spark, run.path("feed_profiles")) if v < batch_id]
+            ids = strict.select(F.explode(F.array("from_id", "to_id")).alias("id"))
+            touched = {r.bucket for r in ids.select(_user_bucket()).distinct().collect()}
+            if not touched:
+                return
+            of_touched = lambda folders: [f for b, f in folders.items() if b in touched]
+            earlier = of_touched(stores.newest_buckets(spark, run.path("feed_profiles"), batch_id))
             if earlier:
-                new = pf.add_feed_profiles(spark.read.parquet(f"{run.path('feed_profiles')}/version={earlier[-1]:08d}"), new)
-            target = f"{run.path('feed_profiles')}/version={batch_id:08d}"
-            new.write.mode("overwrite").parquet(target)
-            so_far = pf.plain_lists(spark.read.parquet(target)).drop("latest")
-            merged = pf.merge_profiles(stored, so_far, F.col("n_updated_at"))
-            merged.write.mode("overwrite").parquet(f"{run.path('profiles')}/version={batch_id:08d}")
+                new = pf.add_feed_profiles(stores.read_folders(spark, earlier, new.schema), new)
+            stores.write_buckets(new.select("*", _user_bucket()), run.path("feed_profiles"), batch_id)
+            so_far = stores.newest_buckets(spark, run.path("feed_profiles"), batch_id + 1)
+            so_far = pf.plain_lists(stores.read_folders(spark, of_touched(so_far), new.schema)).drop("latest")
+            base = stores.read_folders(spark, of_touched(_stored_buckets(spark, run)), schemas.STORED_PROFILES)
+            merged = pf.merge_profiles(base, so_far, F.col("n_updated_at"))
+            stores.write_buckets(merged.select("*", _user_bucket()), run.path("profiles"), batch_id)
         finally:
             strict.unpersist()
+        _drop_superseded(spark, run, batch_id, touched, written)
 
     return _start(feed_strict_payments(feed), run, handle)
 
 
+def _stored_buckets(spark, run: StreamRun) -> dict[int, str]:
+    names = [n for n in stores.list_dirs(spark, run.path("stored_profiles")) if n.startswith("bucket=")]
+    return {int(n.removeprefix("bucket=")): run.path(f"stored_profiles/{n}") for n in names}
+
+
+def _drop_superseded(spark, run: StreamRun, batch_id: int, touched: set[int], written: dict[str, list[str]], keep: int = 3) -> None:
+    """Remove what this process wrote for these buckets, but for the last versions, which readers and a replay may need."""
+    for table in ("feed_profiles", "profiles"):
+        for bucket in touched:
+            folder = run.path(f"{table}/version={batch_id:08d}/bucket={bucket}")
+            versions = written.setdefault(f"{table}/{bucket}", [])
+            if folder not in versions:
+                versions.append(folder)
+            while len(versions) > keep:
+                stores.delete_made_path(spark, versions.pop(0))
+
+
+def read_profiles(spark, run: StreamRun) -> DataFrame:
+    """The current profile snapshot: each bucket in its newest version, or as it was stored."""
+    folders = _stored_buckets(spark, run) | stores.newest_buckets(spark, run.path("profiles"))
+    return stores.read_folders(spark, folders.values(), schemas.STORED_PROFILES)
+
+
 # Exact edge and wedge counts ------------------------------------------------------
 
 EDGE_COUNT_SCHEMA = StructType(
@@ -519,6 +563,6 @@ def backfill_job(lines: DataFrame, month: str, rank: int, run: StreamRun, kafka_
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        stores.write_batch(batch, f"{run.path('feed')}/archive_month={month}", batch_id)
+        stores.publish_batch(batch, f"{run.path('feed')}/archive_month={month}", batch_id, run.path(f"_drafts/{uuid.uuid4().hex}"))
 
     return _start(messages, replace(run, checkpoint=checkpoint), handle)

@@ -107,6 +107,13 @@ def test_reports_and_export(spark, sf_small, tmp_path):
     assert {k: int(v) for k, v in pairs.items() if k.startswith("num_") and ":" not in k} == {f"num_{c}": n for c, n in counts.items()}
 
 
+def test_edge_chunks_stay_small_for_a_hub(spark):
+    edges = spark.range(2000).selectExpr("'food' AS category", "7L AS from_id", "id AS to_id", "id AS seq")
+    chunks = mt.category_edge_chunks(edges, most=100).collect()
+    assert len(chunks) == 20 and max(len(c.edges) for c in chunks) < 200
+    assert sorted(e.to_id for c in chunks for e in c.edges) == list(range(2000))
+
+
 def test_reloading_a_month_drops_categories_it_lost(spark, tmp_path):
     store = str(tmp_path / "store")
     edges = spark.createDataFrame([(1, 2, 3, "food"), (1, 2, 4, "bills")], "from_id bigint, to_id bigint, seq bigint, category string")

@@ -127,7 +127,7 @@ def test_profiles_across_batches_restart_and_replay(spark, sf_small, delivered,
     once = pf.merge_profiles(stored, new, F.current_timestamp()).drop("updated_at")
     r = run(spark, tmp_path, "profiles")
     run_with_stop_and_replay(spark, lambda feed, r: fj.profile_upsert_job(feed, rules, stored, r), r, delivered, tmp_path / "in")
-    streamed = stores.read_latest(spark, r.path("profiles"), schemas.STORED_PROFILES).drop("updated_at")
+    streamed = fj.read_profiles(spark, r).drop("updated_at")
     assert diff(streamed.collect(), once.collect()) == ""
 
 
@@ -145,7 +145,9 @@ def test_name_that_turns_null_gives_way_to_the_stored_one(spark, rules, tmp_path
     r = run(spark, tmp_path, "null_name")
     sq.run_to_end(fj.profile_upsert_job(stream(spark, feed), rules, stored, r))
     assert len(stores.versions(spark, r.path("profiles"))) == 2
-    got = {x.id: (x.username, x.num_transactions) for x in stores.read_latest(spark, r.path("profiles"), schemas.STORED_PROFILES).collect()}
+    # Two users have two buckets at most, and only these were written.
+    assert len(stores.newest_buckets(spark, r.path("profiles"))) <= 2
+    got = {x.id: (x.username, x.num_transactions) for x in fj.read_profiles(spark, r).collect()}
     assert got == {1: ("stored", 6), 2: ("two", 2)}
 
 
@@ -190,6 +192,16 @@ def test_backfill_in_month_order_goes_on_after_a_stop(spark, sf_small, tmp_path,
     months = [x.archive_month for x in feed.orderBy("feed_offset").collect()]
     assert months == sorted(months) and feed.select("feed_offset").distinct().count() == len(months)
 
+    # A month's last batch runs again; a stream that reads the feed must not see its messages twice.
+    files = lambda: {f for f in Path(r.path("feed")).rglob("*.parquet")}
+    before = files()
+    for month in Path(r.checkpoint).iterdir():
+        last = max((month / "commits").glob("[0-9]*"), key=lambda p: int(p.name))
+        last.unlink()
+        (month / "commits" / f".{last.name}.crc").unlink(missing_ok=True)
+    sq.publish_archive(spark, path, r, files_per_trigger=1)
+    assert files() == before
+
     counted = run(spark, tmp_path, "count")
     sq.run_to_end(fj.payment_count_job(read_feed_stream(spark, r.path("feed"), 100), counted))
     log = stores.read_batches(spark, counted.path("counts"), sq.COUNT_SCHEMA)
