@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ..functions.planning import staged
 
-#: The trees and the suffix statistics are fitted to at most this many labelled URLs, drawn evenly.
+#: The trees are fitted to at most this many labelled URLs, drawn evenly.
 FIT_ROWS = 20_000
 #: Labelled URLs that a suffix needs before its own rate counts as much as the overall one.
 PRIOR = 20
@@ -75,10 +75,10 @@ def _lexical(urls: DataFrame) -> DataFrame:
     })
 
 
-def _suffix_rates(fit: DataFrame, suffix: str, rate: float) -> DataFrame:
-    """Share of blocked URLs per host suffix, drawn towards ``rate`` where few are labelled; at most FIT_ROWS rows."""
+def _suffix_rates(labelled: DataFrame, suffix: str, rate: float) -> DataFrame:
+    """Share of blocked URLs per host suffix, drawn towards ``rate`` where few are labelled."""
     blocked = (F.sum("blocked") + PRIOR * rate) / (F.count("*") + PRIOR)
-    return fit.groupBy(suffix).agg(blocked.alias(f"f_{suffix}"))
+    return labelled.groupBy(suffix).agg(blocked.alias(f"f_{suffix}"))
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule], trees: int = 15, depth: int = 4) -> DataFrame:
@@ -93,15 +93,15 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], trees: int = 15, depth:
     labelled = rows.where("fitting IS NOT NULL").withColumn("blocked", (F.col("fitting.verdict") == "block").cast("double"))
     # Sorting by a hash draws evenly, and draws the same rows again if the job is repeated.
     fit = staged(labelled.orderBy(F.xxhash64("url", "page_id")).limit(FIT_ROWS), "labelled_urls")
-    rate = fit.agg(F.avg("blocked").alias("rate")).first().rate
+    rate = labelled.agg(F.avg("blocked").alias("rate")).first().rate
     if rate is None or rate in (0.0, 1.0):
         scored = rows.withColumn("score", F.lit(float(rate or 0)))
     else:
-        tables = {s: staged(_suffix_rates(fit, s, rate), "suffix_rates") for s in ("top", "domain")}
+        tables = {s: staged(_suffix_rates(labelled, s, rate), "suffix_rates") for s in ("top", "domain")}
 
         def features(df: DataFrame) -> DataFrame:
             for suffix, table in tables.items():
-                df = df.join(F.broadcast(table), suffix, "left").fillna(rate, [f"f_{suffix}"])
+                df = df.join(table, suffix, "left").fillna(rate, [f"f_{suffix}"])
             return df
 
         model = Pipeline(stages=[

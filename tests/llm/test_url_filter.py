@@ -36,6 +36,18 @@ def test_trees_carry_the_rules_to_other_hosts(spark):
     assert [rows[600 + i].verdict for i in range(60)] == ["allow"] * 30 + ["block"] * 30
 
 
+def test_suffix_rates_cover_labels_outside_the_sample(spark, monkeypatch):
+    from paygraph.llm import url_filter
+
+    monkeypatch.setattr(url_filter, "FIT_ROWS", 100)
+    sites = {f"http://s{i}.{'org' if i % 2 else 'net'}/p": i % 2 for i in range(60)}
+    urls = [f"{site}{n}" for site in sites for n in range(40)]
+    # The same hosts' URLs tell nothing but their domain; few domains have URLs in the sample of 100.
+    rows = judged(spark, urls, [Rule(f"s{i}.{'org' if i % 2 else 'net'}/p{n}", "allow" if i % 2 else "block") for i in range(60) for n in (1, 2, 3)])
+    right = [rows[i].verdict == ("allow" if ".org" in u else "block") for i, u in enumerate(urls)]
+    assert sum(right) > 0.95 * len(right)
+
+
 def test_without_rules_or_rows(spark):
     assert judged(spark, ["http://a.org/"], [])[0].verdict == "allow"
     assert judged(spark, ["http://a.net/", "http://x.com/"])[1].verdict == "block"
