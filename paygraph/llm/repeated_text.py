@@ -201,9 +201,12 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         row = np.searchsorted(offsets, starts, side="right") - 1
         inside = starts + length <= offsets[row + 1]
         starts, row = starts[inside], row[inside]
-        # Equal strings have equal hashes, so each share of the hashes can be sorted by itself.
+        # Equal strings have equal bytes at a few places, so each share by these can be sorted by itself.
         windows = np.lib.stride_tricks.sliding_window_view(data, length) if len(starts) else None
-        share = SpanHasher(data).all_of(length)[starts] % np.uint64(len(starts) * length // SORT_BYTES + 1)
+        share = np.zeros(len(starts), np.uint32)
+        for place in range(0, length, 7):
+            share = share * np.uint32(0x9E3779B1) + data[starts + place]
+        share = (share >> np.uint32(8)) % np.uint32(len(starts) * length // SORT_BYTES + 1)
         copied = np.zeros(len(starts), bool)
         for number in np.unique(share):
             here = np.flatnonzero(share == number)
