@@ -20,8 +20,8 @@ from .labelled import sample_labelled
 #: Bytes in an n-gram; ASCII letters are lower-cased first.
 SIZES = (4, 5)
 BITS = 18
-#: N-grams that the classifier weighs, those that set toxic texts apart most.
-FEATURES = 2048
+#: Ratios are moved towards one by this many of their standard errors, since few texts prove little.
+DOUBT = 1.5
 #: The classifier is fitted to at most this many labelled documents, drawn evenly.
 FIT_ROWS = 10_000
 
@@ -60,15 +60,19 @@ def _count(drawn: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return counts[0], counts[1]
 
 
-def _fit(x: np.ndarray, y: np.ndarray, steps: int = 300, penalty: float = 1e-4) -> tuple[np.ndarray, float]:
-    """Weights and intercept of a logistic regression, by accelerated gradient steps."""
-    weights, bias = np.zeros(x.shape[1], np.float32), float(np.log((y.sum() + 1) / (len(y) - y.sum() + 1)))
+def _fit(rows: np.ndarray, features: np.ndarray, scale: np.ndarray, y: np.ndarray, steps: int = 300, penalty: float = 1e-4) -> tuple[np.ndarray, float]:
+    """Weights and intercept of a logistic regression, by accelerated gradient steps.
+
+    Text ``rows[i]`` has n-gram ``features[i]``, whose value is its ``scale``; all other values are zero.
+    """
+    weights, bias = np.zeros(len(scale)), float(np.log((y.sum() + 1) / (len(y) - y.sum() + 1)))
     speed, bias_speed = np.zeros_like(weights), 0.0
     # A step no longer than the curvature allows, which is at most a quarter of the mean squared row.
-    rate = 4 / (float((x**2).sum(axis=1).mean()) + 1)
+    rate = 4 / (float((scale[features] ** 2).sum()) / len(y) + 1)
     for _ in range(steps):
-        error = (1 / (1 + np.exp(-np.clip(x @ weights + bias, -30, 30))) - y).astype(np.float32)
-        speed = 0.9 * speed - rate * (x.T @ error / len(y) + penalty * weights)
+        sums = np.bincount(rows, (weights * scale)[features], len(y)) + bias
+        error = 1 / (1 + np.exp(-np.clip(sums, -30, 30))) - y
+        speed = 0.9 * speed - rate * (scale * np.bincount(features, error[rows], len(scale)) / len(y) + penalty * weights)
         bias_speed = 0.9 * bias_speed - rate * float(error.mean())
         weights, bias = weights + speed, bias + bias_speed
     return weights, bias
@@ -87,28 +91,28 @@ def add_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     n = {r.label: r["count"] for r in drawn.groupBy("label").count().collect()}
     if len(n) < 2:
         return docs.withColumn("score", F.lit(float(next(iter(n), 0.5))))
-    rates = (toxic + 1) / (n[1] + 2), (clean + 1) / (n[0] + 2)
-    ratios = np.log(rates[0] / rates[1])
-    # How far the two rates lie apart, in units of their sampling error.
-    apart = np.abs(rates[0] - rates[1]) / np.sqrt(rates[0] * (1 - rates[0]) / n[1] + rates[1] * (1 - rates[1]) / n[0] + 1e-12)
-    best = np.sort(np.argsort(-apart, kind="stable")[:FEATURES])
-    use = np.zeros(1 << BITS, bool)
-    use[best] = True
+    share = n[1] / (n[0] + n[1])
+    # One more text with each n-gram, toxic by the overall share, so that n-grams never seen have a ratio of one.
+    ratios = np.log((toxic + share) / n[1]) - np.log((clean + 1 - share) / n[0])
+    error = np.sqrt(1 / (toxic + share) + 1 / (clean + 1 - share))
+    ratios = np.sign(ratios) * np.maximum(0, np.abs(ratios) - DOUBT * error)
+    # N-grams with a ratio of one say nothing; all others are weighed, however many there are.
+    use = ratios != 0
+    weighed = np.flatnonzero(use)
 
     def present(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in by_bytes(batch, "text"):
                 rows, hashes = _ngrams(part.column(0), use)
-                bits = np.zeros((part.num_rows, FEATURES), bool)
-                bits[rows, np.searchsorted(best, hashes)] = True
-                packed = pa.array([b.tobytes() for b in np.packbits(bits, axis=1)], pa.binary())
-                yield pa.RecordBatch.from_arrays([packed, part.column(1)], names=["bits", "label"])
-
-    rows = drawn.mapInArrow(present, "bits binary, label int").toPandas()
-    x = np.unpackbits(np.frombuffer(b"".join(rows.bits), np.uint8).reshape(len(rows), -1), axis=1) * ratios[best].astype(np.float32)
-    weights, bias = _fit(x, rows.label.to_numpy(np.float32))
+                found = np.split(np.searchsorted(weighed, hashes).astype(np.int32), np.searchsorted(rows, np.arange(1, part.num_rows)))
+                yield pa.RecordBatch.from_arrays([pa.array([f.tobytes() for f in found], pa.binary()), part.column(1)], names=["features", "label"])
+
+    texts = drawn.mapInArrow(present, "features binary, label int").toPandas()
+    rows = np.repeat(np.arange(len(texts)), texts.features.str.len() // 4)
+    features = np.frombuffer(b"".join(texts.features), np.int32)
+    weights, bias = _fit(rows, features, ratios[weighed], texts.label.to_numpy(float))
     table = np.zeros(1 << BITS, np.float32)
-    table[best] = weights * ratios[best]
+    table[weighed] = weights * ratios[weighed]
 
     def make():
         def columns(batch: pa.RecordBatch) -> list:

@@ -36,6 +36,15 @@ def test_toxicity_finds_a_few_words(spark, odd_texts):
     assert held_out_accuracy(spark, add_toxicity, clean + toxic + odd_texts, [0] * 300 + [1] * 100 + [None] * len(odd_texts)) > 0.95
 
 
+def test_toxicity_finds_rare_wording_among_much_common_wording(spark):
+    rude = ["".join(rnd.choice("bdgkmpvz") for _ in range(7)) for _ in range(600)]
+    texts = [sentence() for _ in range(300)] + [" ".join(rnd.choices(rude, k=40)) for _ in range(100)]
+    texts += [f"{sentence(10)} clodhopper {sentence(10)}" for _ in range(12)]
+    known = spark.createDataFrame([(i, int(i >= 300)) for i in range(len(texts) - 2)], "doc_id bigint, label int")
+    score = {r.doc_id: r.score for r in add_toxicity(documents(spark, texts + [sentence(20)]), known).collect()}
+    assert min(score[len(texts) - 2], score[len(texts) - 1]) > 0.5 > score[len(texts)]
+
+
 @pytest.mark.parametrize("add", [add_quality, add_toxicity])
 def test_one_label_none_and_no_documents(spark, add):
     docs = documents(spark, ["a b", None]).withColumnRenamed("source", "score")
