@@ -21,7 +21,9 @@ from .labelled import sample_labelled
 SIZES = (4, 5)
 BITS = 18
 #: Ratios are moved towards one by this many of their standard errors, since few texts prove little.
-DOUBT = 1.5
+DOUBT = 2.0
+#: N-grams of texts that one part of a fitting step goes through.
+BLOCK = 500_000
 #: The classifier is fitted to at most this many labelled documents, drawn evenly.
 FIT_ROWS = 10_000
 
@@ -60,22 +62,33 @@ def _count(drawn: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return counts[0], counts[1]
 
 
-def _fit(rows: np.ndarray, features: np.ndarray, scale: np.ndarray, y: np.ndarray, steps: int = 300, penalty: float = 1e-4) -> tuple[np.ndarray, float]:
+def _fit(features: list[np.ndarray], scale: np.ndarray, y: np.ndarray, steps: int = 300, penalty: float = 1e-4) -> tuple[np.ndarray, float]:
     """Weights and intercept of a logistic regression, by accelerated gradient steps.
 
-    Text ``rows[i]`` has n-gram ``features[i]``, whose value is its ``scale``; all other values are zero.
+    Text ``i`` has the n-grams ``features[i]``, whose values are their ``scale``; all
+    other values are zero.  Each step goes through the texts in blocks, so that it
+    needs little memory beside them.
     """
+    lengths = np.array([len(f) for f in features])
+    block = np.cumsum(lengths) // BLOCK
+    starts = np.flatnonzero(np.diff(block, prepend=-1))
+    blocks = [(slice(i, j), np.concatenate(features[i:j])) for i, j in zip(starts, [*starts[1:], len(features)])]
     weights, bias = np.zeros(len(scale)), float(np.log((y.sum() + 1) / (len(y) - y.sum() + 1)))
     speed, bias_speed = np.zeros_like(weights), 0.0
     # A step no longer than the curvature allows, which is at most a quarter of the mean squared row.
-    rate = 4 / (float((scale[features] ** 2).sum()) / len(y) + 1)
+    rate = 4 / (sum(float((scale[found] ** 2).sum()) for _, found in blocks) / len(y) + 1)
     for _ in range(steps):
-        sums = np.bincount(rows, (weights * scale)[features], len(y)) + bias
-        error = 1 / (1 + np.exp(-np.clip(sums, -30, 30))) - y
-        speed = 0.9 * speed - rate * (scale * np.bincount(features, error[rows], len(scale)) / len(y) + penalty * weights)
-        bias_speed = 0.9 * bias_speed - rate * float(error.mean())
+        scaled, slope, bias_slope = weights * scale, np.zeros_like(weights), 0.0
+        for texts, found in blocks:
+            rows = np.repeat(np.arange(texts.stop - texts.start), lengths[texts])
+            sums = np.bincount(rows, scaled[found], texts.stop - texts.start) + bias
+            error = (1 / (1 + np.exp(-np.clip(sums, -30, 30))) - y[texts]) / len(y)
+            slope += np.bincount(found, error[rows], len(scale))
+            bias_slope += error.sum()
+        speed = 0.9 * speed - rate * (scale * slope + penalty * weights)
+        bias_speed = 0.9 * bias_speed - rate * bias_slope
         weights, bias = weights + speed, bias + bias_speed
-    return weights, bias
+    return weights, float(bias)
 
 
 def add_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -108,9 +121,7 @@ def add_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array([f.tobytes() for f in found], pa.binary()), part.column(1)], names=["features", "label"])
 
     texts = drawn.mapInArrow(present, "features binary, label int").toPandas()
-    rows = np.repeat(np.arange(len(texts)), texts.features.str.len() // 4)
-    features = np.frombuffer(b"".join(texts.features), np.int32)
-    weights, bias = _fit(rows, features, ratios[weighed], texts.label.to_numpy(float))
+    weights, bias = _fit([np.frombuffer(f, np.int32) for f in texts.features], ratios[weighed], texts.label.to_numpy(float))
     table = np.zeros(1 << BITS, np.float32)
     table[weighed] = weights * ratios[weighed]
 
