@@ -84,9 +84,9 @@ def closed_wedges(wedge_rows: DataFrame, graph: DataFrame) -> DataFrame:
     return joined.select("category", "a", "centre", "b", closed.alias("closed"), later.alias("closed_later"))
 
 
-def oriented_edges(graph: DataFrame) -> DataFrame:
-    """Loop-free edges pointed from the lower (degree, id) end: (category, src, dst)."""
-    lf = loop_free(graph).select("category", "u", "v")
+def oriented_edges(graph: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Loop-free edges pointed from the lower (degree, id) end: (category, src, dst) and the columns ``keep``."""
+    lf = loop_free(graph).select("category", "u", "v", *keep)
     deg = node_degrees(lf)
     du = deg.select("category", F.col("node").alias("u"), F.col("degree").alias("du"))
     dv = deg.select("category", F.col("node").alias("v"), F.col("degree").alias("dv"))
@@ -96,6 +96,7 @@ def oriented_edges(graph: DataFrame) -> DataFrame:
         "category",
         F.when(u_first, F.col("u")).otherwise(F.col("v")).alias("src"),
         F.when(u_first, F.col("v")).otherwise(F.col("u")).alias("dst"),
+        *keep,
     )
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
+from ..operators import closers as cl
 from ..operators import communities as cm
 from ..operators import graph as g
 from ..operators import history as hs
@@ -212,6 +213,15 @@ def batch_maximal_cliques(spark: SparkSession, data_dir: str, out: str | None =
     return job.finish(spark.read.parquet(path))
 
 
+def batch_triangle_closers(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Write how many links each kind of payment makes, and how many triangles these complete, over all categories together."""
+    job = ArchiveJob(spark, data_dir, "batch_triangle_closers", out)
+    job.quarantine()
+    path = job.path("triangle_closers")
+    cl.triangle_closers(job.strict(), job.rules).write.mode("overwrite").parquet(path)
+    return job.finish(spark.read.parquet(path))
+
+
 def batch_payment_history(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Merge archive and feed into one payment table, each payment once in its latest version.
 
