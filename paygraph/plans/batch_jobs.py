@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from .. import schemas
 from ..operators import closers as cl
 from ..operators import communities as cm
+from ..operators import fields as fd
 from ..operators import graph as g
 from ..operators import history as hs
 from ..operators import labels as lb
@@ -109,6 +110,14 @@ class ArchiveJob:
 
 # Jobs -------------------------------------------------------------------------
 
+def archive_field_inventory(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Write every JSON field of the archive with its types and the months in which it occurs."""
+    path = f"{out or stores.new_run_dir(spark, 'archive_field_inventory')}/fields"
+    inventory = fd.field_inventory(scan_archive(spark, data_dir))
+    inventory.write.mode("overwrite").parquet(path)
+    return spark.read.schema(inventory.schema).parquet(path)
+
+
 def batch_rejected_payments(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write the quarantine of archive lines that are not valid payments."""
     job = ArchiveJob(spark, data_dir, "batch_rejected_payments", out)
