@@ -72,7 +72,7 @@ def _fit(features: list[np.ndarray], scale: np.ndarray, y: np.ndarray, steps: in
     lengths = np.array([len(f) for f in features])
     block = np.cumsum(lengths) // BLOCK
     starts = np.flatnonzero(np.diff(block, prepend=-1))
-    blocks = [(slice(i, j), np.concatenate(features[i:j])) for i, j in zip(starts, [*starts[1:], len(features)])]
+    blocks = [(slice(i, j), np.concatenate(features[i:j]).astype(np.intp)) for i, j in zip(starts, [*starts[1:], len(features)])]
     weights, bias = np.zeros(len(scale)), float(np.log((y.sum() + 1) / (len(y) - y.sum() + 1)))
     speed, bias_speed = np.zeros_like(weights), 0.0
     # A step no longer than the curvature allows, which is at most a quarter of the mean squared row.
