@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from paygraph.functions.planning import staged
 from paygraph.llm.arrow_text import keep_where
-from paygraph.llm.decontamination import drop_contaminated
+from paygraph.llm.edit_walks import drop_contaminated
 from paygraph.llm.piece_encoding import encode_pieces
 from paygraph.llm.quality import add_quality
 from paygraph.llm.repeated_text import without_repeated_text

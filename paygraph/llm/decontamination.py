@@ -105,13 +105,14 @@ class Items(NamedTuple):
         return rows[:, np.append(True, (np.diff(rows, axis=1) != 0).any(axis=0))[: rows.shape[1]]].T
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, edits: float = 0.2) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, edits: float = 0.2, kind_of_items: type[Items] = Items) -> DataFrame:
     """Add ``leaks``: the benchmark items in each document, as structs of ``item_id``, ``distance`` and ``words``.
 
     An item counts if at most the share ``edits`` of its ``words`` must change to
     give a run of words of the document.  ``benchmark`` has ``item_id`` and
     ``text``; items without words are in no document.  Texts without words hold
-    no items, and an empty benchmark leaves every document clean.
+    no items, and an empty benchmark leaves every document clean.  ``kind_of_items`` says
+    how candidates are looked up.
     """
     if not 0 <= edits < 1:
         raise ValueError("edits must be at least 0 and below 1")
@@ -120,7 +121,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, edits: float = 0.2) -> Dat
     rows = benchmark.select("item_id", "text").where("item_id IS NOT NULL AND text IS NOT NULL").toLocalIterator()
     out = docs.withColumn("leaks", F.expr("cast(array() as array<struct<item_id:bigint,distance:int,words:int>>)"))
     while block := list(islice(rows, BLOCK_ITEMS)):
-        items = Items.prepare(block, edits)
+        items = kind_of_items.prepare(block, edits)
         earlier = out.withColumnRenamed("leaks", "_earlier")
         out = add_columns(earlier, schema, lambda items=items: _finder(items, kind))
         out = out.withColumn("leaks", F.concat("_earlier", "leaks")).drop("_earlier")
@@ -166,6 +167,6 @@ def _regions(words: np.ndarray, offsets: np.ndarray, text: np.ndarray, start: np
     return np.where(inside, words[np.clip(at, 0, len(words) - 1)], np.uint64(0))
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, edits: float = 0.2) -> DataFrame:
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, edits: float = 0.2, kind_of_items: type[Items] = Items) -> DataFrame:
     """The documents that hold no benchmark item, with all their columns."""
-    return keep_where(docs, lambda texts: find_leaks(texts, benchmark, edits), F.size("leaks") == 0)
+    return keep_where(docs, lambda texts: find_leaks(texts, benchmark, edits, kind_of_items), F.size("leaks") == 0)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..sources.stores import new_run_dir
 from ..sources.tables import table_path
-from . import decontamination, fluency, neighbours, piece_encoding, quality, repeated_text, sharding, simhash, token_files, toxicity, url_filter
+from . import edit_walks, fluency, neighbours, piece_encoding, quality, repeated_text, sharding, simhash, token_files, toxicity, url_filter
 
 #: Id that ends each document of the token files.
 END_ID = 1
@@ -100,7 +100,7 @@ def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark items found in documents: one row per document and item, with the word edits between them."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
-    leaks = decontamination.find_leaks(docs, _table(spark, data_dir, "benchmark"))
+    leaks = edit_walks.find_leaks(docs, _table(spark, data_dir, "benchmark"))
     return leaks.select("doc_id", F.inline("leaks"))
 
 
