@@ -45,23 +45,37 @@ def length_class(words: int) -> int:
     return least
 
 
-def walk_keys(words: np.ndarray, starts: np.ndarray, least: int) -> Iterator[tuple[np.ndarray, ...]]:
+def steps_of(least: int) -> int:
+    """Steps of a walk over a window of this length class; it moves on at every other one."""
+    return 2 * (least - least // 4 + 1)
+
+
+def walk_moves(words: np.ndarray, least: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The words with zeros behind them, into which the last windows read on, and per walk the steps at which each word is left.
+
+    ``least`` is the longest length class among the windows.
+    """
+    words = np.append(words, np.zeros(steps_of(least), np.uint64))
+    return words, [mixed(words * np.uint64(2 * walk + 3) + np.uint64(walk)).view(np.int64) for walk in range(WALKS)]
+
+
+def walk_keys(words: np.ndarray, moves: list[np.ndarray], starts: np.ndarray, least: int) -> Iterator[tuple[np.ndarray, ...]]:
     """For each walk and sample: the keys, their windows (as places in ``starts``), and the places of the first and last word in them.
 
     ``least`` is the length class.  A window has three quarters of its words, so that
     an item holds a whole one wherever it starts, if there is a window at every
     ``least // 4`` words.
     """
-    steps = 2 * (least - least // 4 + 1)
-    # Windows at the end of the words read on into zeros.
-    words = np.append(words, np.zeros(steps, np.uint64))
-    firsts = np.random.default_rng(least).integers(0, steps - STEP_GAP * (SAMPLED_STEPS - 1), (WALKS, SAMPLES))
+    firsts = np.random.default_rng(least).integers(0, steps_of(least) - STEP_GAP * (SAMPLED_STEPS - 1), (WALKS, SAMPLES))
     for walk in range(WALKS):
-        moves = mixed(words * np.uint64(2 * walk + 3) + np.uint64(walk)).view(np.int64)
         at, read = starts, []
         for step in range(int(firsts[walk].max()) + STEP_GAP * (SAMPLED_STEPS - 1) + 1):
             read.append(at)
-            at = at + ((moves[at] >> (step % 64)) & 1)
+            move = moves[walk][at]
+            move >>= step % 64
+            move &= 1
+            move += at
+            at = move
         for first in np.unique(firsts[walk]).tolist():
             places = read[first : first + STEP_GAP * SAMPLED_STEPS : STEP_GAP][:SAMPLED_STEPS]
             # A walk that stayed where it was has read too little to tell texts apart.
@@ -102,7 +116,7 @@ class WalkedItems(dc.Items):
         owner = np.repeat(np.arange(len(members)), shifts)
         starts = begins[owner] + np.tile(np.arange(shifts), len(members))
         found = []
-        for keys, window, first, last in walk_keys(np.concatenate([self.words[i] for i in members]), starts, least):
+        for keys, window, first, last in walk_keys(*walk_moves(np.concatenate([self.words[i] for i in members]), least), starts, least):
             item = owner[window]
             inside = last < ends[item]
             found.append((keys[inside], members[item[inside]], (first - begins[item])[inside]))
@@ -115,8 +129,9 @@ class WalkedItems(dc.Items):
     def candidates(self, words: np.ndarray, offsets: np.ndarray, lookups: Lookups) -> np.ndarray:
         """Distinct rows (item, text, stretch), as from pieces, for all shared pieces and keys."""
         found = [super().candidates(words, offsets, lookups.pieces).T]
-        for least, known in lookups.walks.items() if len(words) else ():
-            for keys, _, at, _ in walk_keys(words, np.arange(0, len(words), least // 4), least):
+        padded, moves = walk_moves(words, max(lookups.walks, default=0))
+        for least, known in lookups.walks.items():
+            for keys, _, at, _ in walk_keys(padded, moves, np.arange(0, len(words), least // 4), least):
                 near = np.flatnonzero(known.table[keys >> np.uint64(64 - _TABLE_BITS)])
                 first = np.searchsorted(known.keys, keys[near], side="left")
                 n = np.searchsorted(known.keys, keys[near], side="right") - first
