@@ -17,9 +17,11 @@ from .. import schemas
 from ..functions.planning import staged
 from ..operators import graph as g
 from ..operators import labels as lb
+from ..operators import metrics as mt
 from ..sources import stores
 from ..sources.tables import read_feed_stream, read_month_stream, read_table, table_path
 from ..streaming import feed_jobs as fj
+from ..streaming import maintenance as mn
 
 
 def new_stream_run(spark: SparkSession, job: str, trigger: dict | None = None) -> fj.StreamRun:
@@ -203,3 +205,47 @@ def replay_transitivity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     edges = fj.read_edges(spark, run).where("u != v").withColumnRenamed("first_offset", "seq")
     exact = g.exact_transitivity(staged(edges, "replayed_edges"))
     return exact.join(estimates, "category").select("category", "edges", F.col("transitivity").alias("exact"), "estimate")
+
+
+def maintain_edges(spark: SparkSession, run: fj.StreamRun, grace: float = mn.GRACE) -> None:
+    """Merge the batch logs of ``dedup_edges_job``."""
+    for log in ("edges", "corrections"):
+        mn.merge_batches(spark, run.path(log), fj.EDGE_LOG_SCHEMA, grace)
+
+
+def maintain_profiles(spark: SparkSession, run: fj.StreamRun, grace: float = mn.GRACE) -> None:
+    """Remove superseded buckets of ``profile_upsert_job``."""
+    for table in ("feed_profiles", "profiles"):
+        mn.remove_bucket_versions(spark, run.path(table), grace)
+
+
+def stream_store_maintenance(spark: SparkSession, data_dir: str, batches: int = 6) -> DataFrame:
+    """Write edges, profiles and metrics in many batches, maintain their stores, and count what is left: (store, rows, folders).
+
+    The feed is first filed in ``batches`` parts by offset, which the streams take one by one.
+    """
+    parts = stores.new_run_dir(spark, "feed_parts")
+    read_table(spark, data_dir, "payment_feed").repartitionByRange(batches, "feed_offset").write.parquet(parts)
+    feed, rules = read_feed_stream(spark, parts, max_files_per_trigger=1), _rules(spark, data_dir)
+
+    edges = new_stream_run(spark, "maintained_edges")
+    run_to_end(fj.dedup_edges_job(feed, rules, edges))
+    maintain_edges(spark, edges, grace=0)
+
+    profiles, stored = new_stream_run(spark, "maintained_profiles"), read_table(spark, data_dir, "stored_profiles")
+    run_to_end(fj.profile_upsert_job(feed, rules, stored, profiles))
+    maintain_profiles(spark, profiles, grace=0)
+    current = fj.read_profiles(spark, profiles) if stores.path_exists(spark, profiles.path("stored_profiles")) else stored
+
+    metrics, history = f"{stores.new_run_dir(spark, 'maintained_metrics')}/metrics", read_table(spark, data_dir, "metric_history")
+    for batch in sorted(r.batch_id for r in history.select("batch_id").distinct().collect()):  # one number per batch
+        stores.upsert_metric_rows(spark, mt.latest_metrics(history.where(F.col("batch_id") == batch)), metrics, batch)
+        mn.remove_versions(spark, metrics, grace=0)
+
+    left = [
+        ("edges", fj.read_edges(spark, edges), mn.count_folders(spark, edges.path("edges"), edges.path("corrections"))),
+        ("profiles", current, mn.count_folders(spark, profiles.path("feed_profiles"), profiles.path("profiles"))),
+        ("metrics", stores.read_latest(spark, metrics, stores.METRIC_SCHEMA), mn.count_folders(spark, metrics)),
+    ]
+    counts = [rows.agg(F.lit(s).alias("store"), F.count(F.lit(1)).alias("rows"), F.lit(n).cast("bigint").alias("folders")) for s, rows, n in left]
+    return counts[0].unionByName(counts[1]).unionByName(counts[2])

@@ -61,6 +61,28 @@ def delete_made_path(spark: SparkSession, path: str) -> None:
         fs.delete(jpath, True)
 
 
+#: Per store, the first and last batch or version that this process has written.
+_written: dict[str, tuple[int, int]] = {}
+
+
+def note_written(path: str, number: int) -> None:
+    """Remember that this process wrote batch or version ``number`` of the store at ``path``."""
+    first, last = _written.get(path, (number, number))
+    _written[path] = min(first, number), max(last, number)
+
+
+def written_here(path: str, number: int) -> bool:
+    """Whether this process wrote that batch or version.  A store has one writer at a time, whose numbers rise."""
+    first, last = _written.get(path, (0, -1))
+    return first <= number <= last
+
+
+def modified_at(spark: SparkSession, path: str) -> float:
+    """When a folder last changed, in seconds since 1970."""
+    fs, jpath = _fs(spark, path)
+    return fs.getFileStatus(jpath).getModificationTime() / 1000
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     fs, jpath = _fs(spark, path)
     if not fs.exists(jpath):
@@ -141,6 +163,7 @@ def read_latest(spark: SparkSession, path: str, schema) -> DataFrame:
 
 def write_buckets(df: DataFrame, path: str, version: int) -> None:
     """Write rows with a ``bucket`` column as ``version`` of the buckets they fall into; others keep theirs."""
+    note_written(path, version)
     df.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{path}/version={version:08d}")
 
 
@@ -184,6 +207,7 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
     A replayed batch rewrites the same partition, so a replay changes nothing.
     """
+    note_written(path, batch_id)
     df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
@@ -194,8 +218,13 @@ def publish_batch(df: DataFrame, path: str, batch_id: int, draft: str) -> None:
     ``path`` all at once.  A replayed batch finds them there and leaves them as they
     are.  The storage must rename folders in one step.
     """
+    publish(df, path, f"batch_id={batch_id}", draft)
+
+
+def publish(df: DataFrame, path: str, name: str, draft: str) -> None:
+    """Write ``df`` to ``draft`` and let it appear as folder ``name`` under ``path`` in one step, unless there is one."""
     spark = df.sparkSession
-    target = f"{path}/batch_id={batch_id}"
+    target = f"{path}/{name}"
     if path_exists(spark, target):
         return
     df.write.parquet(draft)
@@ -205,16 +234,26 @@ def publish_batch(df: DataFrame, path: str, batch_id: int, draft: str) -> None:
         raise RuntimeError(f"could not publish {target}")
 
 
+def merged_path(path: str) -> str:
+    """Where the merged batches of a log are; version n holds all batches up to n."""
+    return f"{path}_merged"
+
+
 def read_batches(spark: SparkSession, path: str, schema, before: int | None = None) -> DataFrame:
     """Rows of a per-batch log with their ``batch_id``; only batches ``< before`` if given.
 
     ``schema`` lists the data columns; ``batch_id`` comes from the folder names,
-    and a filter on it prunes whole folders.
+    and a filter on it prunes whole folders.  Batches that maintenance has merged
+    are read from the merged table, whether or not their own folders are still there.
     """
     full = StructType([*schema.fields, StructField("batch_id", LongType(), True)])
     if not path_exists(spark, path) or not list_dirs(spark, path):
         return spark.createDataFrame([], full)
+    merged = versions(spark, merged_path(path))
     log = spark.read.schema(full).parquet(path)
+    if merged:
+        log = log.where(F.col("batch_id") > F.lit(merged[-1]))
+        log = log.unionByName(spark.read.schema(full).parquet(f"{merged_path(path)}/version={merged[-1]:08d}"))
     if before is not None:
         log = log.where(F.col("batch_id") < F.lit(before))
     return log
@@ -251,5 +290,6 @@ def upsert_metric_rows(spark: SparkSession, rows: DataFrame, path: str, version:
         else spark.createDataFrame([], METRIC_SCHEMA)
     )
     target = f"{path}/version={version:08d}"
+    note_written(path, version)
     keep_latest(previous.unionByName(rows.select(*METRIC_SCHEMA.fieldNames()))).write.mode("overwrite").parquet(target)
     return target

@@ -372,6 +372,7 @@ def _surviving_wedges(wedges: DataFrame, edges: DataFrame) -> DataFrame:
 def _write_version(df: DataFrame, path: str, version: int, schema) -> DataFrame:
     """Write ``df`` as ``version`` of a versioned table (replacing a replayed one) and read it back."""
     target = f"{path}/version={version:08d}"
+    stores.note_written(path, version)
     df.select(*schema.fieldNames()).write.mode("overwrite").parquet(target)
     return df.sparkSession.read.schema(schema).parquet(target)
 
