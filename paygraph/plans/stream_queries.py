@@ -167,6 +167,13 @@ def stream_exact_edge_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return fj.latest_version(spark, run.path("totals"), fj.EDGE_COUNT_SCHEMA)
 
 
+def stream_closed_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every triangle of users in each category of the feed, with the message that completed it."""
+    run = new_stream_run(spark, "stream_closed_triangles")
+    run_to_end(fj.closed_triangles_job(_feed(spark, data_dir), _rules(spark, data_dir), run))
+    return fj.read_triangles(spark, run)
+
+
 def ingest_bus(spark: SparkSession, records: DataFrame) -> DataFrame:
     """Write all bus records there are now as a feed table and return it."""
     run = new_stream_run(spark, "stream_bus_ingest")

@@ -509,6 +509,66 @@ def edge_count_job(feed: DataFrame, rules: lb.LabelRules, run: StreamRun) -> Str
     return _start(added, run, handle)
 
 
+# Triangles as they close ----------------------------------------------------------
+
+#: A triangle's users a < b < c, and the offsets that first carried its three pairs.
+TRIANGLE_SCHEMA = StructType([StructField("category", StringType(), True), *[StructField(c, LongType(), True) for c in ("a", "b", "c", "ab", "ac", "bc")]])
+
+
+def closed_triangles_job(feed: DataFrame, rules: lb.LabelRules, run: StreamRun) -> StreamingQuery:
+    """Log each triangle of a category's graph once, in the batch that completes it; ``read_triangles`` reads them."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        new = _log_new_edges(batch, run, batch_id)
+        known = stores.read_batches(batch.sparkSession, run.path("edges"), EDGE_LOG_SCHEMA, before=batch_id + 1)
+        stores.write_batch(completed_triangles(new, known, batch_id), run.path("triangles"), batch_id)
+
+    return _start(changed_edges(feed_labelled_pairs(feed, rules)), run, handle, "update")
+
+
+def completed_triangles(new: DataFrame, known: DataFrame, batch_id: int) -> DataFrame:
+    """Triangles whose latest edge is among the ``new`` ones of batch ``batch_id``; ``known`` holds all edges, these included.
+
+    Edges are ordered by batch, offset and users, so each triangle has one latest edge.
+    The search goes through the contacts of that edge's end with fewer of them, so a
+    payment between a hub and another user costs no more than the other user's contacts.
+    """
+    arrival = lambda batch: F.struct(batch.alias("batch"), "first_offset", "u", "v")
+    new = new.where("u != v").select("category", "u", "v", arrival(F.lit(batch_id).cast("bigint")).alias("new"))
+    known = known.where("u != v").select("category", "u", "v", arrival(F.col("batch_id")).alias("edge"))
+    ends = F.explode(F.array(F.struct(F.col("u").alias("node"), F.col("v").alias("other")), F.struct(F.col("v").alias("node"), F.col("u").alias("other"))))
+    touched = new.select("category", F.explode(F.array("u", "v")).alias("node")).distinct()
+    contacts = known.select("category", "edge", ends.alias("e")).select("category", "e.node", "e.other", "edge").join(touched, ["category", "node"], "left_semi")
+    degrees = contacts.groupBy("category", "node").agg(F.count(F.lit(1)).alias("degree"))
+    for end in ("u", "v"):
+        new = new.join(degrees.select("category", F.col("node").alias(end), F.col("degree").alias(f"{end}_degree")), ["category", end])
+    fewer = F.col("u_degree") <= F.col("v_degree")
+    new = new.select("category", "new", F.when(fewer, F.col("u")).otherwise(F.col("v")).alias("node"), F.when(fewer, F.col("v")).otherwise(F.col("u")).alias("far"))
+    two = new.join(contacts.withColumnRenamed("edge", "second"), ["category", "node"]).where("second < new")
+    two = two.select("category", "new", "second", F.least("far", "other").alias("u"), F.greatest("far", "other").alias("v"))
+    all_three = two.join(known.withColumnRenamed("edge", "third"), ["category", "u", "v"]).where("third < new")
+    pair = lambda edge: F.struct(f"{edge}.u", f"{edge}.v", f"{edge}.first_offset")
+    pairs = all_three.select("category", F.array_sort(F.array(pair("new"), pair("second"), pair("third"))).alias("p"))
+    at = lambda i, name: F.col("p")[i][name]
+    return pairs.select(
+        "category", at(0, "u").alias("a"), at(0, "v").alias("b"), at(1, "v").alias("c"), *[at(i, "first_offset").alias(c) for i, c in enumerate(("ab", "ac", "bc"))]
+    )
+
+
+def read_triangles(spark, run: StreamRun) -> DataFrame:
+    """All triangles so far: (category, a, b, c, closed_offset), the offset of the message that completed each.
+
+    Offsets that arrived late and are smaller than those known before count.
+    """
+    out = stores.read_batches(spark, run.path("triangles"), TRIANGLE_SCHEMA)
+    corrections = stores.read_batches(spark, run.path("corrections"), EDGE_LOG_SCHEMA)
+    corrections = corrections.groupBy("category", "u", "v").agg(F.min("first_offset").alias("smaller"))
+    for u, v in ("ab", "ac", "bc"):
+        smaller = corrections.select("category", F.col("u").alias(u), F.col("v").alias(v), "smaller")
+        out = out.join(smaller, ["category", u, v], "left").withColumn(u + v, F.least(u + v, "smaller")).drop("smaller")
+    return out.select("category", "a", "b", "c", F.greatest("ab", "ac", "bc").alias("closed_offset"))
+
+
 # Message bus ----------------------------------------------------------------------
 
 _PARTITION_BITS = 16

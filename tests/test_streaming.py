@@ -119,6 +119,33 @@ def test_exact_edge_counts_across_batches_restart_and_replay(spark, sf_small, de
     assert sorted(got.collect()) == sorted(exact.select("category", "edges", "wedges").collect())
 
 
+@pytest.mark.parametrize("reverse", [False, True])
+def test_closed_triangles_across_batches_restart_and_replay(spark, rules, tmp_path, reverse):
+    # Made-up payments within a small circle, repeats, self-payments and both directions included.
+    rnd = random.Random(5)
+    payments = [(n, rnd.randrange(14), rnd.randrange(14), rnd.choice(["pizza", "taxi", "pizza taxi"])) for n in range(90)]
+    offsets = {}
+    for n, a, b, message in payments:
+        for word, category in (("pizza", "food"), ("taxi", "transportation")):
+            if word in message and a != b:
+                offsets.setdefault((category, min(a, b), max(a, b)), n)
+    expected = sorted(
+        (category, a, b, c, max(offsets[category, a, b], offsets[category, a, c], offsets[category, b, c]))
+        for category, a, b in offsets
+        for c in range(b + 1, 14)
+        if (category, a, c) in offsets and (category, b, c) in offsets
+    )
+    value = lambda a, b, message: json.dumps({"actor": {"id": str(a)}, "transactions": [{"target": {"id": str(b)}}], "message": message})
+    rows = [(n, 0, None, value(a, b, message)) for n, a, b, message in payments]
+    spark.createDataFrame(rows, schemas.FEED).write.parquet(str(tmp_path / "made"))
+    files = split_feed(str(tmp_path / "made"), tmp_path / "parts")
+    files = in_reverse(files, tmp_path / "reversed") if reverse else files
+    r = run(spark, tmp_path, "triangles")
+    run_with_stop_and_replay(spark, lambda feed, r: fj.closed_triangles_job(feed, rules, r), r, files, tmp_path / "in")
+    assert {t[0] for t in expected} == {"food", "transportation"}
+    assert sorted(map(tuple, fj.read_triangles(spark, r).collect())) == expected
+
+
 def test_profiles_across_batches_restart_and_replay(spark, sf_small, delivered, rules, tmp_path):
     stored = read_table(spark, sf_small, "stored_profiles")
     strict = fj.feed_strict_payments(read_table(spark, sf_small, "payment_feed"))
