@@ -206,7 +206,7 @@ def replay_transitivity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     published = new_stream_run(spark, "replay_feed")
     publish_archive(spark, table_path(data_dir, "payment_archive"), published)
     run = new_stream_run(spark, "replay_transitivity_check")
-    feed = read_feed_stream(spark, published.path("feed"), max_files_per_trigger=200)
+    feed = read_feed_stream(spark, published.path("feed"))
     run_to_end(fj.transitivity_job(feed, _rules(spark, data_dir), run))
     estimates = fj.latest_version(spark, run.path("results"), fj.RESULT_SCHEMA).select("category", "estimate")
     edges = fj.read_edges(spark, run).where("u != v").withColumnRenamed("first_offset", "seq")

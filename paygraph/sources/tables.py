@@ -57,16 +57,22 @@ def stream_path(spark: SparkSession, path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def read_table_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int = 1) -> DataFrame:
-    """A Parquet table read as a stream with a declared schema, a few files per trigger."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(stream_path(spark, path))
-    )
+#: Size of the new files that a micro-batch takes, unless a number of files is asked for.
+BATCH_BYTES = 256 << 20
 
 
-def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
+def read_table_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A Parquet table read as a stream with a declared schema.
+
+    A micro-batch costs some seconds however little it holds, so by default it
+    takes files up to ``BATCH_BYTES`` in all: many small files share one, and the
+    number of batches follows the size of the table, not the number of its files.
+    """
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if max_files_per_trigger is None else ("maxFilesPerTrigger", max_files_per_trigger)
+    return spark.readStream.schema(schema).option(*limit).parquet(stream_path(spark, path))
+
+
+def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Feed messages (feed_offset, feed_partition, arrival_time, value) as a stream.
 
     Any streaming DataFrame with these columns works with the streaming jobs;

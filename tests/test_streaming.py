@@ -235,6 +235,13 @@ def test_backfill_in_month_order_goes_on_after_a_stop(spark, sf_small, tmp_path,
     assert sq.last_batch(log).collect()[0].n == pm.strict_payments(archive).count()
 
 
+def test_small_files_share_a_batch(spark, sf_small, tmp_path):
+    split_feed(f"{sf_small}/payment_feed.parquet", tmp_path / "feed", parts=6)
+    r = run(spark, tmp_path, "count")
+    sq.run_to_end(fj.payment_count_job(read_feed_stream(spark, str(tmp_path / "feed")), r))
+    assert batches(spark, r.path("counts")) == 1
+
+
 def test_edges_and_estimate_do_not_depend_on_arrival_order(spark, sf_small, feed_files, rules, tmp_path):
     reverse = tmp_path / "reverse"
     reverse.mkdir()
