@@ -600,14 +600,38 @@ def bus_ingest_job(records: DataFrame, run: StreamRun) -> StreamingQuery:
 
 # Backfill -------------------------------------------------------------------------
 
-_LINE_BITS = 40
+#: Room for the number of a message below the rank of its month.
+_NUMBER_BITS = 48
+
+
+def _published(spark, feed: str) -> int:
+    """How many messages have been numbered in the feed table at ``feed``."""
+    if not stores.path_exists(spark, feed):
+        return 0
+    numbers = spark.read.schema("feed_offset bigint").option("recursiveFileLookup", True).parquet(feed)
+    return numbers.agg(F.coalesce(F.max(F.col("feed_offset").bitwiseAND((1 << _NUMBER_BITS) - 1)) + 1, F.lit(0))).first()[0]
+
+
+def _numbered(lines: DataFrame, first: int) -> tuple[DataFrame, int]:
+    """Number rows from ``first`` on without gaps, in a column ``number``; also return the next number.
+
+    ``lines`` must keep its partitions from one reading to the next.
+    """
+    places = lines.select("*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1).alias("_place"))
+    starts = []
+    for part in places.groupBy("_part").count().orderBy("_part").collect():  # one number per file split of the batch
+        starts.append((part["_part"], first))
+        first += part["count"]
+    starts = lines.sparkSession.createDataFrame(starts, "_part int, _first bigint")
+    return places.join(F.broadcast(starts), "_part").withColumn("number", F.col("_first") + F.col("_place")).drop("_part", "_place", "_first"), first
 
 
 def backfill_job(lines: DataFrame, month: str, rank: int, run: StreamRun, kafka_options: dict | None = None) -> StreamingQuery:
     """Publish one month's archived lines, unchanged, as feed messages.
 
     ``rank`` is the month's place among all months.  A message's position is that
-    rank, then its line id, so positions are unique and rise from month to month.
+    rank, then its number among all messages published, so positions are unique and
+    rise from month to month, whatever the line ids are.
     With ``kafka_options`` (``kafka.bootstrap.servers`` and ``topic``) the lines
     go to a topic; otherwise to a feed table under the output folder.
     """
@@ -615,15 +639,25 @@ def backfill_job(lines: DataFrame, month: str, rank: int, run: StreamRun, kafka_
     if kafka_options:
         writer = lines.select("value").writeStream.format("kafka").options(**kafka_options)
         return writer.option("checkpointLocation", checkpoint).trigger(**run.trigger).start()
-    fits = F.col("line_id").between(0, (1 << _LINE_BITS) - 1)
-    messages = lines.select(
-        F.when(fits, F.lit(rank << _LINE_BITS) + F.col("line_id")).otherwise(F.raise_error(F.lit("line_id out of range")).cast("bigint")).alias("feed_offset"),
-        F.lit(0).alias("feed_partition"),
-        F.current_timestamp().alias("arrival_time"),
-        "value",
-    )
+    feed = run.path("feed")
+    folder, following = f"{feed}/archive_month={month}", _published(lines.sparkSession, feed)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        stores.publish_batch(batch, f"{run.path('feed')}/archive_month={month}", batch_id, run.path(f"_drafts/{uuid.uuid4().hex}"))
+        nonlocal following
+        if stores.path_exists(batch.sparkSession, f"{folder}/batch_id={batch_id}"):
+            return  # published before a stop
+        batch = batch.persist()
+        try:
+            numbered, after = _numbered(batch, following)
+            messages = numbered.select(
+                (F.lit(rank << _NUMBER_BITS) + F.col("number")).alias("feed_offset"),
+                F.lit(0).alias("feed_partition"),
+                F.current_timestamp().alias("arrival_time"),
+                "value",
+            )
+            stores.publish_batch(messages, folder, batch_id, run.path(f"_drafts/{uuid.uuid4().hex}"))
+            following = after
+        finally:
+            batch.unpersist()
 
-    return _start(messages, replace(run, checkpoint=checkpoint), handle)
+    return _start(lines.select("value"), replace(run, checkpoint=checkpoint), handle)

@@ -242,6 +242,16 @@ def test_small_files_share_a_batch(spark, sf_small, tmp_path):
     assert batches(spark, r.path("counts")) == 1
 
 
+def test_backfill_takes_any_line_ids(spark, tmp_path):
+    lines = [(-5, "2020_01", "a"), (1 << 62, "2020_01", "b"), (7, "2020_02", "c"), (1 << 41, "2020_02", "c"), (3, "2020_03", "d")]
+    path, r = str(tmp_path / "archive"), run(spark, tmp_path, "backfill")
+    spark.createDataFrame(lines, schemas.ARCHIVE.simpleString()).write.parquet(path)
+    sq.publish_archive(spark, path, r, files_per_trigger=2)
+    feed = spark.read.schema(sq.PUBLISHED_SCHEMA).parquet(r.path("feed")).orderBy("feed_offset").collect()
+    assert [x.archive_month for x in feed] == sorted(m for _, m, _ in lines) and len({x.feed_offset for x in feed}) == len(lines)
+    assert sorted((x.archive_month, x.value) for x in feed) == sorted((m, v) for _, m, v in lines)
+
+
 def test_edges_and_estimate_do_not_depend_on_arrival_order(spark, sf_small, feed_files, rules, tmp_path):
     reverse = tmp_path / "reverse"
     reverse.mkdir()
