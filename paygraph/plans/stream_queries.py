@@ -71,14 +71,7 @@ COVERAGE_SCHEMA = StructType(
         StructField("coverage", DoubleType(), True),
     ]
 )
-LATEST_MESSAGE_SCHEMA = StructType(
-    [
-        StructField("username", StringType(), True),
-        StructField("name", StringType(), True),
-        StructField("message", StringType(), True),
-        StructField("latest_offset", LongType(), True),
-    ]
-)
+LATEST_MESSAGE_SCHEMA = fj.MESSAGE_LOG_SCHEMA
 WORD_COUNT_SCHEMA = StructType([StructField("word", StringType(), True), StructField("n", LongType(), True)])
 PUBLISHED_SCHEMA = StructType([*schemas.FEED.fields, StructField("archive_month", StringType(), True)])
 

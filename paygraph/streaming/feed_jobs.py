@@ -51,6 +51,15 @@ EDGE_LOG_SCHEMA = StructType(
     ]
 )
 
+MESSAGE_LOG_SCHEMA = StructType(
+    [
+        StructField("username", StringType(), True),
+        StructField("name", StringType(), True),
+        StructField("message", StringType(), True),
+        StructField("latest_offset", LongType(), True),
+    ]
+)
+
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -165,29 +174,35 @@ def category_count_job(feed: DataFrame, rules: lb.LabelRules, run: StreamRun) ->
     return _start(counts, run, _snapshot_handler(run, "counts", metric), "complete")
 
 
-def _newest_message(key: tuple, messages: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep a username's latest message; return it if the batch has changed its name or text."""
-    before = tuple(state.get) if state.exists else (None, None, None)
-    # Of each part only the last message can be the latest.
-    last = (part.iloc[part["feed_offset"].argmax()] for part in messages)
-    after = max(((int(m.feed_offset), m["name"], m.message) for m in last), key=lambda m: m[0])
-    if not state.exists or after[0] > before[0]:
-        state.update(after)
-        if not state.exists or before[0] is None or after[1:] != before[1:]:
-            yield pd.DataFrame({"username": [key[0]], "name": [after[1]], "message": [after[2]], "latest_offset": [after[0]]}).astype(object)
-
-
 def latest_message_job(feed: DataFrame, run: StreamRun) -> StreamingQuery:
     """Latest (name, message) per payer username; each batch logs only the usernames for which one of them changed.
 
     Older messages that arrive late, and later ones that say the same, log nothing.
+    The state is one row per username.  What was last said by those who have a newer
+    message is looked up in the log of changes.
     """
-    senders = pm.sender_messages(feed.select("feed_offset", "value"), keep=("feed_offset",))
-    changed = senders.where(F.col("username").isNotNull()).groupBy("username").applyInPandasWithState(
-        _newest_message, "username string, name string, message string, latest_offset bigint",
-        "latest_offset bigint, name string, message string", "update", GroupStateTimeout.NoTimeout,
+    senders = pm.sender_messages(feed.select("feed_offset", "value"), keep=("feed_offset",)).where(F.col("username").isNotNull())
+    seen = senders.withColumn("at", F.current_timestamp()).groupBy("username").agg(
+        F.max(F.struct("feed_offset", "at", "name", "message")).alias("latest"), F.min("at").alias("since"), F.max("at").alias("last")
+    )
+    # All messages of a micro-batch carry its time, so the others only got older messages.
+    newer = seen.where(F.col("latest.at") == F.col("last")).select(
+        "username", "latest.name", "latest.message", F.col("latest.feed_offset").alias("latest_offset"), (F.col("since") == F.col("last")).alias("is_new")
     )
-    return _start(changed, run, _snapshot_handler(run, "changes"), "update")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            log = stores.read_batches(batch.sparkSession, run.path("changes"), MESSAGE_LOG_SCHEMA, before=batch_id)
+            known = log.join(batch.where("NOT is_new").select("username"), "username", "left_semi")
+            said = F.struct("name", "message")
+            before = known.groupBy("username").agg(F.max_by(said, "latest_offset").alias("before"))
+            changed = batch.join(before, "username", "left").where(F.col("before").isNull() | (F.col("before") != said))
+            stores.write_batch(changed.select(*MESSAGE_LOG_SCHEMA.fieldNames()), run.path("changes"), batch_id)
+        finally:
+            batch.unpersist()
+
+    return _start(newer, run, handle, "update")
 
 
 def running_word_count_job(feed: DataFrame, run: StreamRun) -> StreamingQuery:
