@@ -22,14 +22,12 @@ checkpoint without losing or repeating messages.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass, field, replace
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
 
 from .. import UNCATEGORIZED, schemas
@@ -50,7 +48,6 @@ EDGE_LOG_SCHEMA = StructType(
         StructField("first_offset", LongType(), True),
     ]
 )
-
 MESSAGE_LOG_SCHEMA = StructType(
     [
         StructField("username", StringType(), True),
@@ -490,38 +487,38 @@ EDGE_COUNT_SCHEMA = StructType(
 )
 
 
-def _grow_degree(key: tuple, ends: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Add a user's new edges to their degree; return how many, and the wedges they form with all edges there."""
-    before = state.get[0] if state.exists else 0
-    added = sum(len(part) for part in ends)
-    state.update((before + added,))
-    yield pd.DataFrame({"category": [key[0]], "ends": [added], "wedges": [added * before + added * (added - 1) // 2]})
+#: How many new edges a batch brought to a user.
+NEW_ENDS_SCHEMA = StructType([StructField("category", StringType(), True), StructField("node", LongType(), True), StructField("added", LongType(), True)])
 
 
 def edge_count_job(feed: DataFrame, rules: lb.LabelRules, run: StreamRun) -> StreamingQuery:
     """Keep each category's exact numbers of distinct loop-free edges and of wedges current.
 
-    The state holds each edge seen and each user's degree, so a batch costs work
-    in proportion to its new edges.  Version ``batch_id`` of ``totals`` is the
-    previous one plus what the batch adds.
+    The state holds each edge seen.  Each batch logs how many new edges its users got;
+    the sum of these is a user's degree, and each new edge forms a wedge with every
+    other edge there.  Version ``batch_id`` of ``totals`` is the previous one plus what
+    the batch adds.
     """
     new = feed_labelled_pairs(feed, rules).where("u != v").dropDuplicates(["category", "u", "v"])
-    ends = new.select("category", F.explode(F.array("u", "v")).alias("node"))
-    added = ends.groupBy("category", "node").applyInPandasWithState(
-        _grow_degree, "category string, ends bigint, wedges bigint", "degree bigint", "append", GroupStateTimeout.NoTimeout
-    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        increase = batch.select("category", (F.col("ends") / 2).alias("edges"), "wedges")
+        ends = batch.select("category", F.explode(F.array("u", "v")).alias("node")).groupBy("category", "node").agg(F.count(F.lit(1)).alias("added"))
+        stores.write_batch(ends, run.path("new_ends"), batch_id)
+        ends = spark.read.schema(NEW_ENDS_SCHEMA).parquet(f"{run.path('new_ends')}/batch_id={batch_id}")
+        earlier = stores.read_batches(spark, run.path("new_ends"), NEW_ENDS_SCHEMA, before=batch_id).join(ends, ["category", "node"], "left_semi")
+        degrees = earlier.groupBy("category", "node").agg(F.sum("added").alias("degree"))
+        increase = ends.join(degrees, ["category", "node"], "left").groupBy("category").agg(
+            F.expr("sum(added) div 2").alias("edges"), F.expr("sum(added * coalesce(degree, 0) + added * (added - 1) div 2)").alias("wedges")
+        )
         totals = _latest_below(spark, run.path("totals"), EDGE_COUNT_SCHEMA, batch_id).unionByName(increase).groupBy("category").agg(
-            F.sum("edges").cast("bigint").alias("edges"), F.sum("wedges").alias("wedges")
+            F.sum("edges").alias("edges"), F.sum("wedges").alias("wedges")
         )
         written = _write_version(totals, run.path("totals"), batch_id, EDGE_COUNT_SCHEMA)
         rows = mt.metric_rows(written, "num_edges", "edges", batch_id).unionByName(mt.metric_rows(written, "num_wedges", "wedges", batch_id))
         stores.upsert_metric_rows(spark, rows, run.path("metrics"), batch_id)
 
-    return _start(added, run, handle)
+    return _start(new, run, handle)
 
 
 # Triangles as they close ----------------------------------------------------------
