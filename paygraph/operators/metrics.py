@@ -155,6 +155,12 @@ def latest_metrics(history: DataFrame) -> DataFrame:
     return latest.select("metric", "category", "_m.value", "_m.batch_id")
 
 
+def latest_by_batch(history: DataFrame) -> DataFrame:
+    """``latest_metrics`` of each batch by itself; a batch in which every write failed keeps one row without a value."""
+    order = F.struct(F.col("value").isNotNull(), "written_at", "record_id")
+    return history.groupBy("metric", "category", "batch_id").agg(F.max_by("value", order).alias("value"))
+
+
 def keep_latest(rows: DataFrame) -> DataFrame:
     """One row per (metric, category): the one with the largest batch_id.
 

@@ -222,11 +222,13 @@ def maintain_profiles(spark: SparkSession, run: fj.StreamRun, grace: float = mn.
 def stream_store_maintenance(spark: SparkSession, data_dir: str, batches: int = 6) -> DataFrame:
     """Write edges, profiles and metrics in many batches, maintain their stores, and count what is left: (store, rows, folders).
 
-    The feed is first filed in ``batches`` parts by offset, which the streams take one by one.
+    The feed is first filed in ``batches`` parts, which the streams take one by one.
+    Each part has several files, so that many tasks share a batch.
     """
+    files = 8
     parts = stores.new_run_dir(spark, "feed_parts")
-    read_table(spark, data_dir, "payment_feed").repartitionByRange(batches, "feed_offset").write.parquet(parts)
-    feed, rules = read_feed_stream(spark, parts, max_files_per_trigger=1), _rules(spark, data_dir)
+    read_table(spark, data_dir, "payment_feed").repartitionByRange(batches * files, "feed_offset").write.parquet(parts)
+    feed, rules = read_feed_stream(spark, parts, max_files_per_trigger=files), _rules(spark, data_dir)
 
     edges = new_stream_run(spark, "maintained_edges")
     run_to_end(fj.dedup_edges_job(feed, rules, edges))
@@ -237,10 +239,9 @@ def stream_store_maintenance(spark: SparkSession, data_dir: str, batches: int =
     maintain_profiles(spark, profiles, grace=0)
     current = fj.read_profiles(spark, profiles) if stores.path_exists(spark, profiles.path("stored_profiles")) else stored
 
-    metrics, history = f"{stores.new_run_dir(spark, 'maintained_metrics')}/metrics", read_table(spark, data_dir, "metric_history")
-    for batch in sorted(r.batch_id for r in history.select("batch_id").distinct().collect()):  # one number per batch
-        stores.upsert_metric_rows(spark, mt.latest_metrics(history.where(F.col("batch_id") == batch)), metrics, batch)
-        mn.remove_versions(spark, metrics, grace=0)
+    metrics = f"{stores.new_run_dir(spark, 'maintained_metrics')}/metrics"
+    stores.upsert_metric_batches(spark, mt.latest_by_batch(read_table(spark, data_dir, "metric_history")), metrics)
+    mn.remove_versions(spark, metrics, grace=0)
 
     left = [
         ("edges", fj.read_edges(spark, edges), mn.count_folders(spark, edges.path("edges"), edges.path("corrections"))),

@@ -13,7 +13,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
@@ -293,3 +293,34 @@ def upsert_metric_rows(spark: SparkSession, rows: DataFrame, path: str, version:
     note_written(path, version)
     keep_latest(previous.unionByName(rows.select(*METRIC_SCHEMA.fieldNames()))).write.mode("overwrite").parquet(target)
     return target
+
+
+def upsert_metric_batches(spark: SparkSession, rows: DataFrame, path: str) -> None:
+    """Merge the metric rows of many batches, each ``batch_id`` as a version of its own.
+
+    The versions are those that ``upsert_metric_rows`` writes if it gets one batch
+    after the other, but one job writes them all.  ``rows`` has one row per
+    ``(metric, category)`` key and batch.
+    """
+    batches = rows.select(F.col("batch_id").alias("version")).distinct()
+    ends = batches.agg(F.min("version").alias("first"), F.max("version").alias("last")).first()
+    if ends.first is None:
+        return
+    older = [v for v in versions(spark, path) if v < ends.first]
+    rows = rows.select(*METRIC_SCHEMA.fieldNames())
+    if older:
+        rows = rows.unionByName(spark.read.schema(METRIC_SCHEMA).parquet(f"{path}/version={older[-1]:08d}"))
+    rows = rows.where(F.col("value").isNotNull())
+    # Every key in every version, with the last value written up to there.
+    wanted = rows.select("metric", "category").distinct().crossJoin(batches)
+    written = rows.select("metric", "category", F.col("batch_id").alias("version"), F.struct("value", "batch_id").alias("_m"))
+    so_far = Window.partitionBy("metric", "category").orderBy("version").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    both = wanted.unionByName(written, allowMissingColumns=True).select(
+        "metric", "category", "version", F.col("_m").isNull().alias("_wanted"), F.last("_m", ignorenulls=True).over(so_far).alias("_m")
+    )
+    snapshots = both.where(F.col("_wanted") & F.col("_m").isNotNull())
+    snapshots = snapshots.select("metric", "category", "_m.value", "_m.batch_id", F.format_string("%08d", "version").alias("version"))
+    for version in (ends.first, ends.last):
+        note_written(path, version)
+    writer = snapshots.repartition("version").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("version").parquet(path)

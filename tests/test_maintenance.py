@@ -57,6 +57,21 @@ def test_each_bucket_keeps_its_newest_versions(spark, tmp_path):
         assert stores.versions(spark, path) == [1, 4, 5]
 
 
+def test_metric_batches_written_at_once_equal_one_after_the_other(spark, tmp_path):
+    rows = [("m", "x", 1.0, 1), ("m", None, 2.0, 1), ("m", "x", None, 2), ("n", "x", 3.0, 4), ("m", "x", 5.0, 4), ("m", None, 6.0, 9)]
+    history = spark.createDataFrame(rows, stores.METRIC_SCHEMA)
+    paths = [str(tmp_path / name) for name in ("each", "all")]
+    for path in paths:
+        stores.upsert_metric_rows(spark, spark.createDataFrame([("old", "x", 7.0, 0)], stores.METRIC_SCHEMA), path, 0)
+    for batch in (1, 2, 4, 9):
+        stores.upsert_metric_rows(spark, history.where(f"batch_id = {batch}"), paths[0], batch)
+    for _ in range(2):  # a second run changes nothing
+        stores.upsert_metric_batches(spark, history, paths[1])
+        read = lambda path, v: sorted(map(str, spark.read.schema(stores.METRIC_SCHEMA).parquet(f"{path}/version={v:08d}").collect()))
+        assert stores.versions(spark, paths[1]) == stores.versions(spark, paths[0]) == [0, 1, 2, 4, 9]
+        assert all(read(paths[1], v) == read(paths[0], v) for v in (0, 1, 2, 4, 9))
+
+
 def test_maintained_stores_hold_what_the_queries_return(spark, sf_small):
     left = {r.store: r for r in sq.stream_store_maintenance(spark, sf_small, batches=4).collect()}
     assert left["edges"].rows == sq.stream_dedup_category_edges(spark, sf_small).count()
