@@ -129,3 +129,11 @@ def test_a_hub_costs_no_more_than_the_sample(spark):
     star = spark.range(1, 30_001).selectExpr("'food' AS category", "0L AS u", "id AS v", "id AS seq")
     sample = sp.sample_wedges(star, k=500)
     assert sample.where("centre = 0 AND a < b AND seq = b").distinct().count() == 500
+
+
+def test_wedge_joins_broadcast_no_edges(spark):
+    graph = g.simple_graph(edges_df(spark, TOYS["fan"][0]))
+    wedges = g.wedges(graph)
+    for listed, joins in ((wedges, 1), (g.closed_wedges(wedges, graph), 2)):
+        plan = listed._jdf.queryExecution().sparkPlan().toString()
+        assert plan.count("SortMergeJoin") == joins
