@@ -174,7 +174,7 @@ def ingest_bus(spark: SparkSession, records: DataFrame) -> DataFrame:
     return spark.read.schema(schemas.BUS_FEED).parquet(run.path("feed"))
 
 
-def publish_archive(spark: SparkSession, archive_path: str, run: fj.StreamRun, files_per_trigger: int = 8) -> None:
+def publish_archive(spark: SparkSession, archive_path: str, run: fj.StreamRun, files_per_trigger: int | None = None) -> None:
     """Publish the whole archive as feed messages, one month after the other.
 
     Each month has its own checkpoint: a rerun goes on where the last one
@@ -184,7 +184,7 @@ def publish_archive(spark: SparkSession, archive_path: str, run: fj.StreamRun, f
     archive = spark.read.schema(schemas.ARCHIVE).parquet(archive_path)
     months = sorted(r.archive_month for r in archive.select("archive_month").distinct().collect())
     for rank, month in enumerate(months):
-        lines = read_month_stream(spark, archive_path, month, files_per_trigger)
+        lines = read_month_stream(spark, archive_path, month, files_per_trigger, len(months))
         run_to_end(fj.backfill_job(lines, month, rank, run))
 
 

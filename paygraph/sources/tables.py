@@ -61,14 +61,16 @@ def stream_path(spark: SparkSession, path: str) -> str:
 BATCH_BYTES = 256 << 20
 
 
-def read_table_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_table_stream(
+    spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """A Parquet table read as a stream with a declared schema.
 
     A micro-batch costs some seconds however little it holds, so by default it
-    takes files up to ``BATCH_BYTES`` in all: many small files share one, and the
+    takes files up to ``batch_bytes`` in all: many small files share one, and the
     number of batches follows the size of the table, not the number of its files.
     """
-    limit = ("maxBytesPerTrigger", BATCH_BYTES) if max_files_per_trigger is None else ("maxFilesPerTrigger", max_files_per_trigger)
+    limit = ("maxBytesPerTrigger", batch_bytes) if max_files_per_trigger is None else ("maxFilesPerTrigger", max_files_per_trigger)
     return spark.readStream.schema(schema).option(*limit).parquet(stream_path(spark, path))
 
 
@@ -81,12 +83,17 @@ def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return read_table_stream(spark, path, schemas.FEED, max_files_per_trigger)
 
 
-def read_month_stream(spark: SparkSession, path: str, month: str, max_files_per_trigger: int) -> DataFrame:
-    """One month of the archive as a stream; of an archive laid out by month, only that month's folder is read."""
+def read_month_stream(spark: SparkSession, path: str, month: str, max_files_per_trigger: int | None = None, months: int = 1) -> DataFrame:
+    """One month of the archive as a stream; of an archive laid out by month, only that month's folder is read.
+
+    Otherwise each month reads all files and keeps about one in ``months`` of their
+    lines, so a micro-batch takes as many times more of them.
+    """
     folder = f"{path}/archive_month={month}"
     if _is_dir(spark, folder):
         return read_table_stream(spark, folder, "line_id bigint, value string", max_files_per_trigger)
-    return read_table_stream(spark, path, schemas.ARCHIVE, max_files_per_trigger).where(F.col("archive_month") == month)
+    lines = read_table_stream(spark, path, schemas.ARCHIVE, max_files_per_trigger, BATCH_BYTES * months)
+    return lines.where(F.col("archive_month") == month)
 
 
 def read_bus_stream(spark: SparkSession, servers: str, topic: str, **options: str) -> DataFrame:

@@ -242,6 +242,16 @@ def test_small_files_share_a_batch(spark, sf_small, tmp_path):
     assert batches(spark, r.path("counts")) == 1
 
 
+def test_small_archive_files_share_a_batch(spark, sf_small, tmp_path):
+    path, r = str(tmp_path / "archive"), run(spark, tmp_path, "backfill")
+    archive = read_table(spark, sf_small, "payment_archive").where(F.col("archive_month") < "2016_03")
+    archive.repartition(12).write.parquet(path)
+    sq.publish_archive(spark, path, r)
+    assert [batches(spark, str(month)) for month in sorted(Path(r.path("feed")).iterdir())] == [1, 1]
+    feed = spark.read.schema(sq.PUBLISHED_SCHEMA).parquet(r.path("feed"))
+    assert diff(feed.select("archive_month", "value").collect(), archive.select("archive_month", "value").collect()) == ""
+
+
 def test_backfill_takes_any_line_ids(spark, tmp_path):
     lines = [(-5, "2020_01", "a"), (1 << 62, "2020_01", "b"), (7, "2020_02", "c"), (1 << 41, "2020_02", "c"), (3, "2020_03", "d")]
     path, r = str(tmp_path / "archive"), run(spark, tmp_path, "backfill")
