@@ -92,6 +92,13 @@ def _unpacked(table: pa.Table, name: str, kind) -> np.ndarray:
     return np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
 
 
+def among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    """Which ``values`` occur in ``ordered``, an ascending array; costs no pass over the latter."""
+    if not len(ordered):
+        return np.zeros(len(values), bool)
+    return ordered[np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)] == values
+
+
 def _runs(starts: np.ndarray, ends: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Maximal runs of the bytes that the spans cover, none across ``offsets``."""
     change = np.zeros(int(offsets[-1]) + 1, np.int64)
@@ -168,7 +175,8 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         ids, keys = _unpacked(marks, "ids", np.int64), _unpacked(marks, "keys", np.uint64)
         copied = _unpacked(marks, "copied", bool)
         marked = keys ^ mixed(ids.view(np.uint64))
-        copies, others = marked[copied], marked[~copied]
+        # A group has many slices of text and up to one mark per phrase, so the marks are sorted once for all slices.
+        copies, others = np.sort(marked[copied]), np.sort(marked[~copied])
         out = []
         for batch in texts.select(["text", "doc_id", "text_hash"]).combine_chunks().to_batches() if len(ids) else []:
             for part in by_bytes(batch, "text"):
@@ -176,8 +184,9 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 triggers, phrases, starts, ends = parse(data, offsets, length)
                 rows = np.searchsorted(offsets, starts, side="right") - 1
                 own = _keys(triggers, phrases) ^ mixed(part.column(1).to_numpy().view(np.uint64)[rows])
-                a, b = _runs(*(x[np.isin(own, copies)] for x in (starts, ends)), offsets)
-                n, fetch = len(a), np.flatnonzero(np.isin(own, others))
+                copy = among(own, copies)
+                a, b = _runs(*(x[copy] for x in (starts, ends)), offsets)
+                n, fetch = len(a), np.flatnonzero(among(own, others))
                 a, b = np.concatenate([a, starts[fetch]]), np.concatenate([b, ends[fetch]])
                 row = np.searchsorted(offsets, a, side="right") - 1
                 text = data.tobytes()

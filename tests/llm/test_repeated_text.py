@@ -1,10 +1,12 @@
 from __future__ import annotations
 
 import random
+import time
 
+import numpy as np
 from sample_docs import documents
 
-from paygraph.llm.repeated_text import LENGTH, cut_repeated
+from paygraph.llm.repeated_text import LENGTH, among, cut_repeated
 
 
 def plain_cut(rows):
@@ -55,3 +57,13 @@ def test_rows_with_equal_or_null_ids(spark):
 
 def test_empty_table(spark):
     assert cut_repeated(documents(spark, ["a"]).limit(0)).count() == 0
+
+
+def test_looking_up_a_slice_of_text_costs_no_pass_over_all_marks():
+    marks = np.arange(0, 8_000_000, 2, dtype=np.uint64) * np.uint64(1 << 40)
+    began = time.perf_counter()
+    for i in range(300):
+        near = marks[i * 9000 : i * 9000 + 500]
+        assert among(near, marks).all() and not among(near + np.uint64(1), marks).any()
+    assert time.perf_counter() - began < 10  # a pass for each lookup takes over a minute
+    assert not among(marks[-1:] + np.uint64(1), marks).any() and not among(marks[:3], marks[:0]).any()
