@@ -24,6 +24,7 @@ LONGEST_PIECE = 6
 BLOCK_ITEMS = 5_000
 #: Words around candidates that are compared at once.
 _REGION_WORDS = 200_000
+#: The largest table of keys has two to the power of this many places.
 _TABLE_BITS = 22
 
 
@@ -56,6 +57,18 @@ class Pieces(NamedTuple):
     places: np.ndarray
     table: np.ndarray
 
+    def near(self, keys: np.ndarray) -> np.ndarray:
+        """Where ``keys`` has those that the table does not rule out."""
+        return np.flatnonzero(self.table[keys >> np.uint64(65 - len(self.table).bit_length())])
+
+
+def key_table(keys: np.ndarray) -> np.ndarray:
+    """Marks the first bits of ``keys``.  It has 32 places or more for each key up to its largest size; small tables stay in the processor's cache."""
+    bits = min(_TABLE_BITS, max(10, len(keys).bit_length() + 5))
+    table = np.zeros(1 << bits, bool)
+    table[keys >> np.uint64(64 - bits)] = True
+    return table
+
 
 class Items(NamedTuple):
     """Benchmark items as word hashes, with the most edits that each may have and the pieces by length."""
@@ -81,9 +94,7 @@ class Items(NamedTuple):
         out = {}
         for length, found in self.pieces.items():
             keys, items, places = (np.array(x, kind) for x, kind in zip(zip(*sorted(found)), (np.uint64, np.int64, np.int64)))
-            table = np.zeros(1 << _TABLE_BITS, bool)
-            table[keys >> np.uint64(64 - _TABLE_BITS)] = True
-            out[length] = Pieces(keys, items, places, table)
+            out[length] = Pieces(keys, items, places, key_table(keys))
         return out
 
     def candidates(self, words: np.ndarray, offsets: np.ndarray, lookups: dict[int, Pieces]) -> np.ndarray:
@@ -94,7 +105,7 @@ class Items(NamedTuple):
         found = [np.zeros((3, 0), np.int64)]
         for length, pieces in lookups.items():
             keys = run_keys(words, length)
-            at = np.flatnonzero(pieces.table[keys >> np.uint64(64 - _TABLE_BITS)])
+            at = pieces.near(keys)
             first = np.searchsorted(pieces.keys, keys[at], side="left")
             n = np.searchsorted(pieces.keys, keys[at], side="right") - first
             which, at = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum()), np.repeat(at, n)

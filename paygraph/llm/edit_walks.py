@@ -33,7 +33,6 @@ WALKS = 5
 SAMPLES, SAMPLED_STEPS, STEP_GAP = 8, 4, 2
 #: Words that the walk must have moved on between the first and the last of them.
 LEAST_MOVES = 2
-_TABLE_BITS = 22
 _ODD = 0x9E3779B97F4A7C15
 
 
@@ -60,30 +59,37 @@ def walk_moves(words: np.ndarray, least: int) -> tuple[np.ndarray, list[np.ndarr
 
 
 def walk_keys(words: np.ndarray, moves: list[np.ndarray], starts: np.ndarray, least: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """For each walk and sample: the keys, their windows (as places in ``starts``), and the places of the first and last word in them.
+    """For each walk and sample: the key of each window, and the places of the first and last word in it.
 
     ``least`` is the length class.  A window has three quarters of its words, so that
     an item holds a whole one wherever it starts, if there is a window at every
-    ``least // 4`` words.
+    ``least // 4`` words.  Only keys that are ``telling`` count.
     """
     firsts = np.random.default_rng(least).integers(0, steps_of(least) - STEP_GAP * (SAMPLED_STEPS - 1), (WALKS, SAMPLES))
     for walk in range(WALKS):
-        at, read = starts, []
-        for step in range(int(firsts[walk].max()) + STEP_GAP * (SAMPLED_STEPS - 1) + 1):
-            read.append(at)
+        sampled = {first: range(first, first + STEP_GAP * SAMPLED_STEPS, STEP_GAP) for first in np.unique(firsts[walk]).tolist()}
+        wanted = {step for steps in sampled.values() for step in steps}
+        at, places, read = starts, {}, {}
+        for step in range(max(wanted) + 1):
+            if step in wanted:
+                # Samples of a walk share most of their words.
+                places[step], read[step] = at, words[at]
             move = moves[walk][at]
             move >>= step % 64
             move &= 1
             move += at
             at = move
-        for first in np.unique(firsts[walk]).tolist():
-            places = read[first : first + STEP_GAP * SAMPLED_STEPS : STEP_GAP][:SAMPLED_STEPS]
-            # A walk that stayed where it was has read too little to tell texts apart.
-            telling = np.flatnonzero(places[-1] - places[0] >= LEAST_MOVES)
-            keys = np.full(len(telling), (least * WALKS + walk) * 1000 + first, np.uint64)
-            for place in places:
-                keys = keys * np.uint64(_ODD) + words[place[telling]]
-            yield mixed(keys), telling, places[0][telling], places[-1][telling]
+        for first, steps in sampled.items():
+            keys = read[first] + np.uint64((least * WALKS + walk) * 1000 + first)
+            for step in steps[1:]:
+                keys *= np.uint64(_ODD)
+                keys += read[step]
+            yield keys, places[first], places[steps[-1]]
+
+
+def telling(first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Whether keys with words from ``first`` to ``last`` tell texts apart; a walk that stayed where it was has read too little."""
+    return last - first >= LEAST_MOVES
 
 
 class Lookups(NamedTuple):
@@ -116,25 +122,25 @@ class WalkedItems(dc.Items):
         owner = np.repeat(np.arange(len(members)), shifts)
         starts = begins[owner] + np.tile(np.arange(shifts), len(members))
         found = []
-        for keys, window, first, last in walk_keys(*walk_moves(np.concatenate([self.words[i] for i in members]), least), starts, least):
-            item = owner[window]
-            inside = last < ends[item]
-            found.append((keys[inside], members[item[inside]], (first - begins[item])[inside]))
+        for keys, first, last in walk_keys(*walk_moves(np.concatenate([self.words[i] for i in members]), least), starts, least):
+            kept = (last < ends[owner]) & telling(first, last)
+            found.append((keys[kept], members[owner[kept]], (first - begins[owner])[kept]))
         keys, items, places = (np.concatenate(x) for x in zip(*found))
         order = np.argsort(keys)
-        table = np.zeros(1 << _TABLE_BITS, bool)
-        table[keys >> np.uint64(64 - _TABLE_BITS)] = True
-        return dc.Pieces(keys[order], items[order], places[order], table)
+        return dc.Pieces(keys[order], items[order], places[order], dc.key_table(keys))
 
     def candidates(self, words: np.ndarray, offsets: np.ndarray, lookups: Lookups) -> np.ndarray:
         """Distinct rows (item, text, stretch), as from pieces, for all shared pieces and keys."""
         found = [super().candidates(words, offsets, lookups.pieces).T]
         padded, moves = walk_moves(words, max(lookups.walks, default=0))
         for least, known in lookups.walks.items():
-            for keys, _, at, _ in walk_keys(padded, moves, np.arange(0, len(words), least // 4), least):
-                near = np.flatnonzero(known.table[keys >> np.uint64(64 - _TABLE_BITS)])
+            for keys, at, last in walk_keys(padded, moves, np.arange(0, len(words), least // 4), least):
+                near = known.near(keys)
+                near = near[telling(at[near], last[near])]
                 first = np.searchsorted(known.keys, keys[near], side="left")
                 n = np.searchsorted(known.keys, keys[near], side="right") - first
+                if not n.any():
+                    continue
                 which, at = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum()), np.repeat(at[near], n)
                 item, text = known.items[which], np.searchsorted(offsets, at, side="right") - 1
                 found.append(np.stack([item, text, (at - offsets[text] - known.places[which]) // (self.limits[item] + 1)]))

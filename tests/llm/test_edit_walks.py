@@ -7,6 +7,7 @@ import pytest
 from sample_docs import documents
 from test_decontamination import plain_distance
 
+from paygraph.llm.decontamination import key_table
 from paygraph.llm.edit_walks import drop_contaminated, find_leaks
 
 EDITS = 0.2
@@ -52,3 +53,10 @@ def test_clean_and_odd_documents_stay(spark, odd_texts):
     assert kept == {r.doc_id for r in docs.collect()} - set(range(len(texts)))
     assert drop_contaminated(docs, benchmark.limit(0)).count() == docs.count()
     assert drop_contaminated(docs.limit(0), benchmark).count() == 0
+
+
+def test_tables_of_few_keys_are_small():
+    keys = np.random.default_rng(4).integers(0, 1 << 64, 1000, np.uint64)
+    table = key_table(keys)
+    assert table[keys >> np.uint64(65 - len(table).bit_length())].all()
+    assert 32 * len(keys) <= len(table) <= 64 * len(keys)
