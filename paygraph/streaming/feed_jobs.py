@@ -25,7 +25,7 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
@@ -58,13 +58,23 @@ MESSAGE_LOG_SCHEMA = StructType(
 )
 
 
+#: Partitions of a job's state.  Each is opened and committed in every micro-batch, however little it got, and a
+#: micro-batch of a file feed holds up to 256 MB: about 8 MB for each.
+STATE_PARTITIONS = 32
+
+
 @dataclass(frozen=True)
 class StreamRun:
-    """Where a streaming job keeps its output and checkpoint, and how it triggers."""
+    """Where a streaming job keeps its output and checkpoint, and how it triggers.
+
+    ``state_partitions`` counts from a checkpoint's first run on; a feed that
+    needs far more state than one machine's disk per partition wants more of them.
+    """
 
     out: str
     checkpoint: str
     trigger: dict = field(default_factory=lambda: {"availableNow": True})
+    state_partitions: int = STATE_PARTITIONS
 
     def path(self, name: str) -> str:
         return f"{self.out}/{name}"
@@ -99,6 +109,22 @@ def _start(
     return writer.trigger(**run.trigger).foreachBatch(handler).start()
 
 
+def _start_with_state(df: DataFrame, run: StreamRun, handler: Callable[[DataFrame, int], None], output_mode: str) -> StreamingQuery:
+    """``_start`` for a query that keeps state, in ``run.state_partitions`` parts or fewer.
+
+    The query takes the number of shuffle partitions over when it starts, for all
+    that runs in a batch's own session.  That session never merges small partitions
+    either, so handlers read what they have written in the session of the feed.
+    """
+    conf, key = df.sparkSession.conf, "spark.sql.shuffle.partitions"
+    usual = conf.get(key)
+    conf.set(key, str(min(int(usual), run.state_partitions)))
+    try:
+        return _start(df, run, handler, output_mode)
+    finally:
+        conf.set(key, usual)
+
+
 # Stateless feed transforms ------------------------------------------------------
 
 def feed_strict_payments(feed: DataFrame) -> DataFrame:
@@ -123,11 +149,10 @@ def feed_words(feed: DataFrame) -> DataFrame:
 
 # Running totals -------------------------------------------------------------------
 
-def _snapshot_handler(run: StreamRun, name: str, metrics: Callable[[DataFrame, int], DataFrame] | None = None):
+def _snapshot_handler(spark: SparkSession, run: StreamRun, name: str, metrics: Callable[[DataFrame, int], DataFrame] | None = None):
     """Write each batch's complete result as partition ``batch_id`` and upsert its metrics."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         stores.write_batch(batch, run.path(name), batch_id)
         if metrics is not None:
             written = spark.read.parquet(f"{run.path(name)}/batch_id={batch_id}")
@@ -143,7 +168,7 @@ def payment_count_job(feed: DataFrame, run: StreamRun) -> StreamingQuery:
     def metric(df: DataFrame, batch_id: int) -> DataFrame:
         return mt.metric_rows(df, "num_payments", "n", batch_id, category_col=None)
 
-    return _start(counts, run, _snapshot_handler(run, "counts", metric), "complete")
+    return _start_with_state(counts, run, _snapshot_handler(feed.sparkSession, run, "counts", metric), "complete")
 
 
 def label_coverage_job(feed: DataFrame, rules: lb.LabelRules, run: StreamRun) -> StreamingQuery:
@@ -156,7 +181,7 @@ def label_coverage_job(feed: DataFrame, rules: lb.LabelRules, run: StreamRun) ->
     def metric(df: DataFrame, batch_id: int) -> DataFrame:
         return mt.metric_rows(df, "label_coverage", "coverage", batch_id, category_col=None)
 
-    return _start(coverage, run, _snapshot_handler(run, "coverage", metric), "complete")
+    return _start_with_state(coverage, run, _snapshot_handler(feed.sparkSession, run, "coverage", metric), "complete")
 
 
 def category_count_job(feed: DataFrame, rules: lb.LabelRules, run: StreamRun) -> StreamingQuery:
@@ -168,7 +193,7 @@ def category_count_job(feed: DataFrame, rules: lb.LabelRules, run: StreamRun) ->
     def metric(df: DataFrame, batch_id: int) -> DataFrame:
         return mt.metric_rows(df, "num_labelled", "n", batch_id)
 
-    return _start(counts, run, _snapshot_handler(run, "counts", metric), "complete")
+    return _start_with_state(counts, run, _snapshot_handler(feed.sparkSession, run, "counts", metric), "complete")
 
 
 def latest_message_job(feed: DataFrame, run: StreamRun) -> StreamingQuery:
@@ -190,23 +215,23 @@ def latest_message_job(feed: DataFrame, run: StreamRun) -> StreamingQuery:
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            log = stores.read_batches(batch.sparkSession, run.path("changes"), MESSAGE_LOG_SCHEMA, before=batch_id)
+            log = stores.read_batches(feed.sparkSession, run.path("changes"), MESSAGE_LOG_SCHEMA, before=batch_id)
             known = log.join(batch.where("NOT is_new").select("username"), "username", "left_semi")
             said = F.struct("name", "message")
             before = known.groupBy("username").agg(F.max_by(said, "latest_offset").alias("before"))
-            changed = batch.join(before, "username", "left").where(F.col("before").isNull() | (F.col("before") != said))
+            changed = before.join(batch, "username", "right").where(F.col("before").isNull() | (F.col("before") != said))
             stores.write_batch(changed.select(*MESSAGE_LOG_SCHEMA.fieldNames()), run.path("changes"), batch_id)
         finally:
             batch.unpersist()
 
-    return _start(newer, run, handle, "update")
+    return _start_with_state(newer, run, handle, "update")
 
 
 def running_word_count_job(feed: DataFrame, run: StreamRun) -> StreamingQuery:
     """Running word counts of the feed; each batch logs the words it changed."""
     words = feed_words(feed).select(F.explode(F.split(F.col("message"), " ", -1)).alias("word"))
     counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    return _start(counts, run, _snapshot_handler(run, "changes"), "update")
+    return _start_with_state(counts, run, _snapshot_handler(feed.sparkSession, run, "changes"), "update")
 
 
 # Per-batch logs ----------------------------------------------------------------
@@ -251,24 +276,24 @@ def changed_edges(pairs: DataFrame) -> DataFrame:
     return changed.select("category", "u", "v", F.col("first.seq").alias("first_offset"), (F.col("since") == F.col("last")).alias("is_new"))
 
 
-def _log_new_edges(batch: DataFrame, run: StreamRun, batch_id: int) -> DataFrame:
-    """Write this batch's new edges and corrected offsets as partitions ``batch_id`` of their logs; return the new edges."""
+def _log_new_edges(spark: SparkSession, batch: DataFrame, run: StreamRun, batch_id: int) -> DataFrame:
+    """Write this batch's new edges and corrected offsets as partitions ``batch_id`` of their logs; return the new edges, read by ``spark``."""
     batch = batch.persist()
     try:
         for log, rows in (("edges", batch.where("is_new")), ("corrections", batch.where("NOT is_new"))):
             stores.write_batch(rows.select(*EDGE_LOG_SCHEMA.fieldNames()), run.path(log), batch_id)
     finally:
         batch.unpersist()
-    return batch.sparkSession.read.schema(EDGE_LOG_SCHEMA).parquet(f"{run.path('edges')}/batch_id={batch_id}")
+    return spark.read.schema(EDGE_LOG_SCHEMA).parquet(f"{run.path('edges')}/batch_id={batch_id}")
 
 
 def dedup_edges_job(feed: DataFrame, rules: lb.LabelRules, run: StreamRun) -> StreamingQuery:
     """Pass each labelled undirected pair once per category, for all time."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _log_new_edges(batch, run, batch_id)
+        _log_new_edges(feed.sparkSession, batch, run, batch_id)
 
-    return _start(changed_edges(feed_labelled_pairs(feed, rules)), run, handle, "update")
+    return _start_with_state(changed_edges(feed_labelled_pairs(feed, rules)), run, handle, "update")
 
 
 def read_edges(spark, run: StreamRun) -> DataFrame:
@@ -301,9 +326,9 @@ def transitivity_job(
     """Keep each category's distinct edge count and transitivity estimate current; see ``update_estimate``."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        update_estimate(_log_new_edges(batch, run, batch_id), run, batch_id, k_edges, k_wedges, seed)
+        update_estimate(_log_new_edges(feed.sparkSession, batch, run, batch_id), run, batch_id, k_edges, k_wedges, seed)
 
-    return _start(changed_edges(feed_labelled_pairs(feed, rules)), run, handle, "update")
+    return _start_with_state(changed_edges(feed_labelled_pairs(feed, rules)), run, handle, "update")
 
 
 def update_estimate(new: DataFrame, run: StreamRun, batch_id: int, k_edges: int, k_wedges: int, seed: int) -> None:
@@ -502,7 +527,7 @@ def edge_count_job(feed: DataFrame, rules: lb.LabelRules, run: StreamRun) -> Str
     new = feed_labelled_pairs(feed, rules).where("u != v").dropDuplicates(["category", "u", "v"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+        spark = feed.sparkSession
         ends = batch.select("category", F.explode(F.array("u", "v")).alias("node")).groupBy("category", "node").agg(F.count(F.lit(1)).alias("added"))
         stores.write_batch(ends, run.path("new_ends"), batch_id)
         ends = spark.read.schema(NEW_ENDS_SCHEMA).parquet(f"{run.path('new_ends')}/batch_id={batch_id}")
@@ -518,7 +543,7 @@ def edge_count_job(feed: DataFrame, rules: lb.LabelRules, run: StreamRun) -> Str
         rows = mt.metric_rows(written, "num_edges", "edges", batch_id).unionByName(mt.metric_rows(written, "num_wedges", "wedges", batch_id))
         stores.upsert_metric_rows(spark, rows, run.path("metrics"), batch_id)
 
-    return _start(new, run, handle)
+    return _start_with_state(new, run, handle, "append")
 
 
 # Triangles as they close ----------------------------------------------------------
@@ -531,11 +556,11 @@ def closed_triangles_job(feed: DataFrame, rules: lb.LabelRules, run: StreamRun)
     """Log each triangle of a category's graph once, in the batch that completes it; ``read_triangles`` reads them."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new = _log_new_edges(batch, run, batch_id)
-        known = stores.read_batches(batch.sparkSession, run.path("edges"), EDGE_LOG_SCHEMA, before=batch_id + 1)
+        new = _log_new_edges(feed.sparkSession, batch, run, batch_id)
+        known = stores.read_batches(feed.sparkSession, run.path("edges"), EDGE_LOG_SCHEMA, before=batch_id + 1)
         stores.write_batch(completed_triangles(new, known, batch_id), run.path("triangles"), batch_id)
 
-    return _start(changed_edges(feed_labelled_pairs(feed, rules)), run, handle, "update")
+    return _start_with_state(changed_edges(feed_labelled_pairs(feed, rules)), run, handle, "update")
 
 
 def completed_triangles(new: DataFrame, known: DataFrame, batch_id: int) -> DataFrame:

@@ -311,6 +311,14 @@ def test_estimate_over_many_batches_is_right_on_average(spark, tmp_path):
             assert sum(estimates) / 150 == pytest.approx(exact.transitivity, abs=0.05)
 
 
+def test_state_has_as_many_parts_as_asked_for(spark, feed_files, tmp_path):
+    r = fj.StreamRun(out=str(tmp_path / "words"), checkpoint=str(tmp_path / "words" / "_checkpoint"), state_partitions=3)
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    sq.run_to_end(fj.running_word_count_job(stream(spark, feed_files / "all"), r))
+    assert sum(p.name.isdigit() for p in (Path(r.checkpoint) / "state" / "0").iterdir()) == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == usual != "3"
+
+
 def test_estimate_stream_writes_its_metrics(spark, sf_small, feed_files, rules, tmp_path):
     r = run(spark, tmp_path, "tr")
     sq.run_to_end(fj.transitivity_job(stream(spark, feed_files / "all"), rules, r, 25, 30, seed=11))
