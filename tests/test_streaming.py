@@ -319,6 +319,17 @@ def test_state_has_as_many_parts_as_asked_for(spark, feed_files, tmp_path):
     assert spark.conf.get("spark.sql.shuffle.partitions") == usual != "3"
 
 
+def test_triangles_with_few_parts_of_state(spark, rules, tmp_path):
+    # Made-up payments in which each of eight users pays every other one.
+    value = lambda a, b: json.dumps({"actor": {"id": str(a)}, "transactions": [{"target": {"id": str(b)}}], "message": "pizza"})
+    rows = [(a * 8 + b, 0, None, value(a, b)) for a in range(8) for b in range(a)]
+    spark.createDataFrame(rows, schemas.FEED).coalesce(1).write.parquet(str(tmp_path / "made"))
+    r = fj.StreamRun(out=str(tmp_path / "out"), checkpoint=str(tmp_path / "out" / "_checkpoint"), state_partitions=3)
+    sq.run_to_end(fj.closed_triangles_job(stream(spark, tmp_path / "made"), rules, r))
+    assert fj.read_triangles(spark, r).count() == 56
+    assert sum(p.name.isdigit() for p in (Path(r.checkpoint) / "state" / "0").iterdir()) == 3
+
+
 def test_estimate_stream_writes_its_metrics(spark, sf_small, feed_files, rules, tmp_path):
     r = run(spark, tmp_path, "tr")
     sq.run_to_end(fj.transitivity_job(stream(spark, feed_files / "all"), rules, r, 25, 30, seed=11))
