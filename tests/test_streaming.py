@@ -311,6 +311,10 @@ def test_estimate_over_many_batches_is_right_on_average(spark, tmp_path):
             assert sum(estimates) / 150 == pytest.approx(exact.transitivity, abs=0.05)
 
 
+def part_files(folder: str) -> int:
+    return len(list(Path(folder).glob("part-*.parquet")))
+
+
 def test_state_has_as_many_parts_as_asked_for(spark, feed_files, tmp_path):
     r = fj.StreamRun(out=str(tmp_path / "words"), checkpoint=str(tmp_path / "words" / "_checkpoint"), state_partitions=3)
     usual = spark.conf.get("spark.sql.shuffle.partitions")
@@ -330,6 +334,12 @@ def test_triangles_with_few_parts_of_state(spark, rules, tmp_path):
     assert sum(p.name.isdigit() for p in (Path(r.checkpoint) / "state" / "0").iterdir()) == 3
 
 
+def test_small_samples_share_a_file(spark, feed_files, rules, tmp_path):
+    r = run(spark, tmp_path, "samples")
+    sq.run_to_end(fj.transitivity_job(read_feed_stream(spark, str(feed_files / "all")), rules, r))
+    assert part_files(f"{r.path('edge_sample')}/version=00000000") == 1
+
+
 def test_estimate_stream_writes_its_metrics(spark, sf_small, feed_files, rules, tmp_path):
     r = run(spark, tmp_path, "tr")
     sq.run_to_end(fj.transitivity_job(stream(spark, feed_files / "all"), rules, r, 25, 30, seed=11))
