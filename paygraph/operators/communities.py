batch_maximal_cliques: search many users' contacts per Arrow batch

Symptom: batch_maximal_cliques spent most of its time in one Python stage, although most users have only one or a few triangles.
Evidence: over 0.09 GB of archive, that stage took 84 s for 56,481 triangles; nearly all of it was the cost of making a pandas table for each user and turning its result back.
Fix: triangles are dealt and sorted by user as before, but the search reads them as a stream of Arrow batches and sends the cliques of many users together. It holds the contacts of one user at a time.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1587 -> 772 s, shuffle 0.38 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 1.25 GB, longest task 113 -> 33 s, peak JVM execution memory of a task 126 -> 126 MB; at 6 GB of input CPU 6880 -> 2700 s, shuffle 2.39 -> 2.37 GB, spill 0.00 -> 0.00 GB, read 7.42 -> 7.40 GB, longest task 375 -> 37 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1772 -> 809 s, shuffle 0.38 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 1.25 GB, longest task 127 -> 37 s, peak JVM execution memory of a task 126 -> 126 MB.

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import batched, groupby
+from operator import itemgetter
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,9 @@ from ..functions.planning import staged
 from .components import connected_components
 from .graph import triangles
 
+#: Cliques in one Arrow batch of results.
+BATCH_ROWS = 10_000
+
 
 def connected_groups(graph: DataFrame) -> DataFrame:
     """(category, node, group_id, group_size) for every user of the simple graph.
@@ -38,7 +43,8 @@ def maximal_cliques(graph: DataFrame, **skew_opts) -> DataFrame:
     the many low-ranked contacts of a hub collapse into few sets.
     """
     tri = staged(triangles(graph, **skew_opts), "triangles")
-    found = tri.groupBy("category", "x").applyInPandas(_cliques_above, "category string, x bigint, others array<bigint>")
+    by_user = tri.select("category", "x", "y", "z").repartition("category", "x").sortWithinPartitions("category", "x")
+    found = by_user.mapInArrow(_cliques_above, "category string, x bigint, others array<bigint>")
 
     top = F.when(F.col("middle") == F.col("y"), F.col("z")).otherwise(F.col("y"))
     shared = tri.groupBy("category", "middle", "x").agg(F.sort_array(F.collect_set(top)).alias("shared"))
@@ -54,14 +60,27 @@ def maximal_cliques(graph: DataFrame, **skew_opts) -> DataFrame:
     return kept.select("category", members.alias("members"), (F.size("others") + 1).alias("size"))
 
 
-def _cliques_above(key: tuple, edges: pd.DataFrame) -> pd.DataFrame:
-    """Maximal cliques among the higher-ranked contacts of one user, from the edges between those contacts."""
-    contacts: dict[int, set[int]] = {}
-    for y, z in zip(edges["y"].tolist(), edges["z"].tolist()):
-        contacts.setdefault(y, set()).add(z)
-        contacts.setdefault(z, set()).add(y)
-    others = [sorted(c) for c in cliques_of(contacts)]
-    return pd.DataFrame({"category": key[0], "x": key[1], "others": others})
+def _cliques_above(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Maximal cliques among the higher-ranked contacts of each user, from the edges between those contacts.
+
+    A user's edges follow each other, in one batch or several.  Most users have very
+    few, so results are gathered over many users before they are sent.
+    """
+    for part in batched(_found_cliques(batches), BATCH_ROWS):
+        category, x, others = zip(*part)
+        columns = [pa.array(category, pa.string()), pa.array(x, pa.int64()), pa.array(others, pa.list_(pa.int64()))]
+        yield pa.RecordBatch.from_arrays(columns, names=["category", "x", "others"])
+
+
+def _found_cliques(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, list[int]]]:
+    rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+    for (category, x), edges in groupby(rows, key=itemgetter(0, 1)):
+        contacts: dict[int, set[int]] = {}
+        for _, _, y, z in edges:
+            contacts.setdefault(y, set()).add(z)
+            contacts.setdefault(z, set()).add(y)
+        for clique in cliques_of(contacts):
+            yield category, x, sorted(clique)
 
 
 def cliques_of(contacts: dict[int, set[int]]) -> Iterator[tuple[int, ...]]:

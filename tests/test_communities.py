@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from itertools import combinations
 
+import pyarrow as pa
 from payment_rows import edges_df
 
 from paygraph.operators import communities as cm
@@ -74,3 +75,21 @@ def test_cliques_equal_trying_all_sets(spark):
     got = cm.maximal_cliques(graph_of(spark, graphs)).collect()
     assert len(got) == len(expected)
     assert {(r.category, tuple(r.members), r.size) for r in got} == expected
+
+
+def test_users_share_a_batch_of_cliques():
+    # Each user x has the edges of a square with one diagonal among their contacts; batches end within users.
+    square = [(1, 2), (2, 3), (3, 4), (1, 4), (1, 3)]
+    rows = [{"category": c, "x": x, "y": y, "z": z} for c in ("bills", None) for x in range(10, 40) for y, z in square]
+    schema = pa.schema({"category": pa.string(), "x": pa.int64(), "y": pa.int64(), "z": pa.int64()})
+    batches = [pa.RecordBatch.from_pylist(rows[i : i + 7], schema) for i in range(0, len(rows), 7)]
+    (found,) = cm._cliques_above(iter(batches))
+    got = sorted((str(r["category"]), r["x"], r["others"]) for r in found.to_pylist())
+    assert got == sorted((c, x, others) for c in ("bills", "None") for x in range(10, 40) for others in ([1, 2, 3], [1, 3, 4]))
+    assert list(cm._cliques_above(iter([]))) == []
+
+
+def test_cliques_ignore_repeats_and_edges_without_category(spark):
+    pairs = [(1, 2), (2, 1), (2, 3), (2, 3), (3, 1), (3, 3)]
+    edges = edges_df(spark, pairs).unionByName(edges_df(spark, pairs).selectExpr("cast(null as string) AS category", "from_id", "to_id", "seq"))
+    assert [tuple(r) for r in cm.maximal_cliques(g.simple_graph(edges)).collect()] == [("food", [1, 2, 3], 3)]
