@@ -179,13 +179,14 @@ def publish_archive(spark: SparkSession, archive_path: str, run: fj.StreamRun, f
 
     Each month has its own checkpoint: a rerun goes on where the last one
     stopped, and adds lines that have come since.  The list of months is one
-    small row per month.
+    small row per month.  What has been published is read once, not again for each month.
     """
     archive = spark.read.schema(schemas.ARCHIVE).parquet(archive_path)
     months = sorted(r.archive_month for r in archive.select("archive_month").distinct().collect())
+    numbering = fj.numbering_of(spark, run.path("feed"))
     for rank, month in enumerate(months):
         lines = read_month_stream(spark, archive_path, month, files_per_trigger, len(months))
-        run_to_end(fj.backfill_job(lines, month, rank, run))
+        run_to_end(fj.backfill_job(lines, month, rank, run, numbering=numbering))
 
 
 def backfill_archive_to_feed(spark: SparkSession, data_dir: str) -> DataFrame:

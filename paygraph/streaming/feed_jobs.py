@@ -641,6 +641,18 @@ def bus_ingest_job(records: DataFrame, run: StreamRun) -> StreamingQuery:
 _NUMBER_BITS = 48
 
 
+@dataclass
+class Numbering:
+    """The number of the next message to publish.  Jobs that fill a feed one after the other share it."""
+
+    following: int
+
+
+def numbering_of(spark, feed: str) -> Numbering:
+    """Where the numbers of the feed table at ``feed`` go on.  All its messages are read for that."""
+    return Numbering(_published(spark, feed))
+
+
 def _published(spark, feed: str) -> int:
     """How many messages have been numbered in the feed table at ``feed``."""
     if not stores.path_exists(spark, feed):
@@ -663,7 +675,9 @@ def _numbered(lines: DataFrame, first: int) -> tuple[DataFrame, int]:
     return places.join(F.broadcast(starts), "_part").withColumn("number", F.col("_first") + F.col("_place")).drop("_part", "_place", "_first"), first
 
 
-def backfill_job(lines: DataFrame, month: str, rank: int, run: StreamRun, kafka_options: dict | None = None) -> StreamingQuery:
+def backfill_job(
+    lines: DataFrame, month: str, rank: int, run: StreamRun, kafka_options: dict | None = None, numbering: Numbering | None = None
+) -> StreamingQuery:
     """Publish one month's archived lines, unchanged, as feed messages.
 
     ``rank`` is the month's place among all months.  A message's position is that
@@ -671,21 +685,21 @@ def backfill_job(lines: DataFrame, month: str, rank: int, run: StreamRun, kafka_
     rise from month to month, whatever the line ids are.
     With ``kafka_options`` (``kafka.bootstrap.servers`` and ``topic``) the lines
     go to a topic; otherwise to a feed table under the output folder.
+    ``numbering`` is where the feed's numbers go on; without it, they are looked up in the feed.
     """
     checkpoint = f"{run.checkpoint}/archive_month={month}"
     if kafka_options:
         writer = lines.select("value").writeStream.format("kafka").options(**kafka_options)
         return writer.option("checkpointLocation", checkpoint).trigger(**run.trigger).start()
     feed = run.path("feed")
-    folder, following = f"{feed}/archive_month={month}", _published(lines.sparkSession, feed)
+    folder, numbering = f"{feed}/archive_month={month}", numbering or numbering_of(lines.sparkSession, feed)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        nonlocal following
         if stores.path_exists(batch.sparkSession, f"{folder}/batch_id={batch_id}"):
             return  # published before a stop
         batch = batch.persist()
         try:
-            numbered, after = _numbered(batch, following)
+            numbered, after = _numbered(batch, numbering.following)
             messages = numbered.select(
                 (F.lit(rank << _NUMBER_BITS) + F.col("number")).alias("feed_offset"),
                 F.lit(0).alias("feed_partition"),
@@ -693,7 +707,7 @@ def backfill_job(lines: DataFrame, month: str, rank: int, run: StreamRun, kafka_
                 "value",
             )
             stores.publish_batch(messages, folder, batch_id, run.path(f"_drafts/{uuid.uuid4().hex}"))
-            following = after
+            numbering.following = after
         finally:
             batch.unpersist()
 

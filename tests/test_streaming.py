@@ -262,6 +262,27 @@ def test_backfill_takes_any_line_ids(spark, tmp_path):
     assert sorted((x.archive_month, x.value) for x in feed) == sorted((m, v) for _, m, v in lines)
 
 
+def test_backfill_reads_what_it_has_published_once(spark, tmp_path, monkeypatch):
+    lookups, published = [], fj._published
+
+    def counted(session, feed):
+        lookups.append(feed)
+        return published(session, feed)
+
+    monkeypatch.setattr(fj, "_published", counted)
+    # Lines that come twice or have no text are messages like all others; 2020_02 comes in between later.
+    first = [(1, "2020_01", "a"), (2, "2020_01", "a"), (3, "2020_03", None), (3, "2020_03", "")]
+    later = [(4, "2020_02", "b"), (5, "2020_02", None), (6, "2020_03", "a")]
+    path, r = str(tmp_path / "archive"), run(spark, tmp_path, "backfill")
+    for runs, lines in enumerate((first, later), 1):
+        spark.createDataFrame(lines, schemas.ARCHIVE.simpleString()).coalesce(1).write.mode("append").parquet(path)
+        sq.publish_archive(spark, path, r)
+        assert len(lookups) == runs
+    feed = spark.read.schema(sq.PUBLISHED_SCHEMA).parquet(r.path("feed")).collect()
+    assert sorted((x.archive_month, str(x.value)) for x in feed) == sorted((m, str(v)) for _, m, v in first + later)
+    assert sorted(x.feed_offset & (1 << fj._NUMBER_BITS) - 1 for x in feed) == list(range(len(feed)))
+
+
 def test_edges_and_estimate_do_not_depend_on_arrival_order(spark, sf_small, feed_files, rules, tmp_path):
     reverse = tmp_path / "reverse"
     reverse.mkdir()
