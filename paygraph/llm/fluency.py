@@ -142,6 +142,11 @@ def _unpack(packed: bytes, n: int) -> np.ndarray:
     return out.view("<u8").ravel()
 
 
+def _unpack_all(column: pa.ChunkedArray, sizes: list[int]) -> list[np.ndarray]:
+    """The numbers of each row of a packed column; where there are none, the bytes are not looked at."""
+    return [_unpack(packed, n) if n else np.zeros(0, np.uint64) for packed, n in zip(column.to_pylist(), sizes)]
+
+
 def _distinct(pairs: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct pairs and their total counts."""
     if counts is None:
@@ -203,6 +208,23 @@ def _held(batches: Iterator[pa.RecordBatch]) -> tuple[pa.Table | None, list[np.n
     return table, np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1)
 
 
+def _sums_by_document(row: np.ndarray, logs: np.ndarray) -> tuple[int, bytes, bytes]:
+    """How many documents the logarithms belong to, the steps from one's row to the next, packed, and their sums.
+
+    The more buckets there are, the more of these small sums each document gets, and
+    plain row numbers would take as much room as the sums.
+    """
+    rows, which = np.unique(row, return_inverse=True)
+    return len(rows), _pack(np.diff(rows, prepend=np.uint64(0))), np.bincount(which, logs, len(rows)).astype(np.float32).tobytes()
+
+
+def _total_by_document(found: pa.Table, documents: int) -> np.ndarray:
+    """What the ``n``, ``rows`` and ``sums`` of all buckets add up to for each document."""
+    steps = _unpack_all(found.column("rows"), found.column("n").to_pylist())
+    rows = np.concatenate([np.cumsum(s, dtype=np.int64) for s in steps])
+    return np.bincount(rows, np.frombuffer(b"".join(found.column("sums").to_pylist()), np.float32), documents)
+
+
 def fit(docs: DataFrame, buckets: int) -> tuple[Model, np.ndarray, np.ndarray]:
     """The model of single classes over all texts, and the frequent pairs with their counts.
 
@@ -356,27 +378,23 @@ def perplexities(docs: DataFrame) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, groups = _held(batches)
-        names = ["chunk", "rows", "sums", "docs"]
+        names = ["chunk", "n", "rows", "sums", "docs"]
         for rows in groups:
             part = table.take(pa.array(rows)).combine_chunks()
             n, places = part.column("n").to_pylist(), part.column("places").to_pylist()
-            unpacked = lambda c, sizes: [_unpack(v, k) if k else np.zeros(0, np.uint64) for v, k in zip(part.column(c).to_pylist(), sizes)]
-            pairs = [np.cumsum(s, dtype=np.uint64) for s in unpacked("pairs", n)]
-            counts = [c.astype(np.int64) for c in unpacked("counts", n)]
+            pairs = [np.cumsum(s, dtype=np.uint64) for s in _unpack_all(part.column("pairs"), n)]
+            counts = [c.astype(np.int64) for c in _unpack_all(part.column("counts"), n)]
             distinct, totals = _distinct(np.concatenate(pairs), np.concatenate(counts))
-            found_rows, found_sums = [], []
-            for p, c, r in zip(pairs, counts, unpacked("rows", places)):
+            found = []
+            for p, c, r in zip(pairs, counts, _unpack_all(part.column("rows"), places)):
                 # Places are sorted by pair, then document; a run of equal ones is how often a document has a pair.
                 pair = np.repeat(np.searchsorted(distinct, p), c)
                 first = np.flatnonzero(np.append(True, (pair[1:] != pair[:-1]) | (r[1:] != r[:-1]))[: len(r)])
                 times, pair = np.diff(np.append(first, len(r))), pair[first]
                 logs = times * model.logarithms(distinct[pair], totals[pair] - times)
-                doc, which = np.unique(r[first], return_inverse=True)
-                found_rows.append(doc.astype(np.uint32).tobytes())
-                found_sums.append(np.bincount(which, logs, len(doc)).astype(np.float32).tobytes())
-            yield pa.RecordBatch.from_arrays(
-                [part.column("chunk").chunk(0), pa.array(found_rows, pa.binary()), pa.array(found_sums, pa.binary()), part.column("docs").chunk(0)], names=names
-            )
+                found.append(_sums_by_document(r[first], logs))
+            sums = [pa.array(c, k) for c, k in zip(zip(*found), (pa.int32(), pa.binary(), pa.binary()))]
+            yield pa.RecordBatch.from_arrays([part.column("chunk").chunk(0), *sums, part.column("docs").chunk(0)], names=names)
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = [b for b in batches if b.num_rows]
@@ -390,15 +408,14 @@ def perplexities(docs: DataFrame) -> DataFrame:
             about = part.column("docs").chunk(0).flatten()
             fields = dict(zip(_DOC, about.flatten()))
             sums = fields["frequent_sum"].to_numpy()
-            found = [np.frombuffer(b"".join(part.column(c).to_pylist()), kind) for c, kind in (("rows", np.uint32), ("sums", np.float32))]
-            sums = sums + np.bincount(*found, len(sums))
+            sums = sums + _total_by_document(part, len(sums))
             n = fields["n_pairs"].to_numpy()
             logs = pa.array(-sums / np.maximum(n, 1), mask=n == 0)
             yield pa.RecordBatch.from_arrays([*[fields[c] for c in _DOC[:-2]], logs], names=[*_DOC[:-2], "log_perplexity"])
 
     docs_type = f"docs array<struct<{_DOC_SCHEMA}>>"
     sent = texts.mapInArrow(send, f"bucket int, chunk long, n int, places int, pairs binary, counts binary, rows binary, {docs_type}")
-    scored = sent.repartition("bucket").mapInArrow(score, f"chunk long, rows binary, sums binary, {docs_type}")
+    scored = sent.repartition("bucket").mapInArrow(score, f"chunk long, n int, rows binary, sums binary, {docs_type}")
     out = "doc_id long, text_hash long, lang string, " + ", ".join(f"{c} long" for c in STATISTICS) + ", log_perplexity double"
     return scored.repartition("chunk").mapInArrow(gather, out)
 

@@ -5,7 +5,10 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from sample_docs import documents
 
 from paygraph.llm import fluency
@@ -85,3 +88,26 @@ def test_gibberish_goes_and_prose_stays_with_its_copies(spark, prose):
     assert not any(rows[i].kept for i in range(210, 217))
     assert [rows[i].base_failed for i in (0, 210, 215, 216)] == [False, False, True, True]
     assert fluency.judge_fluency(docs.limit(0)).count() == 0
+
+
+def test_sums_of_many_buckets_stay_small():
+    rnd = np.random.default_rng(8)
+    documents, buckets = 2_000, 40
+    want, found = np.zeros(documents), []
+    for _ in range(buckets):
+        row, logs = np.sort(rnd.integers(0, documents - 1, 400)).astype(np.uint64), -rnd.random(400)
+        np.add.at(want, row.astype(int), logs)
+        found.append(fluency._sums_by_document(row, logs))
+    found.append(fluency._sums_by_document(np.zeros(0, np.uint64), np.zeros(0)))
+    table = pa.table(dict(zip(("n", "rows", "sums"), zip(*found))))
+    assert fluency._total_by_document(table, documents) == pytest.approx(want, abs=1e-5)
+    # A sum takes four bytes; the document it belongs to adds little.
+    assert sum(len(rows) + len(sums) for _, rows, sums in found) < 5 * sum(n for n, _, _ in found)
+
+
+def test_repeated_ids_and_texts_without_pairs_keep_their_rows(spark, prose):
+    texts = [prose(), None, "", "word", prose(), "two words"]
+    docs = documents(spark, texts).withColumn("doc_id", F.expr("doc_id div 2")).withColumn("lang", F.expr("nullif(lang, lang)"))
+    rows = sorted((r.doc_id, r.n_words, r.log_perplexity) for r in fluency.perplexities(docs.coalesce(1)).collect())
+    logs = [None if x is None else pytest.approx(x, abs=0.02) for x in plain_logarithms(texts)]
+    assert rows == [(0, 0, None), (0, 120, logs[0]), (1, 0, None), (1, 1, None), (2, 2, logs[5]), (2, 120, logs[4])]
